@@ -192,12 +192,12 @@ def export_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of the model in memory and of the same model saved as a new version and loaded back."""
     run = train_for(spark, data_dir)
-    _, path = run.model.save(spark, f"{run.run_dir}/models", note="round trip")
+    version, path = run.model.save(spark, f"{run.run_dir}/models", note="round trip")
     reloaded = RiskModel.load(spark, path)
     rows = FT.with_raw_features(FT.model_rows(incidents(spark, data_dir)))
     rows = rows.withColumn("_row", F.monotonically_increasing_id())
-    rows.write.mode("overwrite").parquet(f"{run.run_dir}/roundtrip_input_v{_}")
-    rows = spark.read.parquet(f"{run.run_dir}/roundtrip_input_v{_}")
+    rows.write.mode("overwrite").parquet(f"{run.run_dir}/roundtrip_input_v{version}")
+    rows = spark.read.parquet(f"{run.run_dir}/roundtrip_input_v{version}")
     a = run.model.score(rows).select("_row", "crime_id", "prediction", "risk_score")
     b = reloaded.score(rows).select("_row", F.col("prediction").alias("prediction_reloaded"),
                                     F.col("risk_score").alias("risk_score_reloaded"))
