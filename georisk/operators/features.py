@@ -39,8 +39,8 @@ def model_rows(incidents: DataFrame) -> DataFrame:
 
 def with_raw_features(df: DataFrame) -> DataFrame:
     """Add time and date parts and the risk label to incident-shaped rows."""
-    cols = {**time_feature_columns("time_str"), **date_feature_columns("date_str")}
-    return df.select("*", *[c.alias(n) for n, c in cols.items()], risk_label().alias("risk_label"))
+    cols = {**time_feature_columns("time_str"), **date_feature_columns("date_str"), "risk_label": risk_label()}
+    return df.drop(*cols).select("*", *[c.alias(n) for n, c in cols.items()])
 
 
 @dataclass
