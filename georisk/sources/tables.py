@@ -6,6 +6,8 @@ renamed or retyped column fails at the scan instead of deep in a plan.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -96,11 +98,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """The same table as a file stream; new Parquet files in its folder arrive as batches."""
+    """The same table as a file stream; new Parquet files arrive as micro-batches.
+
+    A table stored as a folder of Parquet files is streamed as that folder; a
+    table stored as one local file is streamed from its parent folder with a
+    name filter.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    if "://" not in path and os.path.isfile(path):
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    return reader.parquet(path)
 
 
 def read_incidents(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
