@@ -73,3 +73,10 @@ def mark_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     _, marked = retrain(spark, store, incidents(spark, data_dir), spark.read.parquet(frozen),
                         f"{store.root}/models")
     return marked.select("feedback_id", "outcome", F.to_timestamp("processed_at").alias("processed_at"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating the same results.
+
+PENDING_FEEDBACK_SQL = """
+SELECT id, suggestion, lat, lon, time, crime_type, timestamp FROM safety_feedback
+WHERE feedback = 'Bad' AND NOT coalesce(processed, false)"""

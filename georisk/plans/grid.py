@@ -104,6 +104,17 @@ def zone_coordinates(spark: SparkSession, data_dir: str, zone: str | None = "cri
     return picked.crossJoin(total)
 
 
+def fixed_decimals(col: str, places: int):
+    """Text with exactly ``places`` decimals, rounded half-to-even on the exact binary value.
+
+    ``format_number`` (java.text.DecimalFormat) rounds the exact double, as C
+    and Python formatting do; ``format_string`` would round its shortest
+    decimal form instead (2.125 would give 2.13). Grouping separators are
+    removed.
+    """
+    return F.regexp_replace(F.format_number(F.col(col), places), ",", "")
+
+
 def grid_map_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rectangle, color and labels per cell of the three-tier grid, plus the map center."""
     cells = grid_for(spark, data_dir, G.THREE_TIER).cells()
@@ -117,9 +128,8 @@ def grid_map_layer(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("center_lon") - half).alias("west"), (F.col("center_lon") + half).alias("east"),
         color.alias("color"),
         F.initcap(F.regexp_replace("risk_zone", "_", " ")).alias("zone_label"),
-        F.format_string("%.3f", "risk_score").alias("score_text"),
-        F.when(F.col("avg_severity").isNotNull(), F.format_string("%.2f", "avg_severity"))
-         .alias("avg_severity_text"),
+        fixed_decimals("risk_score", 3).alias("score_text"),
+        fixed_decimals("avg_severity", 2).alias("avg_severity_text"),
         "crime_count", "max_severity", "map_center_lat", "map_center_lon")
 
 
@@ -175,3 +185,80 @@ def cell_count_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: in
             .agg(F.count(F.lit(1)).alias("cells"), q.alias("_q"))
             .select("risk_zone", "cells", F.col("_q")[0].cast("long").alias("p50"),
                     F.col("_q")[1].cast("long").alias("p90"), F.col("_q")[2].cast("long").alias("p99")))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating the same results.
+
+def _grid_sql(zone_case: str, compat: bool = False, types: bool = True) -> str:
+    drop_edges = "WHERE ulat <> olat AND ulon <> olon" if compat else ""
+    type_list = ("coalesce(list(crime_type ORDER BY crime_id, crime_type) FILTER (WHERE crime_type IS NOT NULL), "
+                 "[]) AS crime_types," if types else "")
+    type_col = "crime_types, " if types else ""
+    return f"""
+WITH inc AS (
+  SELECT crime_id, crime_type, latitude, longitude, severity,
+         CAST(round(latitude * 1e7) AS BIGINT) AS ulat, CAST(round(longitude * 1e7) AS BIGINT) AS ulon
+  FROM crime_records
+  WHERE latitude IS NOT NULL AND NOT isnan(latitude) AND longitude IS NOT NULL AND NOT isnan(longitude)
+), origin AS (SELECT min(ulat) AS olat, min(ulon) AS olon FROM inc),
+binned AS (
+  SELECT inc.*,
+    CASE WHEN ulat = olat THEN 0 ELSE CAST(ceil((ulat - olat) / 100000.0) AS BIGINT) - 1 END AS grid_lat,
+    CASE WHEN ulon = olon THEN 0 ELSE CAST(ceil((ulon - olon) / 100000.0) AS BIGINT) - 1 END AS grid_lon
+  FROM inc, origin {drop_edges}
+), cells AS (
+  SELECT grid_lat, grid_lon, count(*) AS crime_count, avg(severity) AS avg_severity,
+         max(severity) AS max_severity, {type_list}
+         avg(latitude) AS center_lat, avg(longitude) AS center_lon
+  FROM binned GROUP BY grid_lat, grid_lon
+), st AS (
+  SELECT avg(crime_count) m1, stddev_pop(crime_count) s1, min(crime_count) a1, max(crime_count) b1,
+         avg(avg_severity) m2, stddev_pop(avg_severity) s2, min(avg_severity) a2, max(avg_severity) b2,
+         avg(max_severity) m3, stddev_pop(max_severity) s3, min(max_severity) a3, max(max_severity) b3
+  FROM cells
+), raw AS (
+  SELECT cells.*,
+    4e-1 * coalesce(CASE WHEN a1 = b1 THEN 0 ELSE (crime_count - m1) / s1 END, 0)
+  + 3e-1 * coalesce(CASE WHEN a2 = b2 THEN 0 ELSE (avg_severity - m2) / s2 END, 0)
+  + 3e-1 * coalesce(CASE WHEN a3 = b3 THEN 0 ELSE (max_severity - m3) / s3 END, 0) AS raw_score
+  FROM cells, st
+), rng AS (SELECT min(raw_score) AS lo, max(raw_score) AS hi FROM raw),
+scored AS (
+  SELECT raw.*, CASE WHEN hi > lo THEN (raw_score - lo) / (hi - lo) ELSE 0.0 END AS risk_score FROM raw, rng
+)
+SELECT grid_lat, grid_lon, crime_count, avg_severity, max_severity, {type_col}center_lat, center_lon, risk_score,
+       {zone_case} AS risk_zone
+FROM scored"""
+
+
+THREE_TIER_ZONE_SQL = ("CASE WHEN round(risk_score, 6) < 0.4 THEN 'low_risk' "
+                       "WHEN round(risk_score, 6) < 0.7 THEN 'medium_risk' ELSE 'high_risk' END")
+FIVE_TIER_ZONE_SQL = ("CASE WHEN round(risk_score, 6) < 0.2 THEN 'safe' WHEN round(risk_score, 6) < 0.4 THEN 'low_risk' "
+                      "WHEN round(risk_score, 6) < 0.6 THEN 'medium_risk' WHEN round(risk_score, 6) < 0.8 "
+                      "THEN 'high_risk' ELSE 'critical' END")
+
+RISK_GRID_SQL = _grid_sql(THREE_TIER_ZONE_SQL)
+RISK_GRID_FIVE_TIER_SQL = _grid_sql(FIVE_TIER_ZONE_SQL, types=False)
+RISK_GRID_COMPAT_SQL = _grid_sql(THREE_TIER_ZONE_SQL, compat=True, types=False)
+
+ASSIGN_CELLS_SQL = """
+WITH inc AS (
+  SELECT crime_id, latitude, longitude,
+         CAST(round(latitude * 1e7) AS BIGINT) AS ulat, CAST(round(longitude * 1e7) AS BIGINT) AS ulon
+  FROM crime_records
+  WHERE latitude IS NOT NULL AND NOT isnan(latitude) AND longitude IS NOT NULL AND NOT isnan(longitude)
+), origin AS (SELECT min(latitude) AS origin_lat, min(longitude) AS origin_lon,
+                     min(ulat) AS olat, min(ulon) AS olon FROM inc)
+SELECT crime_id, latitude, longitude, origin_lat, origin_lon,
+  CASE WHEN ulat = olat THEN 0 ELSE CAST(ceil((ulat - olat) / 100000.0) AS BIGINT) - 1 END AS grid_lat,
+  CASE WHEN ulon = olon THEN 0 ELSE CAST(ceil((ulon - olon) / 100000.0) AS BIGINT) - 1 END AS grid_lon
+FROM inc, origin"""
+
+GRID_SUMMARY_SQL = f"""
+WITH g AS ({RISK_GRID_SQL})
+SELECT count(*) AS total_cells, count(*) FILTER (WHERE risk_zone = 'low_risk') AS low_risk_cells,
+       count(*) FILTER (WHERE risk_zone = 'medium_risk') AS medium_risk_cells,
+       count(*) FILTER (WHERE risk_zone = 'high_risk') AS high_risk_cells,
+       avg(risk_score) AS avg_risk_score, max(risk_score) AS max_risk_score,
+       0.01::DOUBLE AS grid_size_degrees, 1.11::DOUBLE AS grid_size_km
+FROM g"""

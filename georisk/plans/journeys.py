@@ -39,3 +39,26 @@ def track_and_write(spark: SparkSession, journeys: DataFrame, grid: G.RiskGrid,
 def journey_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     grid = grid_for(spark, data_dir, G.THREE_TIER)
     return track_and_write(spark, _journeys(spark, data_dir), grid, new_run_dir(spark, "journeys"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating the same results.
+
+def _journey_summary_sql() -> str:
+    from georisk.plans.spatial import _located_sql
+    points = """
+SELECT j.journey_id AS lookup_id, coalesce(j.user_id, 'anonymous') AS user_id,
+       u.p.latitude AS latitude, u.p.longitude AS longitude
+FROM journeys j, unnest(j.locations) AS u(p)"""
+    return f"""
+WITH z AS ({_located_sql(points)})
+SELECT j.journey_id, coalesce(j.user_id, 'anonymous') AS user_id, count(z.lookup_id) AS total_points,
+       count(*) FILTER (WHERE z.risk_zone = 'high_risk') AS high_risk_points,
+       count(*) FILTER (WHERE z.risk_zone = 'medium_risk') AS medium_risk_points,
+       count(*) FILTER (WHERE z.risk_zone = 'low_risk') AS safe_points,
+       count(*) FILTER (WHERE z.risk_zone = 'unknown') AS unknown_points
+FROM journeys j LEFT JOIN z ON j.journey_id = z.lookup_id
+WHERE j.locations IS NOT NULL
+GROUP BY j.journey_id, j.user_id"""
+
+
+JOURNEY_SUMMARY_SQL = _journey_summary_sql()

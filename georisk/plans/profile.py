@@ -158,3 +158,69 @@ def crime_type_mix_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("incidents")))
     zone_total = F.sum("incidents").over(Window.partitionBy("risk_zone"))
     return counts.select("risk_zone", "crime_type", "incidents", (F.col("incidents") / zone_total).alias("share"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating the same results.
+
+_TIME_OK_SQL = "regexp_full_match(coalesce(time_str, ''), '(2[0-3]|[01]?[0-9]):([0-5]?[0-9])')"
+_HOUR_SQL = f"CASE WHEN {_TIME_OK_SQL} THEN TRY_CAST(split_part(time_str, ':', 1) AS INTEGER) END"
+_DATE_SQL = ("CASE WHEN regexp_full_match(coalesce(date_str, ''), '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') "
+             "THEN CAST(try_strptime(date_str, '%Y-%m-%d') AS DATE) END")
+_LABEL_SQL = ("CASE WHEN coalesce(severity >= 4, false) OR coalesce(crime_type IN ('Assault', 'Chain Snatching', "
+              "'Domestic Violence', 'Kidnapping', 'Murder', 'Robbery', 'Sexual Harassment'), false) THEN 1 ELSE 0 END")
+
+SEVERITY_DISTRIBUTION_SQL = """
+SELECT severity, count(*) AS incidents FROM crime_records WHERE severity IS NOT NULL
+GROUP BY severity ORDER BY severity"""
+
+HOURLY_DISTRIBUTION_SQL = f"""
+SELECT {_HOUR_SQL} AS hour, count(*) AS incidents FROM crime_records GROUP BY 1 ORDER BY 1 NULLS LAST"""
+
+LABEL_DISTRIBUTION_SQL = f"""
+WITH l AS (SELECT {_LABEL_SQL} AS risk_label FROM crime_records)
+SELECT count(*) AS total_rows, count(*) FILTER (WHERE risk_label = 0) AS safe_count,
+       count(*) FILTER (WHERE risk_label = 1) AS risky_count,
+       100.0 * count(*) FILTER (WHERE risk_label = 0) / count(*) AS safe_pct,
+       100.0 * count(*) FILTER (WHERE risk_label = 1) / count(*) AS risky_pct
+FROM l"""
+
+RISK_LABELS_SQL = f"SELECT crime_id, crime_type, severity, {_LABEL_SQL} AS risk_label FROM crime_records"
+
+TIME_FEATURES_SQL = f"""
+WITH h AS (SELECT crime_id, time_str, {_HOUR_SQL} AS h,
+                  CASE WHEN {_TIME_OK_SQL} THEN TRY_CAST(split_part(time_str, ':', 2) AS INTEGER) END AS m
+           FROM crime_records)
+SELECT crime_id, time_str, coalesce(h, 12) AS hour, coalesce(m, 0) AS minute,
+       CASE WHEN h >= 22 OR h <= 6 THEN 1 ELSE 0 END AS is_night,
+       CASE WHEN h BETWEEN 18 AND 21 THEN 1 ELSE 0 END AS is_evening,
+       CASE WHEN h BETWEEN 6 AND 11 THEN 1 ELSE 0 END AS is_morning,
+       CASE WHEN h BETWEEN 12 AND 17 THEN 1 ELSE 0 END AS is_afternoon
+FROM h"""
+
+DATE_FEATURES_SQL = f"""
+WITH d AS (SELECT crime_id, date_str, {_DATE_SQL} AS d FROM crime_records)
+SELECT crime_id, date_str, coalesce(isodow(d) - 1, 0) AS day_of_week, coalesce(month(d), 1) AS month,
+       coalesce(day(d), 1) AS day, CASE WHEN isodow(d) - 1 >= 5 THEN 1 ELSE 0 END AS is_weekend
+FROM d"""
+
+TOP_CRIME_TYPES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, crime_type) AS INTEGER) AS rank, crime_type,
+       count(*) AS incidents
+FROM crime_records WHERE crime_type IS NOT NULL GROUP BY crime_type
+ORDER BY incidents DESC, crime_type LIMIT 10"""
+
+TOP_POLICE_STATIONS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, police_station) AS INTEGER) AS rank, police_station,
+       count(*) AS incidents
+FROM crime_records WHERE police_station IS NOT NULL GROUP BY police_station
+ORDER BY incidents DESC, police_station LIMIT 10"""
+
+DAILY_PATTERN_SQL = f"""
+SELECT isodow({_DATE_SQL}) - 1 AS day_of_week, count(*) AS incidents,
+       count(*) FILTER (WHERE {_LABEL_SQL} = 1) AS risky_incidents
+FROM crime_records GROUP BY 1"""
+
+MONTHLY_PATTERN_SQL = f"""
+SELECT CAST(date_trunc('month', {_DATE_SQL}) AS DATE) AS month_start, count(*) AS incidents,
+       count(*) FILTER (WHERE {_LABEL_SQL} = 1) AS risky_incidents, avg(severity) AS avg_severity
+FROM crime_records GROUP BY 1"""
