@@ -39,6 +39,11 @@ MAX_PASSES = 64
 SUMMARY_SCHEMA = "pid int, first_user string, last_user string, last_lat double, last_lon double"
 
 
+def step_meters(lat1: float, lon1: float, lat2: float, lon2: float) -> float:
+    """Plain-degree distance in meters (no cosine correction)."""
+    return math.sqrt((lat1 - lat2) ** 2 + (lon1 - lon2) ** 2) * METERS_PER_DEGREE
+
+
 def _run(batches: Iterator[pd.DataFrame], carry: dict, min_meters: float, emit: bool):
     """Stream sorted rows; yields kept rows (emit) or one summary row per partition."""
     pid = TaskContext.get().partitionId()
@@ -67,7 +72,7 @@ def _run(batches: Iterator[pd.DataFrame], carry: dict, min_meters: float, emit:
                 keep[i] = True
                 last = (lats[i], lons[i])
                 continue
-            d = math.sqrt((lats[i] - last[0]) ** 2 + (lons[i] - last[1]) ** 2) * METERS_PER_DEGREE
+            d = step_meters(lats[i], lons[i], last[0], last[1])
             if d >= min_meters:
                 keep[i] = True
                 dist[i] = d
