@@ -25,7 +25,6 @@ from typing import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,15 +44,23 @@ def step_meters(lat1: float, lon1: float, lat2: float, lon2: float) -> float:
 
 
 def _run(batches: Iterator[pd.DataFrame], carry: dict, min_meters: float, emit: bool):
-    """Stream sorted rows; yields kept rows (emit) or one summary row per partition."""
-    pid = TaskContext.get().partitionId()
-    incoming = carry.get(pid)
+    """Stream sorted rows; yields kept rows (emit) or one summary row per partition.
+
+    The partition index is read from the ``_pid`` column stamped before the
+    checkpoint: a task's own index differs from it once the plan is composed
+    with other inputs (a union renumbers partitions).
+    """
+    pid = None
+    incoming = None
     user = None
     last = None  # (lat, lon) of the user's last kept ping
     first_user = None
     for pdf in batches:
         if pdf.empty:
             continue
+        if pid is None:
+            pid = int(pdf["_pid"].iloc[0])
+            incoming = carry.get(pid)
         users = pdf["user_id"].to_numpy()
         lats = pdf["latitude"].to_numpy(dtype=float)
         lons = pdf["longitude"].to_numpy(dtype=float)
@@ -78,7 +85,7 @@ def _run(batches: Iterator[pd.DataFrame], carry: dict, min_meters: float, emit:
                 dist[i] = d
                 last = (lats[i], lons[i])
         if emit:
-            out = pdf[keep].copy()
+            out = pdf[keep].drop(columns=["_pid"])
             out["meters_from_last_kept"] = dist[keep]
             yield out
     if not emit and first_user is not None:
@@ -108,8 +115,10 @@ def movement_filter(pings: DataFrame, order: list[str], min_meters: float = MIN_
     pts = pings.where(usable("latitude") & usable("longitude"))
     ordered = (pts.repartitionByRange(n, "user_id", *order)
                .sortWithinPartitions("user_id", *order)
+               .withColumn("_pid", F.spark_partition_id())
                .checkpoint(eager=True))
-    out_schema = T.StructType(list(ordered.schema.fields) + [T.StructField("meters_from_last_kept", T.DoubleType())])
+    fields = [f for f in ordered.schema.fields if f.name != "_pid"]
+    out_schema = T.StructType(fields + [T.StructField("meters_from_last_kept", T.DoubleType())])
     carry: dict = {}
     for _ in range(MAX_PASSES):
         state = dict(carry)

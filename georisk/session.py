@@ -9,13 +9,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC rendering of timestamps, adaptive
-# execution (partition coalescing and skew-join splitting), and no web UI.
+# execution (partition coalescing and skew-join splitting), RocksDB for
+# streaming state (per-user state can outgrow memory), and no web UI.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
