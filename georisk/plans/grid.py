@@ -187,6 +187,21 @@ def cell_count_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: in
                     F.col("_q")[1].cast("long").alias("p90"), F.col("_q")[2].cast("long").alias("p99")))
 
 
+def cell_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per occupied cell and crime type (types as given, nulls left out).
+
+    The bounded, mergeable form of a cell's type list: one row per distinct
+    type instead of one entry per incident, so hot cells stay small and the
+    counts can be joined or re-aggregated freely.
+    """
+    inc = incidents(spark, data_dir)
+    spec = G.fit_spec(inc)
+    if spec is None:
+        return spark.createDataFrame([], "grid_lat bigint, grid_lon bigint, crime_type string, incidents bigint")
+    return (G.assign_cells(inc, spec).where(F.col("crime_type").isNotNull())
+            .groupBy("grid_lat", "grid_lon", "crime_type").agg(F.count(F.lit(1)).alias("incidents")))
+
+
 # Reference SQL (DuckDB dialect, tables as views under their names) stating the same results.
 
 def _grid_sql(zone_case: str, compat: bool = False, types: bool = True) -> str:
@@ -262,3 +277,14 @@ SELECT count(*) AS total_cells, count(*) FILTER (WHERE risk_zone = 'low_risk') A
        avg(risk_score) AS avg_risk_score, max(risk_score) AS max_risk_score,
        0.01::DOUBLE AS grid_size_degrees, 1.11::DOUBLE AS grid_size_km
 FROM g"""
+
+CELL_TYPE_COUNTS_SQL = """
+WITH inc AS (
+  SELECT crime_type, CAST(round(latitude * 1e7) AS BIGINT) AS ulat, CAST(round(longitude * 1e7) AS BIGINT) AS ulon
+  FROM crime_records
+  WHERE latitude IS NOT NULL AND NOT isnan(latitude) AND longitude IS NOT NULL AND NOT isnan(longitude)
+), origin AS (SELECT min(ulat) AS olat, min(ulon) AS olon FROM inc)
+SELECT CASE WHEN ulat = olat THEN 0 ELSE CAST(ceil((ulat - olat) / 100000.0) AS BIGINT) - 1 END AS grid_lat,
+       CASE WHEN ulon = olon THEN 0 ELSE CAST(ceil((ulon - olon) / 100000.0) AS BIGINT) - 1 END AS grid_lon,
+       crime_type, count(*) AS incidents
+FROM inc, origin WHERE crime_type IS NOT NULL GROUP BY ALL"""

@@ -76,27 +76,40 @@ def top_police_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return _top_values(incidents(spark, data_dir), "police_station")
 
 
+PROFILE_SETS = ["crime_type", "police_station", "severity", "hour", "label"]
+
+
+def profile_counts(inc: DataFrame, top: int = 10) -> DataFrame:
+    """The profile in long form from one scan: grouping sets over the five keys plus the total.
+
+    ``grouping_id`` tells the sets apart; only the small per-value counts are
+    ranked, to keep the ten most frequent types and stations.
+    """
+    keyed = inc.select(
+        "crime_type", "police_station", "severity", parsed_hour("time_str").alias("hour"),
+        F.when(risk_label() == 1, "risky").otherwise("safe").alias("label"))
+    sets = [[c] for c in PROFILE_SETS] + [[]]
+    counts = keyed.groupingSets(sets, *PROFILE_SETS).agg(
+        F.count(F.lit(1)).alias("incidents"), F.grouping_id().alias("_gid"))
+    width = len(PROFILE_SETS)
+    metric = F.lit("total")
+    value = F.lit("all")
+    for i, c in enumerate(PROFILE_SETS):
+        gid = (1 << width) - 1 - (1 << (width - 1 - i))
+        metric = F.when(F.col("_gid") == gid, F.lit(c)).otherwise(metric)
+        value = F.when(F.col("_gid") == gid, F.col(c).cast("string")).otherwise(value)
+    long = counts.select(metric.alias("metric"), value.alias("value"), "incidents")
+    long = long.where(~(F.col("metric").isin("crime_type", "police_station", "severity") & F.col("value").isNull()))
+    rank = F.row_number().over(Window.partitionBy("metric").orderBy(F.desc("incidents"), F.asc("value")))
+    ranked = long.withColumn("_rank", rank)
+    return (ranked.where(~F.col("metric").isin("crime_type", "police_station") | (F.col("_rank") <= top))
+            .drop("_rank"))
+
+
 def incident_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pre-training profile in long form (metric, value, incidents), written as a table."""
-    inc = incidents(spark, data_dir).select(
-        "crime_type", "police_station", "severity", parsed_hour("time_str").alias("hour"),
-        risk_label().alias("risk_label"))
-    total = inc.agg(F.count(F.lit(1)).alias("incidents")).select(
-        F.lit("total").alias("metric"), F.lit("all").alias("value"), "incidents")
-    types = _top_values(inc, "crime_type").select(F.lit("crime_type").alias("metric"),
-                                                  F.col("crime_type").alias("value"), "incidents")
-    sev = (inc.where(F.col("severity").isNotNull()).groupBy("severity").agg(F.count(F.lit(1)).alias("incidents"))
-           .select(F.lit("severity").alias("metric"), F.col("severity").cast("string").alias("value"), "incidents"))
-    hours = (inc.groupBy("hour").agg(F.count(F.lit(1)).alias("incidents"))
-             .select(F.lit("hour").alias("metric"), F.col("hour").cast("string").alias("value"), "incidents"))
-    stations = _top_values(inc, "police_station").select(F.lit("police_station").alias("metric"),
-                                                         F.col("police_station").alias("value"), "incidents")
-    labels = (inc.groupBy("risk_label").agg(F.count(F.lit(1)).alias("incidents"))
-              .select(F.lit("label").alias("metric"),
-                      F.when(F.col("risk_label") == 1, "risky").otherwise("safe").alias("value"), "incidents"))
-    profile = total.unionByName(types).unionByName(sev).unionByName(hours).unionByName(stations).unionByName(labels)
     out = new_run_dir(spark, "incident-profile")
-    profile.coalesce(1).write.mode("overwrite").parquet(out)
+    profile_counts(incidents(spark, data_dir)).coalesce(1).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 

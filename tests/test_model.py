@@ -88,3 +88,11 @@ def test_trained_model_invariants(spark, sf001):
     cv = PM.cross_validate(spark, sf001).collect()
     assert sum(r["test_rows"] for r in cv) == run.test_rows
     assert all(r["train_rows"] + r["test_rows"] == run.test_rows for r in cv)
+
+
+def test_split_does_not_depend_on_bucket_count(spark, sf001):
+    inc = spark.read.parquet(f"{sf001}/crime_records.parquet")
+    rows = with_raw_features(model_rows(inc))
+    a = stratified_split(rows, buckets=2).select("crime_id", "split", "fold")
+    b = stratified_split(rows, buckets=1000).select("crime_id", "split", "fold")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

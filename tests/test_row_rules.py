@@ -150,3 +150,17 @@ def test_feedback_hints(spark):
     assert rows[3] == (None, None, None) and rows[4] == (None, None, None)
     assert rows[5] == ("night", None, "robbery")
     assert rows[6] == ("evening", "Hilltop", "theft")
+
+
+def test_profile_matches_separate_reports(spark, sf001):
+    from georisk.plans import profile
+    prof = {(r["metric"], r["value"]): r["incidents"] for r in profile.incident_profile(spark, sf001).collect()}
+    types = {r["crime_type"]: r["incidents"] for r in profile.top_crime_types(spark, sf001).collect()}
+    hours = {r["hour"]: r["incidents"] for r in profile.hourly_distribution(spark, sf001).collect()}
+    sev = {r["severity"]: r["incidents"] for r in profile.severity_distribution(spark, sf001).collect()}
+    labels = profile.label_distribution(spark, sf001).first()
+    assert {v: n for (m, v), n in prof.items() if m == "crime_type"} == types
+    assert {(None if v is None else int(v)): n for (m, v), n in prof.items() if m == "hour"} == hours
+    assert {int(v): n for (m, v), n in prof.items() if m == "severity"} == sev
+    assert prof[("label", "risky")] == labels["risky_count"] and prof[("total", "all")] == labels["total_rows"]
+    assert len([1 for (m, _) in prof if m == "police_station"]) == 10
