@@ -69,11 +69,11 @@ class FeatureTransform:
             x = F.col(c).cast("double")
             aggs += [F.avg(x).alias(f"{c}_mean"), F.stddev_pop(x).alias(f"{c}_std"),
                      F.min(x).alias(f"{c}_min"), F.max(x).alias(f"{c}_max")]
+        aggs += [F.collect_set(c).alias(f"{c}_values") for c in CATEGORIES]
         row = rows.agg(*aggs).first().asDict()
-        vocab = {}
-        for c in CATEGORIES:
-            values = [r[0] for r in rows.where(F.col(c).isNotNull()).select(c).distinct().collect()]
-            vocab[c] = sorted(values)
+        # Vocabularies are bounded by the number of distinct values; Python's
+        # sort orders them by code point.
+        vocab = {c: sorted(row[f"{c}_values"] or []) for c in CATEGORIES}
         self.state = FeatureState(
             means={c: row[f"{c}_mean"] for c in SCALED},
             stds={c: row[f"{c}_std"] for c in SCALED},

@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from georisk.operators.features import FEATURE_NAMES, MATRIX_COLUMNS, FeatureTransform
 
 FOREST_SETTINGS = {"numTrees": 100, "maxDepth": 10, "seed": 42, "featureSubsetStrategy": "sqrt", "maxBins": 64}
+# Execution settings: keep node ids cached between levels and split more nodes
+# per pass over the data (fewer passes for depth-10 trees).
+FOREST_EXECUTION = {"cacheNodeIds": True, "maxMemoryInMB": 1024, "checkpointInterval": 10}
 MODEL_TYPE = "random_forest"
 CLASSES = [0, 1]
 
@@ -30,7 +33,7 @@ def _assembler() -> VectorAssembler:
 
 def fit_forest(matrix: DataFrame, label: str = "risk_label", **overrides) -> RandomForestClassificationModel:
     """Fit the forest on rows that already carry the 15 model columns."""
-    settings = {**FOREST_SETTINGS, **overrides}
+    settings = {**FOREST_SETTINGS, **FOREST_EXECUTION, **overrides}
     rf = RandomForestClassifier(featuresCol="features", labelCol=label, **settings)
     return rf.fit(_assembler().transform(matrix).select("features", F.col(label).cast("double").alias(label)))
 
