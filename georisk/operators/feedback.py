@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from georisk.functions.feedback import crime_type_hint, station_hint, time_period_hint
 from georisk.sources.tables import FEEDBACK_SCHEMA
+from georisk.sources.versioned import publish, read_current
 
 LEDGER_SCHEMA = "feedback_id string, outcome string, processed_at string, model_version bigint"
 FEEDBACK_SEVERITY = 4
@@ -66,7 +67,7 @@ class FeedbackStore:
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
 
     def feedback(self) -> DataFrame:
-        return self.spark.read.schema(FEEDBACK_SCHEMA).parquet(self.feedback_path)
+        return read_current(self.spark, self.feedback_path, FEEDBACK_SCHEMA)
 
     def _append_ledger(self, rows: DataFrame) -> DataFrame:
         """Append rows whose ids are not in the ledger yet; returns what was appended."""
@@ -80,7 +81,7 @@ class FeedbackStore:
 
     def ingest(self, feedback: DataFrame) -> DataFrame:
         """Write the feedback table and seed the ledger from the processed flag (once)."""
-        feedback.write.mode("overwrite").parquet(self.feedback_path)
+        publish(feedback, self.feedback_path)
         seeded = self.feedback().where(F.coalesce(F.col("processed"), F.lit(False))).select(
             F.col("id").alias("feedback_id"), F.lit("seeded").alias("outcome"),
             F.col("processed_at"), F.lit(None).cast("long").alias("model_version"))

@@ -183,19 +183,19 @@ class RiskGrid:
         stats_path = f"{path.rstrip('/')}/cell_stats"
         if spec is None:
             empty = spark.createDataFrame([], cell_table_schema(with_types))
-            empty.write.mode("overwrite").parquet(cells_path)
+            empty.write.parquet(cells_path)
         else:
             aggregate_cells(assign_cells(incidents, spec, compat), with_types) \
-                .write.mode("overwrite").parquet(stats_path)
+                .write.parquet(stats_path)
             stats = spark.read.parquet(stats_path)
             scored = score_cells(stats).withColumn("risk_score", F.col("risk_score").cast("double"))
             scored = scored.withColumn("risk_zone", zone_of("risk_score", tiers))
-            scored.write.mode("overwrite").parquet(cells_path)
+            scored.write.parquet(cells_path)
         grid = cls(spark, path, spec, 0, tiers, compat)
         grid.n_cells = grid.cells().count()
         spark.createDataFrame([(json.dumps({"spec": asdict(spec) if spec else None, "tiers": tiers,
                                             "compat": compat, "n_cells": grid.n_cells}),)], "spec string") \
-            .coalesce(1).write.mode("overwrite").text(_spec_path(path))
+            .coalesce(1).write.text(_spec_path(path))
         return grid
 
     @classmethod

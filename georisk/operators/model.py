@@ -8,6 +8,7 @@ registry table, which is also how the latest version is found.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -81,10 +82,12 @@ class RiskModel:
     def save(self, spark: SparkSession, root: str, note: str = "") -> tuple[int, str]:
         """Save as the next version under ``root`` and record it in the registry."""
         version = next_version(spark, root)
-        path = f"{root.rstrip('/')}/v{version}"
-        self.forest.write().overwrite().save(f"{path}/forest")
+        # A fresh folder per attempt: a save that failed before it was
+        # registered leaves its files behind instead of blocking the version.
+        path = f"{root.rstrip('/')}/v{version}-{uuid.uuid4().hex[:8]}"
+        self.forest.write().save(f"{path}/forest")
         spark.createDataFrame([(self.features.to_json(),)], "state string").coalesce(1) \
-            .write.mode("overwrite").text(f"{path}/feature_state")
+            .write.text(f"{path}/feature_state")
         spark.createDataFrame([(version, path, note)], "version long, path string, note string") \
             .withColumn("created_at", F.current_timestamp()) \
             .write.mode("append").parquet(f"{root.rstrip('/')}/registry")

@@ -5,16 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from georisk.session import new_run_dir
+from georisk.sources.versioned import publish, read_current
 from georisk.sources.tables import INCIDENT_SCHEMA, read_incidents, table_path
 
 
 def write_incident_table(spark: SparkSession, source: str, table_dir: str, fmt: str = "parquet") -> DataFrame:
-    """Read an export with the incident schema and (over)write it as the incident table.
+    """Read an export with the incident schema and publish it as the incident table.
 
-    Overwriting makes a rerun leave the same rows instead of twice as many.
+    Each run publishes a new version that replaces the previous one for
+    readers, so a rerun leaves the table with the same rows, not twice as many.
     """
-    read_incidents(spark, source, fmt).write.mode("overwrite").parquet(table_dir)
-    return spark.read.schema(INCIDENT_SCHEMA).parquet(table_dir)
+    publish(read_incidents(spark, source, fmt), table_dir)
+    return read_current(spark, table_dir, INCIDENT_SCHEMA)
 
 
 def load_incidents(spark: SparkSession, data_dir: str) -> DataFrame:

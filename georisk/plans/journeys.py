@@ -30,9 +30,9 @@ def journey_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def track_and_write(spark: SparkSession, journeys: DataFrame, grid: G.RiskGrid, out_dir: str) -> DataFrame:
     """Answer journeys and write per-point zones, alerts and answers as tables under ``out_dir``."""
     points = J.journey_points(journeys, grid)
-    points.write.mode("overwrite").parquet(f"{out_dir}/points")
-    J.journey_alerts(spark.read.parquet(f"{out_dir}/points")).write.mode("overwrite").parquet(f"{out_dir}/alerts")
-    J.track_journeys(journeys, grid).write.mode("overwrite").parquet(f"{out_dir}/answers")
+    points.write.parquet(f"{out_dir}/points")
+    J.journey_alerts(spark.read.parquet(f"{out_dir}/points")).write.parquet(f"{out_dir}/alerts")
+    J.track_journeys(journeys, grid).write.parquet(f"{out_dir}/answers")
     return spark.read.parquet(f"{out_dir}/answers")
 
 

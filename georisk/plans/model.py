@@ -64,21 +64,21 @@ def split_rows(inc: DataFrame) -> DataFrame:
 
 def train(spark: SparkSession, inc: DataFrame, run_dir: str, profile: bool = True) -> TrainingRun:
     """Train, evaluate, cross-validate and save; every intermediate table is written under ``run_dir``."""
-    split_rows(inc).write.mode("overwrite").parquet(f"{run_dir}/split")
+    split_rows(inc).write.parquet(f"{run_dir}/split")
     split = spark.read.parquet(f"{run_dir}/split")
     train_part = split.where(F.col("split") == "train")
     model = RiskModel.fit(train_part)
-    model.features.transform(split.where(F.col("split") == "test")).write.mode("overwrite") \
+    model.features.transform(split.where(F.col("split") == "test")).write \
         .parquet(f"{run_dir}/test_matrix")
     test_matrix = spark.read.parquet(f"{run_dir}/test_matrix")
-    forest_scores(model.forest, test_matrix).write.mode("overwrite").parquet(f"{run_dir}/test_scores")
+    forest_scores(model.forest, test_matrix).write.parquet(f"{run_dir}/test_scores")
     counts = M.matrix_counts(M.confusion_matrix(spark.read.parquet(f"{run_dir}/test_scores"))).first().asDict()
     cv = _cross_validate(test_matrix)
     version, path = model.save(spark, f"{run_dir}/models", note="initial training")
     n = split.groupBy("split").count().collect()
     sizes = {r["split"]: r["count"] for r in n}
     run = TrainingRun(run_dir, model, version, path, sizes.get("train", 0), sizes.get("test", 0), counts, cv)
-    evaluation_record(spark, run).coalesce(1).write.mode("overwrite").json(f"{run_dir}/evaluation")
+    evaluation_record(spark, run).coalesce(1).write.json(f"{run_dir}/evaluation")
     return run
 
 
@@ -196,7 +196,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     reloaded = RiskModel.load(spark, path)
     rows = FT.with_raw_features(FT.model_rows(incidents(spark, data_dir)))
     rows = rows.withColumn("_row", F.monotonically_increasing_id())
-    rows.write.mode("overwrite").parquet(f"{run.run_dir}/roundtrip_input_v{version}")
+    rows.write.parquet(f"{run.run_dir}/roundtrip_input_v{version}")
     rows = spark.read.parquet(f"{run.run_dir}/roundtrip_input_v{version}")
     a = run.model.score(rows).select("_row", "crime_id", "prediction", "risk_score")
     b = reloaded.score(rows).select("_row", F.col("prediction").alias("prediction_reloaded"),

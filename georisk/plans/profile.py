@@ -109,7 +109,7 @@ def profile_counts(inc: DataFrame, top: int = 10) -> DataFrame:
 def incident_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pre-training profile in long form (metric, value, incidents), written as a table."""
     out = new_run_dir(spark, "incident-profile")
-    profile_counts(incidents(spark, data_dir)).coalesce(1).write.mode("overwrite").parquet(out)
+    profile_counts(incidents(spark, data_dir)).coalesce(1).write.parquet(out)
     return spark.read.parquet(out)
 
 
