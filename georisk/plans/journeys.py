@@ -62,3 +62,25 @@ GROUP BY j.journey_id, j.user_id"""
 
 
 JOURNEY_SUMMARY_SQL = _journey_summary_sql()
+
+
+def _journey_points_sql() -> str:
+    from georisk.plans.spatial import _located_sql
+    points = """
+SELECT j.journey_id AS lookup_id, coalesce(j.user_id, 'anonymous') AS user_id,
+       CAST(u.i - 1 AS INTEGER) AS point_index, j.locations[u.i].latitude AS latitude,
+       j.locations[u.i].longitude AS longitude,
+       coalesce(j.locations[u.i].timestamp, strftime(j.requested_at, '%Y-%m-%dT%H:%M:%S')) AS timestamp
+FROM journeys j, generate_series(1, len(j.locations)) AS u(i)
+WHERE j.locations IS NOT NULL"""
+    return f"""
+SELECT lookup_id AS journey_id, user_id, point_index, latitude, longitude, timestamp, risk_zone
+FROM ({_located_sql(points)})"""
+
+
+JOURNEY_POINTS_SQL = _journey_points_sql()
+
+JOURNEY_ALERTS_SQL = f"""
+SELECT journey_id, user_id, point_index, 'high_risk_area' AS alert_type,
+       'High risk area detected at point ' || CAST(point_index + 1 AS VARCHAR) AS message, latitude, longitude
+FROM ({JOURNEY_POINTS_SQL}) WHERE risk_zone = 'high_risk'"""

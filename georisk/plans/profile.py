@@ -237,3 +237,21 @@ MONTHLY_PATTERN_SQL = f"""
 SELECT CAST(date_trunc('month', {_DATE_SQL}) AS DATE) AS month_start, count(*) AS incidents,
        count(*) FILTER (WHERE {_LABEL_SQL} = 1) AS risky_incidents, avg(severity) AS avg_severity
 FROM crime_records GROUP BY 1"""
+
+
+def _zoned_incidents_sql() -> str:
+    from georisk.plans.spatial import _located_sql
+    points = """
+SELECT crime_id AS lookup_id, crime_type, severity, time_str, police_station, latitude, longitude
+FROM crime_records
+WHERE latitude IS NOT NULL AND NOT isnan(latitude) AND longitude IS NOT NULL AND NOT isnan(longitude)"""
+    return _located_sql(points)
+
+
+HOURLY_ZONE_PATTERN_SQL = f"""
+WITH z AS ({_zoned_incidents_sql()})
+SELECT {_HOUR_SQL} AS hour, risk_zone, count(*) AS incidents, avg(severity) AS avg_severity FROM z GROUP BY 1, 2"""
+
+CRIME_TYPE_MIX_PER_ZONE_SQL = f"""
+WITH z AS ({_zoned_incidents_sql()}), c AS (SELECT risk_zone, crime_type, count(*) AS incidents FROM z GROUP BY 1, 2)
+SELECT risk_zone, crime_type, incidents, incidents / sum(incidents) OVER (PARTITION BY risk_zone) AS share FROM c"""
