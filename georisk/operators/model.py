@@ -28,8 +28,8 @@ MODEL_TYPE = "random_forest"
 CLASSES = [0, 1]
 
 
-def _assembler() -> VectorAssembler:
-    return VectorAssembler(inputCols=MATRIX_COLUMNS, outputCol="features")
+def _assembler(handle_invalid: str = "error") -> VectorAssembler:
+    return VectorAssembler(inputCols=MATRIX_COLUMNS, outputCol="features", handleInvalid=handle_invalid)
 
 
 def fit_forest(matrix: DataFrame, label: str = "risk_label", **overrides) -> RandomForestClassificationModel:
@@ -45,7 +45,10 @@ def forest_scores(forest: RandomForestClassificationModel, matrix: DataFrame) ->
     Scores are the class probabilities rounded half-to-even to 3 places;
     'risky' when its probability exceeds the safe one.
     """
-    scored = forest.transform(_assembler().transform(matrix)).drop("rawPrediction", forest.getPredictionCol())
+    # Rows with a null feature (only rows a caller rejects anyway) score as NaN
+    # instead of failing the whole batch.
+    scored = forest.transform(_assembler("keep").transform(matrix)).drop("rawPrediction",
+                                                                          forest.getPredictionCol())
     prob = vector_to_array("probability")
     p_safe, p_risky = prob[0], prob[1]
     out = (scored.withColumn("_ps", p_safe).withColumn("_pr", p_risky)

@@ -190,18 +190,19 @@ def export_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores of the model in memory and of the same model saved as a new version and loaded back."""
+    """Scores of the model in memory and of the same model saved as a new version and loaded back.
+
+    Both models score the same rows in one plan (the reloaded one on the
+    first one's output), so the comparison needs no join.
+    """
     run = train_for(spark, data_dir)
-    version, path = run.model.save(spark, f"{run.run_dir}/models", note="round trip")
+    _, path = run.model.save(spark, f"{run.run_dir}/models", note="round trip")
     reloaded = RiskModel.load(spark, path)
     rows = FT.with_raw_features(FT.model_rows(incidents(spark, data_dir)))
-    rows = rows.withColumn("_row", F.monotonically_increasing_id())
-    rows.write.parquet(f"{run.run_dir}/roundtrip_input_v{version}")
-    rows = spark.read.parquet(f"{run.run_dir}/roundtrip_input_v{version}")
-    a = run.model.score(rows).select("_row", "crime_id", "prediction", "risk_score")
-    b = reloaded.score(rows).select("_row", F.col("prediction").alias("prediction_reloaded"),
-                                    F.col("risk_score").alias("risk_score_reloaded"))
-    return a.join(b, "_row").select(
-        "crime_id", "prediction", "risk_score", "prediction_reloaded", "risk_score_reloaded",
-        (F.col("prediction").eqNullSafe(F.col("prediction_reloaded"))
-         & F.col("risk_score").eqNullSafe(F.col("risk_score_reloaded"))).alias("same"))
+    first = run.model.score(rows).withColumnsRenamed({"prediction": "_p1", "risk_score": "_r1"}) \
+        .drop("confidence", "safe_score", "predicted")
+    both = reloaded.score(first)
+    return both.select(
+        "crime_id", F.col("_p1").alias("prediction"), F.col("_r1").alias("risk_score"),
+        F.col("prediction").alias("prediction_reloaded"), F.col("risk_score").alias("risk_score_reloaded"),
+        (F.col("_p1").eqNullSafe(F.col("prediction")) & F.col("_r1").eqNullSafe(F.col("risk_score"))).alias("same"))
