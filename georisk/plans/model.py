@@ -72,7 +72,7 @@ def train(spark: SparkSession, inc: DataFrame, run_dir: str, profile: bool = Tru
         .parquet(f"{run_dir}/test_matrix")
     test_matrix = spark.read.parquet(f"{run_dir}/test_matrix")
     forest_scores(model.forest, test_matrix).write.parquet(f"{run_dir}/test_scores")
-    counts = M.matrix_counts(M.confusion_matrix(spark.read.parquet(f"{run_dir}/test_scores"))).first().asDict()
+    counts = M.prediction_counts(spark.read.parquet(f"{run_dir}/test_scores")).first().asDict()
     cv = _cross_validate(test_matrix)
     version, path = model.save(spark, f"{run_dir}/models", note="initial training")
     n = split.groupBy("split").count().collect()

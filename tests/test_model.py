@@ -93,6 +93,6 @@ def test_trained_model_invariants(spark, sf001):
 def test_split_does_not_depend_on_bucket_count(spark, sf001):
     inc = spark.read.parquet(f"{sf001}/crime_records.parquet")
     rows = with_raw_features(model_rows(inc))
-    a = stratified_split(rows, buckets=2).select("crime_id", "split", "fold")
-    b = stratified_split(rows, buckets=1000).select("crime_id", "split", "fold")
+    a = stratified_split(rows, bucket_bits=1).select("crime_id", "split", "fold")
+    b = stratified_split(rows, bucket_bits=16).select("crime_id", "split", "fold")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
