@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from georisk.functions.geo import usable
-from georisk.session import work_root
+from georisk.session import ship_package, work_root
 
 METERS_PER_DEGREE = 111_000.0
 MIN_METERS = 10.0
@@ -113,6 +113,7 @@ def movement_filter(pings: DataFrame, order: list[str], min_meters: float = MIN_
     """
     spark = pings.sparkSession
     work_root(spark)  # the checkpoint below needs the shared checkpoint folder
+    ship_package(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     pts = pings.where(usable("latitude") & usable("longitude"))
     ordered = (pts.repartitionByRange(n, "user_id", *order)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -68,3 +70,31 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 
 def join_path(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *parts]) if "://" in base else os.path.join(base, *parts)
+
+
+_SHIPPED: set = set()
+_SHIP_LOCK = threading.Lock()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, as ``--py-files`` would.
+
+    Jobs with Python on executors (pandas UDFs, grouped state) pickle their
+    functions by reference, so workers import ``georisk``; the package is
+    zipped once per application and added to the workers' path.
+    """
+    sc = spark.sparkContext
+    with _SHIP_LOCK:
+        if sc.applicationId in _SHIPPED:
+            return
+        pkg_dir = os.path.dirname(os.path.abspath(__file__))
+        base = os.path.dirname(pkg_dir)
+        archive = os.path.join(tempfile.mkdtemp(prefix="georisk-pyfiles-"), "georisk.zip")
+        with zipfile.ZipFile(archive, "w") as z:
+            for root, _, files in os.walk(pkg_dir):
+                for name in files:
+                    if name.endswith(".py"):
+                        full = os.path.join(root, name)
+                        z.write(full, os.path.relpath(full, base))
+        sc.addPyFile(archive)
+        _SHIPPED.add(sc.applicationId)
