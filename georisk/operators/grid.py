@@ -117,6 +117,46 @@ def aggregate_cells(assigned: DataFrame, with_types: bool = True) -> DataFrame:
     return cells
 
 
+SUMS_SCHEMA = ("grid_lat bigint, grid_lon bigint, n bigint, sev_sum bigint, sev_n bigint, sev_max int, "
+               "lat_sum decimal(30,0), lon_sum decimal(30,0)")
+
+
+def cell_sums(assigned: DataFrame) -> DataFrame:
+    """Mergeable per-cell sums: count, severity sum/count/max and coordinate-unit sums.
+
+    Every value is an integer, so merging sums of batches gives exactly the
+    aggregate of all rows at once.
+    """
+    return assigned.groupBy("grid_lat", "grid_lon").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("severity").cast("long")).alias("sev_sum"),
+        F.count("severity").alias("sev_n"), F.max("severity").alias("sev_max"),
+        F.sum(to_units("latitude").cast("decimal(20,0)")).cast("decimal(30,0)").alias("lat_sum"),
+        F.sum(to_units("longitude").cast("decimal(20,0)")).cast("decimal(30,0)").alias("lon_sum"))
+
+
+def merge_sums(*parts: DataFrame) -> DataFrame:
+    """Combine per-cell sums of several row sets (one shuffle over the small cell tables)."""
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return union.groupBy("grid_lat", "grid_lon").agg(
+        F.sum("n").cast("long").alias("n"), F.sum("sev_sum").cast("long").alias("sev_sum"),
+        F.sum("sev_n").cast("long").alias("sev_n"), F.max("sev_max").alias("sev_max"),
+        F.sum("lat_sum").cast("decimal(30,0)").alias("lat_sum"),
+        F.sum("lon_sum").cast("decimal(30,0)").alias("lon_sum"))
+
+
+def cells_from_sums(sums: DataFrame) -> DataFrame:
+    """Cell statistics (as ``aggregate_cells`` without the type list) from per-cell sums."""
+    units = F.lit(float(UNITS_PER_DEGREE))
+    return sums.select(
+        "grid_lat", "grid_lon", F.col("n").alias("crime_count"),
+        F.when(F.col("sev_n") > 0, F.col("sev_sum").cast("double") / F.col("sev_n")).alias("avg_severity"),
+        F.col("sev_max").alias("max_severity"),
+        ((F.col("lat_sum") / F.col("n")).cast("double") / units).alias("center_lat"),
+        ((F.col("lon_sum") / F.col("n")).cast("double") / units).alias("center_lon"))
+
+
 def _z(col: str, stats: dict) -> Column:
     mean, std, lo, hi = (stats[f"{col}_{k}"] for k in ("mean", "std", "min", "max"))
     if mean is None or lo == hi or not std:
@@ -179,16 +219,21 @@ class RiskGrid:
               compat: bool = False, with_types: bool = True,
               cell_degrees: float = DEFAULT_CELL_DEGREES) -> "RiskGrid":
         spec = fit_spec(incidents, cell_degrees)
+        stats = None if spec is None else aggregate_cells(assign_cells(incidents, spec, compat), with_types)
+        return cls.from_cell_stats(spark, stats, spec, path, tiers, compat, with_types)
+
+    @classmethod
+    def from_cell_stats(cls, spark: SparkSession, stats: DataFrame | None, spec: GridSpec | None, path: str,
+                        tiers: str = THREE_TIER, compat: bool = False, with_types: bool = False) -> "RiskGrid":
+        """Score, classify and write unscored cell statistics (None for an empty grid)."""
         cells_path = f"{path.rstrip('/')}/cells"
         stats_path = f"{path.rstrip('/')}/cell_stats"
-        if spec is None:
-            empty = spark.createDataFrame([], cell_table_schema(with_types))
-            empty.write.parquet(cells_path)
+        if spec is None or stats is None:
+            spark.createDataFrame([], cell_table_schema(with_types)).write.parquet(cells_path)
         else:
-            aggregate_cells(assign_cells(incidents, spec, compat), with_types) \
-                .write.parquet(stats_path)
-            stats = spark.read.parquet(stats_path)
-            scored = score_cells(stats).withColumn("risk_score", F.col("risk_score").cast("double"))
+            stats.write.parquet(stats_path)
+            written = spark.read.parquet(stats_path)
+            scored = score_cells(written).withColumn("risk_score", F.col("risk_score").cast("double"))
             scored = scored.withColumn("risk_zone", zone_of("risk_score", tiers))
             scored.write.parquet(cells_path)
         grid = cls(spark, path, spec, 0, tiers, compat)
