@@ -80,3 +80,6 @@ def mark_processed(spark: SparkSession, data_dir: str) -> DataFrame:
 PENDING_FEEDBACK_SQL = """
 SELECT id, suggestion, lat, lon, time, crime_type, timestamp FROM safety_feedback
 WHERE feedback = 'Bad' AND NOT coalesce(processed, false)"""
+
+INGEST_FEEDBACK_SQL = """
+SELECT id AS feedback_id, processed_at, 'seeded' AS outcome FROM safety_feedback WHERE processed"""

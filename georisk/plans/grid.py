@@ -288,3 +288,34 @@ SELECT CASE WHEN ulat = olat THEN 0 ELSE CAST(ceil((ulat - olat) / 100000.0) AS
        CASE WHEN ulon = olon THEN 0 ELSE CAST(ceil((ulon - olon) / 100000.0) AS BIGINT) - 1 END AS grid_lon,
        crime_type, count(*) AS incidents
 FROM inc, origin WHERE crime_type IS NOT NULL GROUP BY ALL"""
+
+GRID_STATISTICS_SQL = f"""
+WITH g AS ({RISK_GRID_FIVE_TIER_SQL})
+SELECT count(*) AS total_cells, 0.01::DOUBLE AS grid_size_degrees, 1.11::DOUBLE AS grid_size_km,
+       count(*) FILTER (WHERE risk_zone = 'safe') AS safe_cells,
+       count(*) FILTER (WHERE risk_zone = 'low_risk') AS low_risk_cells,
+       count(*) FILTER (WHERE risk_zone = 'medium_risk') AS medium_risk_cells,
+       count(*) FILTER (WHERE risk_zone = 'high_risk') AS high_risk_cells,
+       count(*) FILTER (WHERE risk_zone = 'critical') AS critical_cells,
+       CAST(sum(crime_count) AS BIGINT) AS total_crimes, avg(crime_count) AS avg_crimes_per_cell,
+       max(crime_count) AS max_crimes_in_cell, avg(avg_severity) AS avg_severity,
+       CAST(max(max_severity) AS DOUBLE) AS max_severity, min(risk_score) AS min_risk_score,
+       max(risk_score) AS max_risk_score, avg(risk_score) AS avg_risk_score, stddev_samp(risk_score) AS std_risk_score
+FROM g"""
+
+ZONE_COORDINATES_SQL = f"""
+WITH g AS ({RISK_GRID_FIVE_TIER_SQL}), c AS (SELECT * FROM g WHERE risk_zone = 'critical')
+SELECT grid_lat, grid_lon, center_lat AS latitude, center_lon AS longitude, risk_zone, risk_score, crime_count,
+       count(*) OVER () AS total_locations
+FROM c"""
+
+GRID_MAP_LAYER_SQL = f"""
+WITH g AS ({RISK_GRID_SQL})
+SELECT grid_lat, grid_lon, center_lat - 0.005 AS south, center_lat + 0.005 AS north,
+       center_lon - 0.005 AS west, center_lon + 0.005 AS east,
+       CASE risk_zone WHEN 'high_risk' THEN 'red' WHEN 'medium_risk' THEN 'orange' ELSE 'green' END AS color,
+       CASE risk_zone WHEN 'high_risk' THEN 'High Risk' WHEN 'medium_risk' THEN 'Medium Risk'
+            ELSE 'Low Risk' END AS zone_label,
+       printf('%.3f', risk_score) AS score_text, printf('%.2f', avg_severity) AS avg_severity_text,
+       crime_count, max_severity, avg(center_lat) OVER () AS map_center_lat, avg(center_lon) OVER () AS map_center_lon
+FROM g"""

@@ -206,3 +206,14 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
         "crime_id", F.col("_p1").alias("prediction"), F.col("_r1").alias("risk_score"),
         F.col("prediction").alias("prediction_reloaded"), F.col("risk_score").alias("risk_score_reloaded"),
         (F.col("_p1").eqNullSafe(F.col("prediction")) & F.col("_r1").eqNullSafe(F.col("risk_score"))).alias("same"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating the same results.
+
+ENCODE_CATEGORIES_SQL = """
+WITH r AS (SELECT crime_type, police_station FROM crime_records
+           WHERE latitude IS NOT NULL AND NOT isnan(latitude) AND longitude IS NOT NULL AND NOT isnan(longitude)
+             AND severity IS NOT NULL),
+v AS (SELECT DISTINCT 'crime_type' AS feature, crime_type AS value FROM r WHERE crime_type IS NOT NULL
+      UNION ALL SELECT DISTINCT 'police_station', police_station FROM r WHERE police_station IS NOT NULL)
+SELECT feature, value, CAST(row_number() OVER (PARTITION BY feature ORDER BY value) - 1 AS INTEGER) AS code FROM v"""

@@ -255,3 +255,21 @@ SELECT {_HOUR_SQL} AS hour, risk_zone, count(*) AS incidents, avg(severity) AS a
 CRIME_TYPE_MIX_PER_ZONE_SQL = f"""
 WITH z AS ({_zoned_incidents_sql()}), c AS (SELECT risk_zone, crime_type, count(*) AS incidents FROM z GROUP BY 1, 2)
 SELECT risk_zone, crime_type, incidents, incidents / sum(incidents) OVER (PARTITION BY risk_zone) AS share FROM c"""
+
+
+def _station_risk_summary_sql() -> str:
+    from georisk.plans.spatial import _located_sql
+    points = f"""
+SELECT crime_id AS lookup_id, police_station, {_LABEL_SQL} AS risk_label, latitude, longitude,
+       latitude IS NOT NULL AND NOT isnan(latitude) AND longitude IS NOT NULL AND NOT isnan(longitude) AS ok
+FROM crime_records"""
+    return f"""
+WITH z AS ({_located_sql(points)})
+SELECT police_station, count(*) AS incidents, count(*) FILTER (WHERE risk_label = 1) AS risky_incidents,
+       count(*) FILTER (WHERE risk_label = 1) / count(*) AS risky_share,
+       count(DISTINCT CASE WHEN ok THEN (grid_lat, grid_lon) END) AS cells,
+       count(*) FILTER (WHERE ok AND risk_zone = 'high_risk') AS high_risk_incidents
+FROM z GROUP BY police_station"""
+
+
+STATION_RISK_SUMMARY_SQL = _station_risk_summary_sql()
