@@ -204,11 +204,12 @@ def cell_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB dialect, tables as views under their names) stating the same results.
 
-def _grid_sql(zone_case: str, compat: bool = False, types: bool = True) -> str:
+def _grid_sql(zone_case: str, compat: bool = False, types: bool = True, raw: bool = False) -> str:
     drop_edges = "WHERE ulat <> olat AND ulon <> olon" if compat else ""
     type_list = ("coalesce(list(crime_type ORDER BY crime_id, crime_type) FILTER (WHERE crime_type IS NOT NULL), "
                  "[]) AS crime_types," if types else "")
     type_col = "crime_types, " if types else ""
+    raw_col = "raw_score, " if raw else ""
     return f"""
 WITH inc AS (
   SELECT crime_id, crime_type, latitude, longitude, severity,
@@ -241,7 +242,7 @@ binned AS (
 scored AS (
   SELECT raw.*, CASE WHEN hi > lo THEN (raw_score - lo) / (hi - lo) ELSE 0.0 END AS risk_score FROM raw, rng
 )
-SELECT grid_lat, grid_lon, crime_count, avg_severity, max_severity, {type_col}center_lat, center_lon, risk_score,
+SELECT grid_lat, grid_lon, crime_count, avg_severity, max_severity, {type_col}center_lat, center_lon, {raw_col}risk_score,
        {zone_case} AS risk_zone
 FROM scored"""
 
@@ -319,3 +320,16 @@ SELECT grid_lat, grid_lon, center_lat - 0.005 AS south, center_lat + 0.005 AS no
        printf('%.3f', risk_score) AS score_text, printf('%.2f', avg_severity) AS avg_severity_text,
        crime_count, max_severity, avg(center_lat) OVER () AS map_center_lat, avg(center_lon) OVER () AS map_center_lon
 FROM g"""
+
+CELL_STATS_SQL = f"""
+SELECT grid_lat, grid_lon, crime_count, avg_severity, max_severity, crime_types, center_lat, center_lon
+FROM ({RISK_GRID_SQL})"""
+
+CELL_RISK_SCORES_SQL = f"""
+SELECT grid_lat, grid_lon, crime_count, avg_severity, max_severity, raw_score, risk_score
+FROM ({_grid_sql(THREE_TIER_ZONE_SQL, types=False, raw=True)})"""
+
+EXPORT_GRID_SQL = f"""
+SELECT grid_lat, grid_lon, crime_count, avg_severity, max_severity, to_json(crime_types)::VARCHAR AS crime_types,
+       center_lat, center_lon, risk_score, risk_zone
+FROM ({RISK_GRID_SQL})"""

@@ -84,3 +84,25 @@ JOURNEY_ALERTS_SQL = f"""
 SELECT journey_id, user_id, point_index, 'high_risk_area' AS alert_type,
        'High risk area detected at point ' || CAST(point_index + 1 AS VARCHAR) AS message, latitude, longitude
 FROM ({JOURNEY_POINTS_SQL}) WHERE risk_zone = 'high_risk'"""
+
+JOURNEY_TRACKING_SQL = f"""
+WITH z AS ({JOURNEY_POINTS_SQL}),
+agg AS (SELECT journey_id, count(*) AS total_points,
+               count(*) FILTER (WHERE risk_zone = 'high_risk') AS high_risk_points,
+               count(*) FILTER (WHERE risk_zone = 'medium_risk') AS medium_risk_points,
+               count(*) FILTER (WHERE risk_zone = 'low_risk') AS safe_points,
+               count(*) FILTER (WHERE risk_zone = 'unknown') AS unknown_points,
+               list({{'point_index': point_index,
+                      'message': 'High risk area detected at point ' || CAST(point_index + 1 AS VARCHAR),
+                      'latitude': latitude, 'longitude': longitude}} ORDER BY point_index)
+                 FILTER (WHERE risk_zone = 'high_risk') AS alerts
+        FROM z GROUP BY journey_id)
+SELECT j.journey_id, coalesce(j.user_id, 'anonymous') AS user_id,
+       CASE WHEN j.locations IS NULL THEN 'rejected' ELSE 'ok' END AS status,
+       CASE WHEN j.locations IS NOT NULL THEN coalesce(agg.total_points, 0) END AS total_points,
+       CASE WHEN j.locations IS NOT NULL THEN coalesce(agg.high_risk_points, 0) END AS high_risk_points,
+       CASE WHEN j.locations IS NOT NULL THEN coalesce(agg.medium_risk_points, 0) END AS medium_risk_points,
+       CASE WHEN j.locations IS NOT NULL THEN coalesce(agg.safe_points, 0) END AS safe_points,
+       CASE WHEN j.locations IS NOT NULL THEN coalesce(agg.unknown_points, 0) END AS unknown_points,
+       CASE WHEN j.locations IS NOT NULL THEN coalesce(agg.alerts, []) END AS alerts
+FROM journeys j LEFT JOIN agg ON j.journey_id = agg.journey_id"""

@@ -273,3 +273,12 @@ FROM z GROUP BY police_station"""
 
 
 STATION_RISK_SUMMARY_SQL = _station_risk_summary_sql()
+
+INCIDENT_PROFILE_SQL = f"""
+SELECT 'total' AS metric, 'all' AS value, count(*) AS incidents FROM crime_records
+UNION ALL SELECT 'crime_type', crime_type, incidents FROM ({TOP_CRIME_TYPES_SQL})
+UNION ALL SELECT 'severity', CAST(severity AS VARCHAR), incidents FROM ({SEVERITY_DISTRIBUTION_SQL})
+UNION ALL SELECT 'hour', CAST(hour AS VARCHAR), incidents FROM ({HOURLY_DISTRIBUTION_SQL})
+UNION ALL SELECT 'police_station', police_station, incidents FROM ({TOP_POLICE_STATIONS_SQL})
+UNION ALL SELECT 'label', CASE WHEN {_LABEL_SQL} = 1 THEN 'risky' ELSE 'safe' END, count(*)
+          FROM crime_records GROUP BY 2"""
