@@ -83,3 +83,43 @@ WHERE feedback = 'Bad' AND NOT coalesce(processed, false)"""
 
 INGEST_FEEDBACK_SQL = """
 SELECT id AS feedback_id, processed_at, 'seeded' AS outcome FROM safety_feedback WHERE processed"""
+
+# Whitespace as Python's str.split() sees it, for RE2.
+_WS_RE2 = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"
+_HINT_TYPES_SQL = " ".join(
+    f"WHEN contains(l, '{t}') THEN '{t}'" for t in
+    ["sexual harassment", "kidnapping", "murder", "assault", "chain snatching", "robbery", "domestic violence",
+     "theft", "burglary", "vandalism", "drug abuse", "illegal gambling"])
+
+FEEDBACK_HINTS_SQL = f"""
+WITH t AS (SELECT *, suggestion AS s, lower(suggestion) AS l,
+                  list_filter(regexp_split_to_array(suggestion, '{_WS_RE2}'), lambda x: x <> '') AS tok
+           FROM safety_feedback),
+m AS (SELECT *, list_position(list_transform(tok, lambda x: contains(lower(x), 'ps') OR contains(lower(x), 'police')),
+                              true) AS pos FROM t)
+SELECT id,
+  CASE WHEN s IS NULL OR s = '' THEN NULL WHEN contains(l, 'night') THEN 'night'
+       WHEN contains(l, 'evening') THEN 'evening' WHEN contains(l, 'morning') THEN 'morning' END AS time_period,
+  CASE WHEN s IS NULL OR s = '' THEN NULL
+       WHEN (contains(l, 'ps') OR contains(l, 'police station')) AND pos > 1 THEN tok[pos - 1] END AS police_station,
+  CASE WHEN s IS NULL OR s = '' THEN NULL {_HINT_TYPES_SQL} END AS crime_type
+FROM m"""
+
+FEEDBACK_TO_INCIDENTS_SQL = f"""
+WITH h AS ({FEEDBACK_HINTS_SQL}),
+p AS ({PENDING_FEEDBACK_SQL})
+SELECT 'feedback_' || p.id AS crime_id,
+       CASE WHEN p.crime_type IS NOT NULL AND p.crime_type <> '' THEN p.crime_type
+            ELSE coalesce(h.crime_type, 'Unknown') END AS crime_type,
+       'Feedback Location' AS location, p.lat AS latitude, p.lon AS longitude,
+       substr(p.timestamp, 1, 10) AS date_str,
+       CASE WHEN p.time IS NOT NULL AND p.time <> '' THEN p.time ELSE '12:00' END AS time_str,
+       CAST(4 AS INTEGER) AS severity, coalesce(h.police_station, 'Unknown PS') AS police_station
+FROM p JOIN h ON p.id = h.id
+WHERE p.lat IS NOT NULL AND p.lon IS NOT NULL"""
+
+AUGMENT_INCIDENTS_SQL = f"""
+SELECT crime_id, crime_type, location, latitude, longitude, date_str, time_str, severity, police_station
+FROM crime_records
+UNION ALL
+SELECT * FROM ({FEEDBACK_TO_INCIDENTS_SQL})"""
