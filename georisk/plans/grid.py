@@ -100,8 +100,8 @@ def zone_coordinates(spark: SparkSession, data_dir: str, zone: str | None = "cri
         cells = cells.where(F.col("risk_zone") == zone)
     picked = cells.select("grid_lat", "grid_lon", F.col("center_lat").alias("latitude"),
                           F.col("center_lon").alias("longitude"), "risk_zone", "risk_score", "crime_count")
-    total = picked.agg(F.count(F.lit(1)).alias("total_locations"))
-    return picked.crossJoin(total)
+    total = picked.count()  # one number from the (small, written) cell table
+    return picked.withColumn("total_locations", F.lit(total).cast("long"))
 
 
 def fixed_decimals(col: str, places: int):
@@ -119,10 +119,10 @@ def grid_map_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rectangle, color and labels per cell of the three-tier grid, plus the map center."""
     cells = grid_for(spark, data_dir, G.THREE_TIER).cells()
     half = DEFAULT_CELL_DEGREES / 2
-    center = cells.agg(F.avg("center_lat").alias("map_center_lat"), F.avg("center_lon").alias("map_center_lon"))
+    center = cells.agg(F.avg("center_lat").alias("lat"), F.avg("center_lon").alias("lon")).first()
     color = (F.when(F.col("risk_zone") == "high_risk", "red")
              .when(F.col("risk_zone") == "medium_risk", "orange").otherwise("green"))
-    return cells.crossJoin(center).select(
+    return cells.select(
         "grid_lat", "grid_lon",
         (F.col("center_lat") - half).alias("south"), (F.col("center_lat") + half).alias("north"),
         (F.col("center_lon") - half).alias("west"), (F.col("center_lon") + half).alias("east"),
@@ -130,7 +130,8 @@ def grid_map_layer(spark: SparkSession, data_dir: str) -> DataFrame:
         F.initcap(F.regexp_replace("risk_zone", "_", " ")).alias("zone_label"),
         fixed_decimals("risk_score", 3).alias("score_text"),
         fixed_decimals("avg_severity", 2).alias("avg_severity_text"),
-        "crime_count", "max_severity", "map_center_lat", "map_center_lon")
+        "crime_count", "max_severity", F.lit(center["lat"]).cast("double").alias("map_center_lat"),
+        F.lit(center["lon"]).cast("double").alias("map_center_lon"))
 
 
 EXPORT_FORMATS = ("csv", "json")
