@@ -21,3 +21,10 @@ def write_incident_table(spark: SparkSession, source: str, table_dir: str, fmt:
 
 def load_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_incident_table(spark, table_path(data_dir, "crime_records"), new_run_dir(spark, "incidents"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating the same results.
+
+LOAD_INCIDENTS_SQL = """
+SELECT crime_id, crime_type, location, latitude, longitude, date_str, time_str, severity, police_station
+FROM crime_records"""

@@ -217,3 +217,40 @@ WITH r AS (SELECT crime_type, police_station FROM crime_records
 v AS (SELECT DISTINCT 'crime_type' AS feature, crime_type AS value FROM r WHERE crime_type IS NOT NULL
       UNION ALL SELECT DISTINCT 'police_station', police_station FROM r WHERE police_station IS NOT NULL)
 SELECT feature, value, CAST(row_number() OVER (PARTITION BY feature ORDER BY value) - 1 AS INTEGER) AS code FROM v"""
+
+
+def _feature_matrix_sql() -> str:
+    from georisk.plans.profile import _DATE_SQL, _HOUR_SQL, _LABEL_SQL, _TIME_OK_SQL
+    scaled = ["latitude", "longitude", "severity", "hour", "minute", "day_of_week", "month", "day"]
+    stats = ", ".join(f"avg({c}) AS {c}_m, stddev_pop({c}) AS {c}_s, min({c}) AS {c}_lo, max({c}) AS {c}_hi"
+                      for c in scaled)
+    z = ", ".join(f"CASE WHEN {c}_lo = {c}_hi OR {c}_s = 0 THEN 0.0 ELSE ({c} - {c}_m) / {c}_s END AS {c}_z"
+                  for c in scaled)
+    return f"""
+WITH base AS (
+  SELECT crime_id, crime_type, police_station, latitude, longitude, severity, {_HOUR_SQL} AS h,
+         CASE WHEN {_TIME_OK_SQL} THEN TRY_CAST(split_part(time_str, ':', 2) AS INTEGER) END AS mi,
+         {_DATE_SQL} AS d, {_LABEL_SQL} AS risk_label
+  FROM crime_records
+  WHERE latitude IS NOT NULL AND NOT isnan(latitude) AND longitude IS NOT NULL AND NOT isnan(longitude)
+    AND severity IS NOT NULL),
+r AS (SELECT base.*, coalesce(h, 12) AS hour, coalesce(mi, 0) AS minute,
+             CASE WHEN h >= 22 OR h <= 6 THEN 1 ELSE 0 END AS is_night,
+             CASE WHEN h BETWEEN 18 AND 21 THEN 1 ELSE 0 END AS is_evening,
+             CASE WHEN h BETWEEN 6 AND 11 THEN 1 ELSE 0 END AS is_morning,
+             CASE WHEN h BETWEEN 12 AND 17 THEN 1 ELSE 0 END AS is_afternoon,
+             coalesce(isodow(d) - 1, 0) AS day_of_week, coalesce(month(d), 1) AS month, coalesce(day(d), 1) AS day,
+             CASE WHEN isodow(d) - 1 >= 5 THEN 1 ELSE 0 END AS is_weekend
+      FROM base),
+st AS (SELECT {stats} FROM r),
+voc AS ({ENCODE_CATEGORIES_SQL})
+SELECT crime_id, latitude_z, longitude_z, severity_z, hour_z, minute_z, is_night, is_evening, is_morning,
+       is_afternoon, day_of_week_z, month_z, day_z, is_weekend,
+       CAST(coalesce(t.code, 0) AS INTEGER) AS encoded_crime_type,
+       CAST(coalesce(p.code, 0) AS INTEGER) AS encoded_police_station, risk_label
+FROM (SELECT r.*, {z} FROM r, st) x
+LEFT JOIN voc t ON t.feature = 'crime_type' AND t.value = x.crime_type
+LEFT JOIN voc p ON p.feature = 'police_station' AND p.value = x.police_station"""
+
+
+FEATURE_MATRIX_SQL = _feature_matrix_sql()
