@@ -159,6 +159,25 @@ def station_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                     "cells", "high_risk_incidents"))
 
 
+def station_hotspots(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
+    """Per police station, its highest-scoring cells (up to ``top``), for patrol planning.
+
+    Incidents with usable coordinates are counted per (station, cell) first,
+    so the ranking window holds one station's cells, never its incidents.
+    Ties in score are broken by more incidents, then by cell key.
+    """
+    grid = grid_for(spark, data_dir, G.THREE_TIER)
+    located = grid.locate(G.usable_incidents(incidents(spark, data_dir)))
+    per_cell = (located.where(F.col("police_station").isNotNull())
+                .groupBy("police_station", "grid_lat", "grid_lon", "risk_zone", "risk_score")
+                .agg(F.count(F.lit(1)).alias("station_incidents")))
+    w = Window.partitionBy("police_station").orderBy(F.desc("risk_score"), F.desc("station_incidents"),
+                                                     "grid_lat", "grid_lon")
+    return (per_cell.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
+            .select("police_station", "rank", "grid_lat", "grid_lon", "risk_zone", "risk_score",
+                    "station_incidents"))
+
+
 def hourly_zone_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     return (_zoned_incidents(spark, data_dir)
             .groupBy(parsed_hour("time_str").alias("hour"), "risk_zone")
@@ -282,3 +301,13 @@ UNION ALL SELECT 'hour', CAST(hour AS VARCHAR), incidents FROM ({HOURLY_DISTRIBU
 UNION ALL SELECT 'police_station', police_station, incidents FROM ({TOP_POLICE_STATIONS_SQL})
 UNION ALL SELECT 'label', CASE WHEN {_LABEL_SQL} = 1 THEN 'risky' ELSE 'safe' END, count(*)
           FROM crime_records GROUP BY 2"""
+
+
+STATION_HOTSPOTS_SQL = f"""
+WITH z AS ({_zoned_incidents_sql()}),
+c AS (SELECT police_station, grid_lat, grid_lon, risk_zone, risk_score, count(*) AS station_incidents
+      FROM z WHERE police_station IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY police_station
+                                        ORDER BY risk_score DESC, station_incidents DESC, grid_lat, grid_lon)
+                     AS INTEGER) AS rank FROM c)
+SELECT police_station, rank, grid_lat, grid_lon, risk_zone, risk_score, station_incidents FROM r WHERE rank <= 5"""
