@@ -97,3 +97,28 @@ def test_retraining_stream_marks_each_pending_document_once(spark, tmp_tables):
     ledger = {r["feedback_id"]: r for r in streams.feedback_retrain(spark, tmp_tables).collect()}
     assert {k: v["outcome"] for k, v in ledger.items()} == {"a": "used", "b": "rejected"}
     assert all(v["model_version"] is not None for v in ledger.values())
+
+
+def test_incident_table_rerun_keeps_the_same_rows(spark, tmp_path, sf001):
+    from georisk.plans.ingest import write_incident_table
+    from georisk.sources.tables import table_path
+    table = str(tmp_path / "incidents")
+    source = table_path(sf001, "crime_records")
+    first = write_incident_table(spark, source, table).count()
+    again = write_incident_table(spark, source, table)
+    raw = spark.read.parquet(source)
+    assert again.count() == first == raw.count()
+    assert again.exceptAll(raw).count() == 0
+
+
+def test_incident_csv_with_unreadable_fields_reads_as_null(spark, tmp_path):
+    from georisk.sources.tables import read_incidents
+    path = tmp_path / "export.csv"
+    # made-up export rows for the test; the second has words where numbers belong
+    path.write_text("crime_id,crime_type,location,latitude,longitude,date_str,time_str,severity,police_station\n"
+                    "CR1,Theft,Main Road,21.1,79.1,2024-01-08,10:00,3,A PS\n"
+                    "CR2,Theft,Main Road,north,79.1,2024-01-08,10:00,high,A PS\n")
+    rows = {r["crime_id"]: r for r in read_incidents(spark, str(path), "csv").collect()}
+    assert rows["CR1"]["latitude"] == 21.1 and rows["CR1"]["severity"] == 3
+    assert rows["CR2"]["latitude"] is None and rows["CR2"]["severity"] is None
+    assert rows["CR2"]["police_station"] == "A PS"
