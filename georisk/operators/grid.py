@@ -238,11 +238,29 @@ class RiskGrid:
             scored.write.parquet(cells_path)
         grid = cls(spark, path, spec, 0, tiers, compat)
         grid.n_cells = grid.cells().count()
-        spark.createDataFrame([(json.dumps({"spec": asdict(spec) if spec else None, "tiers": tiers,
-                                            "compat": compat, "n_cells": grid.n_cells}),)], "spec string") \
-            .coalesce(1).write.text(_spec_path(path))
+        grid._write_spec()
         return grid
 
+    @classmethod
+    def rezoned(cls, base: "RiskGrid", path: str, tiers: str) -> "RiskGrid":
+        """The same scored cells classified with another tier scheme (no re-aggregation).
+
+        Scores do not depend on the tier scheme, so only the zone column is
+        recomputed; the per-incident type list is not carried over.
+        """
+        spark = base.spark
+        cells = base.cells().drop("crime_types").withColumn("risk_zone", zone_of("risk_score", tiers))
+        cells.write.parquet(f"{path.rstrip('/')}/cells")
+        grid = cls(spark, path, base.spec, base.n_cells, tiers, base.compat)
+        grid._write_spec()
+        return grid
+
+    def _write_spec(self) -> None:
+        self.spark.createDataFrame([(json.dumps({"spec": asdict(self.spec) if self.spec else None,
+                                                 "tiers": self.tiers, "compat": self.compat,
+                                                 "n_cells": self.n_cells}),)], "spec string") \
+            .coalesce(1).write.text(_spec_path(self.path))
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "RiskGrid":
         meta = json.loads(spark.read.text(_spec_path(path)).first()[0])

@@ -25,12 +25,20 @@ def incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 def grid_for(spark: SparkSession, data_dir: str, tiers: str = THREE_TIER, compat: bool = False,
              with_types: bool = False) -> RiskGrid:
     """The grid over ``data_dir``'s incident records, built on first use in this session."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), tiers, compat, with_types)
+    app, folder = spark.sparkContext.applicationId, data_dir.rstrip("/")
+    key = (app, folder, tiers, compat, with_types)
     with _LOCK:
         grid = _GRIDS.get(key)
+        if grid is None and not with_types:
+            # A grid with type lists serves lookups too; they never read the lists.
+            grid = _GRIDS.get((app, folder, tiers, compat, True))
         if grid is None:
             path = new_run_dir(spark, f"grid-{tiers}{'-compat' if compat else ''}")
-            grid = RiskGrid.build(spark, incidents(spark, data_dir), path, tiers=tiers,
-                                  compat=compat, with_types=with_types)
-            _GRIDS[key] = grid
+            same_scores = [g for (a, f, t, c, w), g in _GRIDS.items() if a == app and f == folder and c == compat]
+            if same_scores and not with_types:
+                grid = RiskGrid.rezoned(same_scores[0], path, tiers)
+            else:
+                grid = RiskGrid.build(spark, incidents(spark, data_dir), path, tiers=tiers,
+                                      compat=compat, with_types=with_types)
+        _GRIDS[key] = grid
         return grid

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import statistics
 import threading
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from georisk.operators import features as FT
 from georisk.operators import metrics as M
-from georisk.operators.model import RiskModel, cross_validate as _cross_validate, forest_scores
+from georisk.operators.model import RiskModel, cross_validate as _cross_validate, fit_forest, forest_scores
 from georisk.operators.split import stratified_split as _split
 from georisk.plans.common import incidents
 from georisk.plans.profile import incident_profile
@@ -67,13 +68,18 @@ def train(spark: SparkSession, inc: DataFrame, run_dir: str, profile: bool = Tru
     split_rows(inc).write.parquet(f"{run_dir}/split")
     split = spark.read.parquet(f"{run_dir}/split")
     train_part = split.where(F.col("split") == "train")
-    model = RiskModel.fit(train_part)
-    model.features.transform(split.where(F.col("split") == "test")).write \
-        .parquet(f"{run_dir}/test_matrix")
+    features = FT.FeatureTransform().fit(train_part)
+    features.transform(split.where(F.col("split") == "test")).write.parquet(f"{run_dir}/test_matrix")
     test_matrix = spark.read.parquet(f"{run_dir}/test_matrix")
+    # The main forest and the five cross-validation forests are independent
+    # jobs; they run concurrently and share the cluster.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        main = pool.submit(fit_forest, features.transform(train_part))
+        folds = pool.submit(_cross_validate, test_matrix)
+        model = RiskModel(features, main.result())
+        cv = folds.result()
     forest_scores(model.forest, test_matrix).write.parquet(f"{run_dir}/test_scores")
     counts = M.prediction_counts(spark.read.parquet(f"{run_dir}/test_scores")).first().asDict()
-    cv = _cross_validate(test_matrix)
     version, path = model.save(spark, f"{run_dir}/models", note="initial training")
     n = split.groupBy("split").count().collect()
     sizes = {r["split"]: r["count"] for r in n}
