@@ -11,6 +11,7 @@ def write(spark, folder: str, name: str, rows: list) -> str:
     return folder
 
 
+# Incident rows below are made up for the tests.
 def incident(i, lat, lon, sev, ctype="Theft", date="2024-01-08", time="10:00", station="A PS"):
     return (f"I{i:04d}", ctype, "somewhere", lat, lon, date, time, sev, station)
 

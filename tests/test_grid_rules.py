@@ -39,6 +39,7 @@ def test_compat_drops_minimum_edges(spark, tmp_tables):
 
 
 def _lookups(spark, folder, rows):
+    """Write made-up lookups for the test."""
     return write(spark, folder, "area_lookups", [
         (i, LOOKUP_TS, None, kind, lat, lon, radius) for i, (kind, lat, lon, radius) in enumerate(rows)])
 

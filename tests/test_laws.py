@@ -44,6 +44,7 @@ def test_approximate_quantiles_are_close_ranks(spark, sf001):
 def test_stored_lookup_statuses(spark, tmp_tables):
     d = seven_incidents(spark, tmp_tables)
     ts = datetime.datetime(2024, 1, 1, tzinfo=UTC)
+    # made-up lookups for the test
     write(spark, d, "area_lookups", [
         (1, ts, None, "zone", 10.912, 76.812, None), (2, ts, None, "nearby", 10.912, 76.812, None),
         (3, ts, None, "nearby", None, 76.812, 2.0), (4, ts, None, "heatmap", 10.912, 76.812, None),
@@ -59,6 +60,7 @@ def test_stored_lookup_statuses(spark, tmp_tables):
 def test_journey_answers_for_null_empty_and_unordered_lists(spark, tmp_tables):
     d = seven_incidents(spark, tmp_tables)
     ts = datetime.datetime(2024, 1, 1, 12, 0, tzinfo=UTC)
+    # made-up journeys for the test: one unordered with bad points, one empty, one without a list
     pts = [(10.916, 76.816, "2024-01-01T10:00:00"), (10.899, 76.799, None), (None, 76.8, "x"),
            (10.904, 76.804, "2024-01-01T09:00:00")]
     write(spark, d, "journeys", [(1, "u1", ts, pts), (2, None, ts, []), (3, "u3", ts, None)])

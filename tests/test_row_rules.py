@@ -46,6 +46,7 @@ def test_risk_label(spark):
     assert [r[0] for r in df.select(risk_label()).collect()] == [0, 1, 1, 0, 0, 1, 0, 0]
 
 
+# Request bodies in these tests are made up, including the deliberately broken ones.
 def _requests(spark, payloads, endpoint="predict"):
     ts = datetime.datetime(2024, 1, 8, 23, 30, tzinfo=UTC)
     rows = [(i, ts, endpoint, p) for i, p in enumerate(payloads)]
