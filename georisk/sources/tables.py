@@ -113,6 +113,22 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int |
     return reader.parquet(path)
 
 
+def stream_files(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
+                 max_files: int | None = None) -> DataFrame:
+    """A folder of Parquet, JSON-lines or headered CSV files as a stream, with the table's fixed schema."""
+    fmt = fmt.lower()
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    if fmt == "parquet":
+        return reader.parquet(path)
+    if fmt == "json":
+        return reader.option("mode", "PERMISSIVE").json(path)
+    if fmt == "csv":
+        return reader.option("header", True).option("mode", "PERMISSIVE").csv(path)
+    raise ValueError(f"unsupported stream format: {fmt}")
+
+
 def read_incidents(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Scan an incident export (Parquet, headered CSV or JSON lines) with the incident schema.
 
