@@ -13,9 +13,9 @@ device. The plan:
    last kept point) as a parameter.
 3. Incoming states start empty; a pass returns each partition's final state,
    which becomes the next partition's incoming state when the same user
-   continues there. Passes repeat until the incoming states stop changing
-   (usually one extra pass, since a carried state only matters until the
-   filter's kept points coincide again), then a last pass emits kept pings.
+   continues there. Later passes re-run only the partitions whose incoming
+   state changed (selected by the stamped partition column before any Python
+   runs), until no state changes; then a last pass emits kept pings.
 """
 
 from __future__ import annotations
@@ -123,12 +123,18 @@ def movement_filter(pings: DataFrame, order: list[str], min_meters: float = MIN_
     fields = [f for f in ordered.schema.fields if f.name != "_pid"]
     out_schema = T.StructType(fields + [T.StructField("meters_from_last_kept", T.DoubleType())])
     carry: dict = {}
+    summaries: dict = {}
+    todo = None  # partitions to (re)summarize; None means all
     for _ in range(MAX_PASSES):
         state = dict(carry)
-        rows = ordered.mapInPandas(lambda it, c=state: _run(it, c, min_meters, False), SUMMARY_SCHEMA).collect()
-        new_carry = _next_carry([r.asDict() for r in rows])
-        if new_carry == carry:
-            break
+        part = ordered if todo is None else ordered.where(F.col("_pid").isin(sorted(todo)))
+        rows = part.mapInPandas(lambda it, c=state: _run(it, c, min_meters, False), SUMMARY_SCHEMA).collect()
+        summaries.update({r["pid"]: r.asDict() for r in rows})
+        new_carry = _next_carry(list(summaries.values()))
+        # Only a partition whose incoming state changed can end differently.
+        todo = {p for p in set(new_carry) | set(carry) if new_carry.get(p) != carry.get(p)}
         carry = new_carry
+        if not todo:
+            break
     final = dict(carry)
     return ordered.mapInPandas(lambda it, c=final: _run(it, c, min_meters, True), out_schema)
