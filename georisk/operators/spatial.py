@@ -70,16 +70,19 @@ def radius_pairs(probes: DataFrame, grid: RiskGrid, radius_col: str = "radius_km
 
 
 def nearby_summary(probes: DataFrame, grid: RiskGrid, key: str = "lookup_id",
-                   radius_col: str = "radius_km") -> DataFrame:
+                   radius_col: str = "radius_km", carry: list[str] | None = None) -> DataFrame:
     """Per probe: cells found, count per zone and mean score (null when none).
 
     Every probe gets a row. The aggregation is partial per task first; the
     exploded rows of a probe never leave the task that made them before it.
+    ``carry`` names probe columns to keep (they ride along as grouping keys,
+    so no join back to the probes is needed).
     """
-    pairs = radius_pairs(probes.select(key, "latitude", "longitude", radius_col), grid, radius_col,
+    extra = list(carry or [])
+    pairs = radius_pairs(probes.select(key, "latitude", "longitude", radius_col, *extra), grid, radius_col,
                          keep_unmatched=True)
     z = F.col("risk_zone")
-    return (pairs.groupBy(key, radius_col)
+    return (pairs.groupBy(key, radius_col, *extra)
             .agg(F.count("grid_lat").alias("cells_found"),
                  F.count_if(z == "high_risk").cast("long").alias("high_risk_cells"),
                  F.count_if(z == "medium_risk").cast("long").alias("medium_risk_cells"),
