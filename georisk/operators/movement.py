@@ -11,11 +11,13 @@ device. The plan:
    filter, with O(1) state. The first user of a partition may continue from
    the previous partition, so the task takes that user's incoming state (the
    last kept point) as a parameter.
-3. Incoming states start empty; a pass returns each partition's final state,
-   which becomes the next partition's incoming state when the same user
-   continues there. Later passes re-run only the partitions whose incoming
-   state changed (selected by the stamped partition column before any Python
-   runs), until no state changes; then a last pass emits kept pings.
+3. A first pass runs every partition from an empty incoming state and writes
+   kept rows and each partition's final state together. A partition's final
+   state becomes the next partition's incoming state when the same user
+   continues there; later passes re-run only partitions whose incoming state
+   changed (selected by the stamped partition column before any Python
+   runs), until no state changes. Only partitions with a non-empty incoming
+   state are then recomputed; all other rows come from the first pass.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from georisk.functions.geo import usable
-from georisk.session import ship_package, work_root
+from georisk.session import new_run_dir, ship_package, work_root
 
 METERS_PER_DEGREE = 111_000.0
 MIN_METERS = 10.0
@@ -44,12 +46,25 @@ def step_meters(lat1: float, lon1: float, lat2: float, lon2: float) -> float:
     return math.sqrt((lat1 - lat2) ** 2 + (lon1 - lon2) ** 2) * METERS_PER_DEGREE
 
 
-def _run(batches: Iterator[pd.DataFrame], carry: dict, min_meters: float, emit: bool):
-    """Stream sorted rows; yields kept rows (emit) or one summary row per partition.
+ROWS, SUMMARY, BOTH = "rows", "summary", "both"
+
+
+def _filled(frame: pd.DataFrame, columns: list[str]) -> pd.DataFrame:
+    """All ``columns``, in order, with nulls for the ones a frame does not have."""
+    for c in columns:
+        if c not in frame.columns:
+            frame[c] = None
+    return frame[columns]
+
+
+def _run(batches: Iterator[pd.DataFrame], carry: dict, min_meters: float, mode: str,
+         columns: list[str] | None = None):
+    """Stream sorted rows; yields kept rows, one summary row per partition, or both.
 
     The partition index is read from the ``_pid`` column stamped before the
     checkpoint: a task's own index differs from it once the plan is composed
-    with other inputs (a union renumbers partitions).
+    with other inputs (a union renumbers partitions). In ``both`` mode kept
+    rows and the summary share one schema, told apart by ``_kind``.
     """
     pid = None
     incoming = None
@@ -85,13 +100,22 @@ def _run(batches: Iterator[pd.DataFrame], carry: dict, min_meters: float, emit:
                 keep[i] = True
                 dist[i] = d
                 last = (lats[i], lons[i])
-        if emit:
+        if mode == ROWS:
             out = pdf[keep].drop(columns=["_pid"])
             out["meters_from_last_kept"] = dist[keep]
             yield out
-    if not emit and first_user is not None:
-        yield pd.DataFrame({"pid": [pid], "first_user": [first_user], "last_user": [user],
-                            "last_lat": [last[0]], "last_lon": [last[1]]})
+        elif mode == BOTH:
+            out = pdf[keep].copy()
+            out["meters_from_last_kept"] = dist[keep]
+            out["_kind"] = "row"
+            yield _filled(out, columns)
+    if mode != ROWS and first_user is not None:
+        summary = {"pid": [pid], "first_user": [first_user], "last_user": [user],
+                   "last_lat": [last[0]], "last_lon": [last[1]]}
+        if mode == SUMMARY:
+            yield pd.DataFrame(summary)
+        else:
+            yield _filled(pd.DataFrame({"_pid": [pid], "_kind": ["summary"], **summary}), columns)
 
 
 def _next_carry(summaries: list) -> dict:
@@ -121,20 +145,41 @@ def movement_filter(pings: DataFrame, order: list[str], min_meters: float = MIN_
                .withColumn("_pid", F.spark_partition_id())
                .checkpoint(eager=True))
     fields = [f for f in ordered.schema.fields if f.name != "_pid"]
-    out_schema = T.StructType(fields + [T.StructField("meters_from_last_kept", T.DoubleType())])
-    carry: dict = {}
-    summaries: dict = {}
-    todo = None  # partitions to (re)summarize; None means all
+    meters = T.StructField("meters_from_last_kept", T.DoubleType())
+    out_schema = T.StructType(fields + [meters])
+    both_schema = T.StructType(
+        list(ordered.schema.fields) + [meters, T.StructField("_kind", T.StringType())]
+        + [f for f in T._parse_datatype_string(SUMMARY_SCHEMA).fields])
+
+    # Pass 1: every partition from an empty incoming state; kept rows and
+    # partition summaries are written together, once.
+    first = new_run_dir(spark, "movement-first-pass")
+    both_cols = [f.name for f in both_schema.fields]
+    ordered.mapInPandas(lambda it: _run(it, {}, min_meters, BOTH, both_cols), both_schema).write.parquet(first)
+    written = spark.read.parquet(first)
+    summaries = {r["pid"]: r.asDict() for r in written.where(F.col("_kind") == "summary")
+                 .select("pid", "first_user", "last_user", "last_lat", "last_lon").collect()}
+    carry = _next_carry(list(summaries.values()))
+    todo = set(carry)
+    # Boundary passes: only partitions whose incoming state changed are re-run.
     for _ in range(MAX_PASSES):
+        if not todo:
+            break
         state = dict(carry)
-        part = ordered if todo is None else ordered.where(F.col("_pid").isin(sorted(todo)))
-        rows = part.mapInPandas(lambda it, c=state: _run(it, c, min_meters, False), SUMMARY_SCHEMA).collect()
+        part = ordered.where(F.col("_pid").isin(sorted(todo)))
+        rows = part.mapInPandas(lambda it, c=state: _run(it, c, min_meters, SUMMARY), SUMMARY_SCHEMA).collect()
         summaries.update({r["pid"]: r.asDict() for r in rows})
         new_carry = _next_carry(list(summaries.values()))
-        # Only a partition whose incoming state changed can end differently.
         todo = {p for p in set(new_carry) | set(carry) if new_carry.get(p) != carry.get(p)}
         carry = new_carry
-        if not todo:
-            break
+    # Rows of partitions that start from an empty state are final after pass 1;
+    # the others are recomputed with their incoming state.
+    affected = sorted(carry)
+    cols = [f.name for f in out_schema.fields]
+    kept = written.where((F.col("_kind") == "row") & ~F.col("_pid").isin(affected)).select(*cols)
+    if not affected:
+        return kept
     final = dict(carry)
-    return ordered.mapInPandas(lambda it, c=final: _run(it, c, min_meters, True), out_schema)
+    fixed = ordered.where(F.col("_pid").isin(affected)).mapInPandas(
+        lambda it, c=final: _run(it, c, min_meters, ROWS), out_schema)
+    return kept.unionByName(fixed)
