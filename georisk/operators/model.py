@@ -132,6 +132,9 @@ def cross_validate(matrix: DataFrame, label: str = "risk_label", fold_col: str =
 
     The five fits are independent Spark jobs and run concurrently.
     """
+    sizes = {r[fold_col]: r["count"] for r in matrix.groupBy(fold_col).count().collect()}
+    total = sum(sizes.values())
+
     def run(k: int) -> dict:
         train = matrix.where(F.col(fold_col) != k)
         test = matrix.where(F.col(fold_col) == k)
@@ -139,8 +142,7 @@ def cross_validate(matrix: DataFrame, label: str = "risk_label", fold_col: str =
         scored = forest_scores(forest, test)
         row = scored.agg(F.count(F.lit(1)).alias("n"),
                          F.count_if(F.col("predicted") == F.col(label)).alias("hit")).first()
-        n_train = train.count()
-        return {"fold": k, "train_rows": n_train, "test_rows": int(row["n"]),
+        return {"fold": k, "train_rows": total - sizes.get(k, 0), "test_rows": int(row["n"]),
                 "accuracy": (row["hit"] / row["n"]) if row["n"] else 0.0}
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
