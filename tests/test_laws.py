@@ -124,3 +124,22 @@ def test_incident_csv_with_unreadable_fields_reads_as_null(spark, tmp_path):
     assert rows["CR1"]["latitude"] == 21.1 and rows["CR1"]["severity"] == 3
     assert rows["CR2"]["latitude"] is None and rows["CR2"]["severity"] is None
     assert rows["CR2"]["police_station"] == "A PS"
+
+
+def test_json_feedback_files_stream_with_the_fixed_schema(spark, tmp_path):
+    import json as _json
+    from georisk.sources.tables import stream_files
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    # made-up exported feedback documents for the test; the second has a word where a number belongs
+    docs = [{"id": "d1", "feedback": "Bad", "suggestion": "dark lane", "lat": 21.2, "lon": 79.1, "time": "22:00",
+             "crime_type": "Theft", "timestamp": "2024-01-02T10:00:00", "processed": False, "processed_at": None},
+            {"id": "d2", "feedback": "Good", "lat": "north", "lon": 79.1, "timestamp": "2024-01-03T10:00:00"}]
+    (folder / "part-1.json").write_text("\n".join(_json.dumps(d) for d in docs) + "\n")
+    stream = stream_files(spark, str(folder), "safety_feedback", "json")
+    q = (stream.writeStream.format("memory").queryName("feedback_files_test")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    rows = {r["id"]: r for r in spark.sql("SELECT * FROM feedback_files_test").collect()}
+    assert rows["d1"]["lat"] == 21.2 and rows["d1"]["processed"] is False
+    assert rows["d2"]["lat"] is None and rows["d2"]["suggestion"] is None and rows["d2"]["lon"] == 79.1
