@@ -10,11 +10,16 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from georisk.llm import bpe, exact_dedup, mixing, near_dedup
+from georisk.llm import bpe, exact_dedup, mixing, near_dedup, toxicity
 from georisk.llm.common import read_table
 from georisk.session import new_run_dir
 
 
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that a grammar fitted on the labelled ones calls toxic go."""
+    return toxicity.drop_toxic(docs, toxicity.fit(toxicity.labelled_documents(spark, sf_dir)))
+
+
 def drop_exact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each text stays, A-Z and a-z being the same."""
     return exact_dedup.drop_copies(docs)
@@ -36,6 +41,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 STAGES = [
+    ("toxicity", drop_toxic),
     ("exact copies", drop_exact),
     ("near copies", drop_near),
     ("mixing", mix),
