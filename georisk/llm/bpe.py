@@ -185,8 +185,14 @@ class Decoder:
 
 
 # One encoder and decoder per worker process and vocabulary.
-_encoder = lru_cache(2)(Encoder)
-_decoder = lru_cache(2)(Decoder)
+@lru_cache(2)
+def _encoder(rank_file: bytes) -> Encoder:
+    return Encoder(rank_file)
+
+
+@lru_cache(2)
+def _decoder(rank_file: bytes) -> Decoder:
+    return Decoder(rank_file)
 
 
 def encode_documents(docs: DataFrame, rank_file: str, column: str = "text", into: str = "ids") -> DataFrame:
