@@ -34,10 +34,10 @@ from georisk.session import ship_package
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # Pre-tokens whose ids a worker remembers, and the longest it remembers.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 REMEMBERED_CHARS = 64
 # Texts are encoded together until they have this many characters.
-CHUNK_CHARS = 4_000_000
+CHUNK_CHARS = 2_000_000
 
 
 def read_ranks(spark: SparkSession, path: str) -> bytes:
@@ -195,28 +195,50 @@ def _decoder(rank_file: bytes) -> Decoder:
     return Decoder(rank_file)
 
 
+def _encoded(encoder: Encoder, texts: pa.Array) -> Iterator[list[np.ndarray]]:
+    """The ids of the texts, some texts at a time."""
+    chunk, size = [], 0
+    for text in texts:
+        chunk.append(text.as_py() or "")
+        size += len(chunk[-1])
+        if size >= CHUNK_CHARS:
+            yield encoder.encode(chunk)
+            chunk, size = [], 0
+    yield encoder.encode(chunk)
+
+
+def _lists(rows: list[np.ndarray]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate([*rows, np.array([], np.int32)]))
+
+
 def encode_documents(docs: DataFrame, rank_file: str, column: str = "text", into: str = "ids") -> DataFrame:
     """``docs`` with the token ids of a text column, array<int>."""
     ship_package(docs.sparkSession)
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(docs.sparkSession, rank_file))
 
-    def encoded(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(ranks.value)
-        for batch in texts:
-            rows, chunk, size = [], [], 0
-            for text in batch:
-                chunk.append(text.as_py() or "")
-                size += len(chunk[-1])
-                if size >= CHUNK_CHARS:
-                    rows += encoder.encode(chunk)
-                    chunk, size = [], 0
-            rows += encoder.encode(chunk)
-            ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(ends, np.concatenate([*rows, np.array([], np.int32)]))
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.concat_arrays([_lists(rows) for rows in _encoded(_encoder(ranks.value), texts)])
 
     return docs.withColumn(into, F.arrow_udf(encoded, "array<int>")(column))
 
 
+def round_trip(docs: DataFrame, rank_file: str, column: str = "text", into: str = "trip") -> DataFrame:
+    """``docs`` with struct<ids, decoded>: a text's ids and the bytes decoded from them, in one pass."""
+    ship_package(docs.sparkSession)
+    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(docs.sparkSession, rank_file))
+
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decoder = _decoder(ranks.value)
+        for texts in batches:
+            parts = [pa.StructArray.from_arrays([_lists(rows), pa.array(map(decoder.decode, rows), pa.binary())], ["ids", "decoded"])
+                     for rows in _encoded(_encoder(ranks.value), texts)]
+            yield pa.concat_arrays(parts)
+
+    return docs.withColumn(into, F.arrow_udf(both, "ids array<int>, decoded binary")(column))
+
+
 def decode_documents(docs: DataFrame, rank_file: str, column: str = "ids", into: str = "decoded") -> DataFrame:
     """``docs`` with the bytes that a column of token ids stands for."""
     ship_package(docs.sparkSession)
@@ -233,8 +255,8 @@ def decode_documents(docs: DataFrame, rank_file: str, column: str = "ids", into:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its number of tokens, and digests of its ids and of the bytes decoded from them."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
-    docs = encode_documents(read_table(spark, data_dir, "documents").select("doc_id", "text"), path).drop("text")
-    return decode_documents(docs, path).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    docs = round_trip(read_table(spark, data_dir, "documents").select("doc_id", "text"), path)
+    return docs.select(
+        "doc_id", F.size("trip.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("trip.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"))
