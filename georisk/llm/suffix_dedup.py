@@ -32,8 +32,9 @@ from georisk.session import ship_package
 
 LENGTH = 50
 GRAM = 16
-CHUNK = 1 << 22  # bytes of text that are hashed together
-BUCKET_BYTES = 40_000_000  # of input for each bucket of anchors or segments
+CHUNK = 1 << 20  # bytes of text that are hashed together
+ANCHOR_BYTES = 20_000_000  # of input for each bucket of anchors
+SEGMENT_BYTES = 4_000_000  # of input for each bucket of segments
 
 
 def segments(texts: list[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
@@ -88,13 +89,13 @@ def suffix_order(text: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     The text starts with a zero and has one behind each segment.
     """
     n = len(text)
-    place = np.arange(n)
+    place = np.arange(n, dtype=np.int32)
     turn = np.append(np.sign(text[1:].astype(np.int16) - text[:-1]), 1)
-    turning = np.minimum.accumulate(np.where(turn != 0, place, n - 1)[::-1])[::-1]
+    turning = np.minimum.accumulate(np.where(turn != 0, place, np.int32(n - 1))[::-1])[::-1]
     direct = (turn[turning] > 0) | (text == 0)
     # An induced suffix needs its successors up to the first that is sorted directly.
-    before = np.append(-1, np.maximum.accumulate(np.where(direct, place, -1))[:-1])
-    sums = np.append(0, np.cumsum(wanted))
+    before = np.append(np.int32(-1), np.maximum.accumulate(np.where(direct, place, np.int32(-1)))[:-1])
+    sums = np.append(np.int32(0), np.cumsum(wanted, dtype=np.int32))
     needed = sums[place + 1] > sums[before + 1]
     padded = np.append(text, np.zeros(LENGTH, np.uint8))
     sorted_ = np.flatnonzero(needed & direct)
@@ -166,13 +167,14 @@ def shared_segments(docs: DataFrame, buckets: int) -> DataFrame:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, ids, out = batch["row"].to_numpy(), batch["doc_id"].to_numpy(), []
+            row, ids = batch["row"].to_numpy(), batch["doc_id"].to_numpy()
             for own, first, _, key in segments([(t.as_py() or "").encode() for t in batch["text"]]):
+                out = []
                 for b, at in _pack((key % np.uint64(buckets)).astype(np.int64), buckets):
                     held, place = np.unique(own[at], return_inverse=True)
                     out.append((b, (key[at] >> np.uint64(24)).astype(np.uint32).tobytes(), first[at].astype(np.int32).tobytes(),
                                 place.astype(np.int32).tobytes(), row[held].tobytes(), ids[held].tobytes()))
-            yield _batch(out, names)
+                yield _batch(out, names)
 
     def compare(rows: pa.Table) -> pa.Table:
         of = _joined(rows, "row", np.int64)
@@ -197,18 +199,19 @@ def repeated_strings(marked: DataFrame, buckets: int) -> DataFrame:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, ids, out = batch["row"].to_numpy(), batch["doc_id"].to_numpy(), []
+            row, ids = batch["row"].to_numpy(), batch["doc_id"].to_numpy()
             texts = [(t.as_py() or "").encode() for t in batch["text"]]
             marks = [np.frombuffer(b"".join(m.as_py()), np.int32) for m in batch["firsts"]]
             held = np.concatenate([m.astype(np.int64) + (i << 32) for i, m in enumerate(marks)]) if marks else np.array([], np.int64)
             for own, first, last, key in segments(texts):
                 shared = np.isin(own << 32 | first, held)
                 own, first, last, key = own[shared], first[shared], last[shared], key[shared]
+                out = []
                 for b, at in _pack((key % np.uint64(buckets)).astype(np.int64), buckets):
                     cut = [texts[o][f:t + LENGTH] for o, f, t in zip(own[at].tolist(), first[at].tolist(), last[at].tolist())]
                     out.append((b, b"".join(cut), np.array([len(c) for c in cut], np.int32).tobytes(),
                                 first[at].astype(np.int32).tobytes(), row[own[at]].tobytes(), ids[own[at]].tobytes()))
-            yield _batch(out, names)
+                yield _batch(out, names)
 
     def sort(rows: pa.Table) -> pa.Table:
         # Equal segments are one in the suffix array, with their smallest identifier.
@@ -259,10 +262,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ship_package(docs.sparkSession)
     rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = 1 + size // BUCKET_BYTES
     known = rows.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= LENGTH))
-    marks = saved(shared_segments(known, buckets)).groupBy("row").agg(F.collect_list("firsts").alias("firsts"))
-    spans = saved(repeated_strings(known.join(marks, "row"), buckets))
+    marks = saved(shared_segments(known, 1 + size // ANCHOR_BYTES)).groupBy("row").agg(F.collect_list("firsts").alias("firsts"))
+    spans = saved(repeated_strings(known.join(marks, "row"), 1 + size // SEGMENT_BYTES))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
