@@ -155,9 +155,8 @@ def pair_counts(training: DataFrame, frequent: list[bytes]) -> np.ndarray:
 def rare_words(docs: DataFrame, frequent: list[bytes], buckets: int) -> DataFrame:
     """What words outside ``frequent`` add, from rows of (row, trains, text).
 
-    Rows with ``row``: in one bucket, the document's sum of log10(count + 1) and
-    its tokens seen in training. Rows with ``ending``: the bucket's distinct
-    training words of that ending.
+    Rows with ``row``: the document's sum of log10(count + 1) and its tokens seen
+    in training. Rows with ``ending``: the distinct training words of that ending.
     """
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per batch and bucket: (word, document, times) of its rare words, packed."""
@@ -201,16 +200,29 @@ def rare_words(docs: DataFrame, frequent: list[bytes], buckets: int) -> DataFram
         seen = np.bincount(word, times * trains[place], len(words))
         known = np.bincount(place, times * (seen[word] > 0), shift[-1]).astype(np.int64)
         logs = np.bincount(place, times * np.log10(seen[word] + 1), shift[-1])
+        # The sums go on packed, dealt by document; endings stand in a part of their own.
         endings = np.bincount((words[seen > 0] % ENDINGS).astype(np.int64), minlength=ENDINGS)
-        n, none = shift[-1], np.zeros(ENDINGS)
-        is_ending = np.arange(n + ENDINGS) >= n
-        return pa.table([pa.array(np.concatenate([*of, none.astype(np.int64)]), mask=is_ending),
-                         pa.array(np.concatenate([logs, none])), pa.array(np.concatenate([known, endings])),
-                         pa.array(np.concatenate([np.zeros(n, np.int64), np.arange(ENDINGS)]), mask=~is_ending)],
+        row = np.concatenate(of)
+        part = row % buckets
+        order = np.argsort(part, kind="stable")
+        cuts = np.searchsorted(part[order], np.arange(buckets + 1))
+        out = [(b, *(x[order[cuts[b]:cuts[b + 1]]].tobytes() for x in (row, logs, known))) for b in range(buckets)]
+        out.append((-1, np.arange(ENDINGS).tobytes(), np.zeros(ENDINGS).tobytes(), endings.tobytes()))
+        return pa.table([pa.array(c, pa.binary() if i else pa.int64()) for i, c in enumerate(zip(*out))],
+                        names=["part", "row", "logs", "known"])
+
+    def add(rows: pa.Table) -> pa.Table:
+        row, logs, known = (np.concatenate([np.frombuffer(r.as_py(), kind) for r in rows[name]])
+                            for name, kind in (("row", np.int64), ("logs", np.float64), ("known", np.int64)))
+        row, of = np.unique(row, return_inverse=True)
+        is_ending = np.full(len(row), rows["part"][0].as_py() < 0)
+        return pa.table([pa.array(row, mask=is_ending), pa.array(np.bincount(of, logs, len(row))),
+                         pa.array(np.bincount(of, known, len(row)).astype(np.int64)), pa.array(row, mask=~is_ending)],
                         names=["row", "logs", "known", "ending"])
 
     dealt = docs.mapInArrow(deal, "bucket long, key binary, place binary, times binary, row binary, trains binary")
-    return dealt.groupBy("bucket").applyInArrow(weigh, "row long, logs double, known long, ending long")
+    return dealt.groupBy("bucket").applyInArrow(weigh, "part long, row binary, logs binary, known binary") \
+        .groupBy("part").applyInArrow(add, "row long, logs double, known long, ending long")
 
 
 def score_texts(docs: DataFrame, trains: Column, classes: int = CLASSES) -> DataFrame:
@@ -230,8 +242,8 @@ def score_texts(docs: DataFrame, trains: Column, classes: int = CLASSES) -> Data
 
     counts = pairs.sum(axis=0)  # every token follows one, the first an end
     distinct = np.append(counts[:FREQUENT] > 0, np.zeros(ENDINGS)).astype(np.int64)
-    for r in rare.where("ending is not null").groupBy("ending").agg(F.sum("known").alias("n")).collect():
-        distinct[FREQUENT + r["ending"]] = r["n"]
+    for r in rare.where("ending is not null").collect():
+        distinct[FREQUENT + r["ending"]] = r["known"]
     tokens, words = int(counts.sum()), int(distinct.sum())
     of = exchange(pairs, classes)
     member = np.eye(classes)[of]
@@ -257,7 +269,7 @@ def score_texts(docs: DataFrame, trains: Column, classes: int = CLASSES) -> Data
 
     walked = rows.select("doc_id", "row", "trains", "text").mapInArrow(
         walk, "doc_id long, row long, trains boolean, n_tokens long, seen long, own_logs double, steps double")
-    added = rare.where("row is not null").groupBy("row").agg(F.sum("logs").alias("logs"), F.sum("known").alias("known"))
+    added = rare.where("row is not null").drop("ending")
     copies = F.count("*").over(Window.partitionBy("row"))
     logs = F.col("own_logs") + F.coalesce(F.col("logs") / F.col("copies"), F.lit(0.0))
     score = F.col("logs") + F.col("steps")
