@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from georisk.functions.feedback import crime_type_hint, station_hint, time_period_hint
 from georisk.sources.tables import FEEDBACK_SCHEMA
-from georisk.sources.versioned import publish, read_current
+from georisk.sources.versioned import if_written, publish, read_current
 
 LEDGER_SCHEMA = "feedback_id string, outcome string, processed_at string, model_version bigint"
 FEEDBACK_SEVERITY = 4
@@ -61,10 +61,8 @@ class FeedbackStore:
         self.incidents_path = f"{self.root}/feedback_incidents"
 
     def ledger(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
-        except Exception:  # nothing recorded yet
-            return self.spark.createDataFrame([], LEDGER_SCHEMA)
+        found = if_written(lambda: self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path))
+        return self.spark.createDataFrame([], LEDGER_SCHEMA) if found is None else found
 
     def feedback(self) -> DataFrame:
         return read_current(self.spark, self.feedback_path, FEEDBACK_SCHEMA)
@@ -103,10 +101,7 @@ class FeedbackStore:
         self.spark.read.parquet(staged).write.mode("append").parquet(self.incidents_path)
 
     def accumulated_incidents(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.incidents_path)
-        except Exception:  # no feedback incident yet
-            return None
+        return if_written(lambda: self.spark.read.parquet(self.incidents_path))
 
     def mark(self, pending: DataFrame, model_version: int | None) -> DataFrame:
         """Record handled documents: 'used' when located, 'rejected' when a coordinate is null."""

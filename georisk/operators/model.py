@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from georisk.operators.features import FEATURE_NAMES, MATRIX_COLUMNS, FeatureTransform
+from georisk.sources.versioned import if_written
 
 FOREST_SETTINGS = {"numTrees": 100, "maxDepth": 10, "seed": 42, "featureSubsetStrategy": "sqrt", "maxBins": 64}
 # Execution settings: keep node ids cached between levels and split more nodes
@@ -104,10 +105,7 @@ class RiskModel:
 
 
 def _registry(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{root.rstrip('/')}/registry")
-    except Exception:  # no version saved yet
-        return None
+    return if_written(lambda: spark.read.parquet(f"{root.rstrip('/')}/registry"))
 
 
 def next_version(spark: SparkSession, root: str) -> int:

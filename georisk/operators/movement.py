@@ -36,7 +36,6 @@ from georisk.session import new_run_dir, ship_package, work_root
 
 METERS_PER_DEGREE = 111_000.0
 MIN_METERS = 10.0
-MAX_PASSES = 64
 
 SUMMARY_SCHEMA = "pid int, first_user string, last_user string, last_lat double, last_lon double"
 
@@ -144,11 +143,13 @@ def movement_filter(pings: DataFrame, order: list[str], min_meters: float = MIN_
                .sortWithinPartitions("user_id", *order)
                .withColumn("_pid", F.spark_partition_id())
                .checkpoint(eager=True))
-    fields = [f for f in ordered.schema.fields if f.name != "_pid"]
+    # Summary rows leave the ping's columns null.
+    own = [T.StructField(f.name, f.dataType) for f in ordered.schema.fields]
+    fields = [f for f in own if f.name != "_pid"]
     meters = T.StructField("meters_from_last_kept", T.DoubleType())
     out_schema = T.StructType(fields + [meters])
     both_schema = T.StructType(
-        list(ordered.schema.fields) + [meters, T.StructField("_kind", T.StringType())]
+        own + [meters, T.StructField("_kind", T.StringType())]
         + [f for f in T._parse_datatype_string(SUMMARY_SCHEMA).fields])
 
     # Pass 1: every partition from an empty incoming state; kept rows and
@@ -162,9 +163,8 @@ def movement_filter(pings: DataFrame, order: list[str], min_meters: float = MIN_
     carry = _next_carry(list(summaries.values()))
     todo = set(carry)
     # Boundary passes: only partitions whose incoming state changed are re-run.
-    for _ in range(MAX_PASSES):
-        if not todo:
-            break
+    # Each pass settles at least one more partition of a user's chain.
+    while todo:
         state = dict(carry)
         part = ordered.where(F.col("_pid").isin(sorted(todo)))
         rows = part.mapInPandas(lambda it, c=state: _run(it, c, min_meters, SUMMARY), SUMMARY_SCHEMA).collect()

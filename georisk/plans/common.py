@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from georisk.operators.grid import THREE_TIER, RiskGrid
 from georisk.session import new_run_dir
-from georisk.sources.tables import read_table
+from georisk.sources.tables import read_table, table_state
 
 _LOCK = threading.Lock()
 _GRIDS: dict[tuple, RiskGrid] = {}
@@ -24,8 +24,9 @@ def incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_for(spark: SparkSession, data_dir: str, tiers: str = THREE_TIER, compat: bool = False,
              with_types: bool = False) -> RiskGrid:
-    """The grid over ``data_dir``'s incident records, built on first use in this session."""
-    app, folder = spark.sparkContext.applicationId, data_dir.rstrip("/")
+    """The grid over ``data_dir``'s incident records, built once in this session for the same input files."""
+    app = spark.sparkContext.applicationId
+    folder = (data_dir.rstrip("/"), table_state(spark, data_dir, "crime_records"))
     key = (app, folder, tiers, compat, with_types)
     with _LOCK:
         grid = _GRIDS.get(key)

@@ -24,6 +24,7 @@ from georisk.operators.split import stratified_split as _split
 from georisk.plans.common import incidents
 from georisk.plans.profile import incident_profile
 from georisk.session import new_run_dir
+from georisk.sources.tables import table_state
 
 _LOCK = threading.Lock()
 _RUNS: dict[tuple, "TrainingRun"] = {}
@@ -89,8 +90,8 @@ def train(spark: SparkSession, inc: DataFrame, run_dir: str, profile: bool = Tru
 
 
 def train_for(spark: SparkSession, data_dir: str) -> TrainingRun:
-    """The training run over ``data_dir``, done on first use in this session."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    """The training run over ``data_dir``, done once in this session for the same input files."""
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), table_state(spark, data_dir, "crime_records"))
     with _LOCK:
         run = _RUNS.get(key)
         if run is None:

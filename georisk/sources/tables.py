@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 INCIDENT_SCHEMA = T.StructType([
@@ -129,16 +130,27 @@ def stream_files(spark: SparkSession, path: str, name: str, fmt: str = "parquet"
     raise ValueError(f"unsupported stream format: {fmt}")
 
 
+def table_state(spark: SparkSession, data_dir: str, name: str) -> int:
+    """A number that changes with the table's files: their paths, sizes and times of change."""
+    files = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return files.agg(F.bit_xor(F.xxhash64("file_path", "file_size", "file_modification_time"))).first()[0] or 0
+
+
 def read_incidents(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Scan an incident export (Parquet, headered CSV or JSON lines) with the incident schema.
 
-    CSV and JSON are read permissively, so a field that cannot be read as its
-    type becomes null instead of failing the job.
+    A field that cannot be read as its type becomes null instead of failing the
+    job; a Parquet export without one of the columns is an error.
     """
     fmt = fmt.lower()
     reader = spark.read.schema(INCIDENT_SCHEMA)
     if fmt == "parquet":
-        return reader.parquet(path)
+        own = spark.read.parquet(path)
+        if missing := [f.name for f in INCIDENT_SCHEMA if f.name not in own.columns]:
+            raise ValueError(f"{path} has no column {', '.join(missing)}")
+        return own.select(*[own[f.name] if own.schema[f.name].dataType == f.dataType
+                            else own[f.name].try_cast(f.dataType).alias(f.name) for f in INCIDENT_SCHEMA])
     if fmt == "csv":
         return reader.option("header", True).option("mode", "PERMISSIVE").csv(path)
     if fmt == "json":

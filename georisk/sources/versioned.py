@@ -10,13 +10,25 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 POINTER_SCHEMA = "path string, published_ms bigint"
 
 
+def if_written(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` returns, or None if its path holds no table yet; any other error is raised."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 def publish(df: DataFrame, table_dir: str) -> str:
     spark = df.sparkSession
     stamp = int(time.time() * 1000)
@@ -28,9 +40,8 @@ def publish(df: DataFrame, table_dir: str) -> str:
 
 
 def current_path(spark: SparkSession, table_dir: str) -> str | None:
-    try:
-        pointers = spark.read.schema(POINTER_SCHEMA).parquet(f"{table_dir.rstrip('/')}/_published")
-    except Exception:  # nothing published yet
+    pointers = if_written(lambda: spark.read.schema(POINTER_SCHEMA).parquet(f"{table_dir.rstrip('/')}/_published"))
+    if pointers is None:
         return None
     row = pointers.orderBy(F.desc("published_ms"), F.desc("path")).first()
     return row["path"] if row else None
