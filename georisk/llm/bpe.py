@@ -207,6 +207,12 @@ def _encoded(encoder: Encoder, texts: pa.Array) -> Iterator[list[np.ndarray]]:
     yield encoder.encode(chunk)
 
 
+def _forget(rank_file: bytes) -> None:
+    """Frees the remembered pre-tokens at a task's end, as its worker process goes on to serve other steps."""
+    _encoder(rank_file).clear()
+    pa.default_memory_pool().release_unused()
+
+
 def _lists(rows: list[np.ndarray]) -> pa.Array:
     ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
     return pa.ListArray.from_arrays(ends, np.concatenate([*rows, np.array([], np.int32)]))
@@ -220,6 +226,7 @@ def encode_documents(docs: DataFrame, rank_file: str, column: str = "text", into
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield pa.concat_arrays([_lists(rows) for rows in _encoded(_encoder(ranks.value), texts)])
+        _forget(ranks.value)
 
     return docs.withColumn(into, F.arrow_udf(encoded, "array<int>")(column))
 
@@ -235,6 +242,7 @@ def round_trip(docs: DataFrame, rank_file: str, column: str = "text", into: str
             parts = [pa.StructArray.from_arrays([_lists(rows), pa.array(map(decoder.decode, rows), pa.binary())], ["ids", "decoded"])
                      for rows in _encoded(_encoder(ranks.value), texts)]
             yield pa.concat_arrays(parts)
+        _forget(ranks.value)
 
     return docs.withColumn(into, F.arrow_udf(both, "ids array<int>, decoded binary")(column))
 
