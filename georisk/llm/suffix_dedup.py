@@ -61,8 +61,8 @@ def _segments(texts: list[bytes], shift: int) -> tuple[np.ndarray, ...]:
         step *= 2
     mixed ^= mixed >> np.uint64(32)
     mixed *= np.uint64(0xD6E8FEB86659FD93)
-    # The hash's upper bits and the place: the smallest is the leftmost anchor with the smallest hash.
-    bits = np.uint64(max(1, int(len(mixed)).bit_length()))
+    # Upper half of the hash, then the place: the leftmost of the smallest, which depends on the string alone.
+    bits = np.uint64(32)
     least = mixed >> bits << bits | np.arange(len(mixed), dtype=np.uint64)
     width, step = LENGTH - GRAM + 1, 1
     while 2 * step <= width:
@@ -153,6 +153,11 @@ def _joined(rows: pa.Table, name: str, kind: type) -> list[np.ndarray]:
     return [np.frombuffer(r.as_py(), kind) for r in rows[name]]
 
 
+def _short(key: np.ndarray) -> np.ndarray:
+    """The part of an anchor's hash that tells anchors of one bucket apart."""
+    return (key >> np.uint64(24)).astype(np.uint32)
+
+
 def _by_row(row: np.ndarray, values: np.ndarray) -> list[tuple[int, bytes]]:
     """One packed entry per row."""
     order = np.argsort(row, kind="stable")
@@ -161,55 +166,53 @@ def _by_row(row: np.ndarray, values: np.ndarray) -> list[tuple[int, bytes]]:
     return [(int(row[a]), values[a:b].tobytes()) for a, b in zip(cuts, cuts[1:])]
 
 
-def shared_segments(docs: DataFrame, buckets: int) -> DataFrame:
-    """(row, firsts): where the segments start whose anchor more than one identifier has."""
-    names = ["bucket", "key", "first", "place", "row", "doc_id"]
+def shared_anchors(docs: DataFrame, buckets: int) -> DataFrame:
+    """(row, keys): the anchors of each row that more than one identifier has, a row for each bucket."""
+    names = ["bucket", "key", "count", "row", "doc_id"]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row, ids = batch["row"].to_numpy(), batch["doc_id"].to_numpy()
-            for own, first, _, key in segments([(t.as_py() or "").encode() for t in batch["text"]]):
+            for own, _, _, key in segments([(t.as_py() or "").encode() for t in batch["text"]]):
                 out = []
                 for b, at in _pack((key % np.uint64(buckets)).astype(np.int64), buckets):
-                    held, place = np.unique(own[at], return_inverse=True)
-                    out.append((b, (key[at] >> np.uint64(24)).astype(np.uint32).tobytes(), first[at].astype(np.int32).tobytes(),
-                                place.astype(np.int32).tobytes(), row[held].tobytes(), ids[held].tobytes()))
+                    held, count = np.unique(own[at], return_counts=True)
+                    out.append((b, _short(key[at]).tobytes(), count.astype(np.int32).tobytes(),
+                                row[held].tobytes(), ids[held].tobytes()))
                 yield _batch(out, names)
 
     def compare(rows: pa.Table) -> pa.Table:
-        of = _joined(rows, "row", np.int64)
-        shift = np.cumsum([0, *map(len, of)])
-        place = np.concatenate([p + s for p, s in zip(_joined(rows, "place", np.int32), shift)])
-        key = np.concatenate(_joined(rows, "key", np.uint32))
+        key, count, row, ids = (np.concatenate(_joined(rows, n, k)) for n, k in
+                                (("key", np.uint32), ("count", np.int32), ("row", np.int64), ("doc_id", np.int64)))
+        place = np.repeat(np.arange(len(row), dtype=np.int32), count)
         order = np.argsort(key, kind="stable")
         starts = np.flatnonzero(np.append(True, key[order][1:] != key[order][:-1]))
-        ids = np.concatenate(_joined(rows, "doc_id", np.int64))[place[order]]
+        ids = ids[place[order]]
         many = np.minimum.reduceat(ids, starts) < np.maximum.reduceat(ids, starts)
         at = order[np.repeat(many, np.diff(np.append(starts, len(order))))]
-        first = np.concatenate(_joined(rows, "first", np.int32))[at]
-        return pa.Table.from_batches([_batch(_by_row(np.concatenate(of)[place[at]], first), ["row", "firsts"])])
+        return pa.Table.from_batches([_batch(_by_row(row[place[at]], key[at]), ["row", "keys"])])
 
-    return docs.mapInArrow(deal, "bucket long, key binary, first binary, place binary, row binary, doc_id binary") \
-        .groupBy("bucket").applyInArrow(compare, "row long, firsts binary")
+    return docs.mapInArrow(deal, "bucket long, key binary, count binary, row binary, doc_id binary") \
+        .groupBy("bucket").applyInArrow(compare, "row long, keys binary")
 
 
 def repeated_strings(marked: DataFrame, buckets: int) -> DataFrame:
-    """(row, spans): the bytes to remove, from rows of (row, doc_id, text, firsts)."""
+    """(row, spans): the bytes to remove, from rows of (row, doc_id, text, keys)."""
     names = ["bucket", "text", "size", "first", "row", "doc_id"]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row, ids = batch["row"].to_numpy(), batch["doc_id"].to_numpy()
             texts = [(t.as_py() or "").encode() for t in batch["text"]]
-            marks = [np.frombuffer(b"".join(m.as_py()), np.int32) for m in batch["firsts"]]
+            marks = [np.frombuffer(b"".join(m.as_py()), np.uint32) for m in batch["keys"]]
             held = np.concatenate([m.astype(np.int64) + (i << 32) for i, m in enumerate(marks)]) if marks else np.array([], np.int64)
             for own, first, last, key in segments(texts):
-                shared = np.isin(own << 32 | first, held)
+                shared = np.isin(own << 32 | _short(key), held)
                 own, first, last, key = own[shared], first[shared], last[shared], key[shared]
                 out = []
                 for b, at in _pack((key % np.uint64(buckets)).astype(np.int64), buckets):
                     cut = [texts[o][f:t + LENGTH] for o, f, t in zip(own[at].tolist(), first[at].tolist(), last[at].tolist())]
-                    out.append((b, b"".join(cut), np.array([len(c) for c in cut], np.int32).tobytes(),
+                    out.append((b, pa.compress(b"".join(cut), "zstd", asbytes=True), np.array([len(c) for c in cut], np.int32).tobytes(),
                                 first[at].astype(np.int32).tobytes(), row[own[at]].tobytes(), ids[own[at]].tobytes()))
                 yield _batch(out, names)
 
@@ -218,7 +221,8 @@ def repeated_strings(marked: DataFrame, buckets: int) -> DataFrame:
         numbers: dict[bytes, int] = {}
         number = []
         for text, size in zip(rows["text"], _joined(rows, "size", np.int32)):
-            text, ends = text.as_py(), np.cumsum(size).tolist()
+            ends = np.cumsum(size).tolist()
+            text = pa.decompress(text.as_py(), ends[-1], "zstd", asbytes=True)
             number += [numbers.setdefault(text[a:b], len(numbers)) for a, b in zip([0, *ends], ends)]
         number = np.array(number)
         first, row, ids = (np.concatenate(_joined(rows, n, k)) for n, k in
@@ -263,8 +267,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     known = rows.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= LENGTH))
-    marks = saved(shared_segments(known, 1 + size // ANCHOR_BYTES)).groupBy("row").agg(F.collect_list("firsts").alias("firsts"))
-    spans = saved(repeated_strings(known.join(marks, "row"), 1 + size // SEGMENT_BYTES))
+    marks = saved(shared_anchors(known, 1 + size // ANCHOR_BYTES)).groupBy("row").agg(F.collect_list("keys").alias("keys"))
+    # Both joins take the same columns of all rows, so that Spark shuffles the texts once.
+    spans = repeated_strings(rows.join(marks, "row"), 1 + size // SEGMENT_BYTES)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
