@@ -27,7 +27,7 @@ from numpy.lib.stride_tricks import as_strided, sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from georisk.llm.common import read_table, saved
+from georisk.llm.common import read_table
 from georisk.session import ship_package
 
 LENGTH = 50
@@ -35,6 +35,7 @@ GRAM = 16
 CHUNK = 1 << 20  # bytes of text that are hashed together
 ANCHOR_BYTES = 20_000_000  # of input for each bucket of anchors
 SEGMENT_BYTES = 4_000_000  # of input for each bucket of segments
+PACKED = "part long, row binary, count binary, found binary"
 
 
 def segments(texts: list[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
@@ -158,16 +159,31 @@ def _short(key: np.ndarray) -> np.ndarray:
     return (key >> np.uint64(24)).astype(np.uint32)
 
 
-def _by_row(row: np.ndarray, values: np.ndarray) -> list[tuple[int, bytes]]:
-    """One packed entry per row."""
-    order = np.argsort(row, kind="stable")
-    row, values = row[order], values[order]
-    cuts = np.append(np.flatnonzero(np.append(True, row[1:] != row[:-1])[:len(row)]), len(row))
-    return [(int(row[a]), values[a:b].tobytes()) for a, b in zip(cuts, cuts[1:])]
+def _for_rows(row: np.ndarray, values: np.ndarray, parts: int) -> pa.RecordBatch:
+    """Values of many rows, packed into one entry for each part of the rows."""
+    out = []
+    for part, at in _pack(row % parts, parts):
+        at = at[np.argsort(row[at], kind="stable")]
+        held, count = np.unique(row[at], return_counts=True)
+        out.append((part, held.tobytes(), count.astype(np.int32).tobytes(), values[at].tobytes()))
+    return _batch(out, ["part", "row", "count", "found"])
+
+
+def _one_each(packed: DataFrame, kind: type, width: int = 1) -> DataFrame:
+    """(row, found): one entry per row from those of ``_for_rows``, whose values are ``width`` numbers each."""
+    def gather(parts: pa.Table) -> pa.Table:
+        row = np.repeat(np.concatenate(_joined(parts, "row", np.int64)), np.concatenate(_joined(parts, "count", np.int32)))
+        order = np.argsort(row, kind="stable")
+        row, values = row[order], np.concatenate(_joined(parts, "found", kind)).reshape(-1, width)[order]
+        cuts = np.append(np.flatnonzero(np.append(True, row[1:] != row[:-1])[:len(row)]), len(row))
+        found = [(int(row[a]), values[a:b].tobytes()) for a, b in zip(cuts, cuts[1:])]
+        return pa.Table.from_batches([_batch(found, ["row", "found"])])
+
+    return packed.groupBy("part").applyInArrow(gather, "row long, found binary")
 
 
 def shared_anchors(docs: DataFrame, buckets: int) -> DataFrame:
-    """(row, keys): the anchors of each row that more than one identifier has, a row for each bucket."""
+    """(row, found): the anchors of each row that more than one identifier has."""
     names = ["bucket", "key", "count", "row", "doc_id"]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,21 +206,21 @@ def shared_anchors(docs: DataFrame, buckets: int) -> DataFrame:
         ids = ids[place[order]]
         many = np.minimum.reduceat(ids, starts) < np.maximum.reduceat(ids, starts)
         at = order[np.repeat(many, np.diff(np.append(starts, len(order))))]
-        return pa.Table.from_batches([_batch(_by_row(row[place[at]], key[at]), ["row", "keys"])])
+        return pa.Table.from_batches([_for_rows(row[place[at]], key[at], buckets)])
 
-    return docs.mapInArrow(deal, "bucket long, key binary, count binary, row binary, doc_id binary") \
-        .groupBy("bucket").applyInArrow(compare, "row long, keys binary")
+    dealt = docs.mapInArrow(deal, "bucket long, key binary, count binary, row binary, doc_id binary")
+    return _one_each(dealt.groupBy("bucket").applyInArrow(compare, PACKED), np.uint32)
 
 
-def repeated_strings(marked: DataFrame, buckets: int) -> DataFrame:
-    """(row, spans): the bytes to remove, from rows of (row, doc_id, text, keys)."""
+def repeated_strings(marked: DataFrame, buckets: int, parts: int) -> DataFrame:
+    """(row, found): the spans of bytes to remove, from rows of (row, doc_id, text, found) with their shared anchors."""
     names = ["bucket", "text", "size", "first", "row", "doc_id"]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row, ids = batch["row"].to_numpy(), batch["doc_id"].to_numpy()
             texts = [(t.as_py() or "").encode() for t in batch["text"]]
-            marks = [np.frombuffer(b"".join(m.as_py()), np.uint32) for m in batch["keys"]]
+            marks = [np.frombuffer(m.as_py(), np.uint32) for m in batch["found"]]
             held = np.concatenate([m.astype(np.int64) + (i << 32) for i, m in enumerate(marks)]) if marks else np.array([], np.int64)
             for own, first, last, key in segments(texts):
                 shared = np.isin(own << 32 | _short(key), held)
@@ -255,10 +271,10 @@ def repeated_strings(marked: DataFrame, buckets: int) -> DataFrame:
             np.stack([np.repeat(first[own], times) + a[pick], np.repeat(first[own], times) + b[pick]], axis=1),
             np.stack([first[~own], first[~own] + sizes[number[~own]]], axis=1)]).astype(np.int32)
         of = np.concatenate([np.repeat(row[own], times), row[~own]])
-        return pa.Table.from_batches([_batch(_by_row(of, spans), ["row", "spans"])])
+        return pa.Table.from_batches([_for_rows(of, spans, parts)])
 
-    return marked.mapInArrow(deal, "bucket long, text binary, size binary, first binary, row binary, doc_id binary") \
-        .groupBy("bucket").applyInArrow(sort, "row long, spans binary")
+    dealt = marked.mapInArrow(deal, "bucket long, text binary, size binary, first binary, row binary, doc_id binary")
+    return _one_each(dealt.groupBy("bucket").applyInArrow(sort, PACKED), np.int32, 2)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -267,17 +283,18 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     known = rows.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= LENGTH))
-    marks = saved(shared_anchors(known, 1 + size // ANCHOR_BYTES)).groupBy("row").agg(F.collect_list("keys").alias("keys"))
+    parts = 1 + size // ANCHOR_BYTES
     # Both joins take the same columns of all rows, so that Spark shuffles the texts once.
-    spans = repeated_strings(rows.join(marks, "row"), 1 + size // SEGMENT_BYTES)
+    marked = rows.join(shared_anchors(known, parts), "row")
+    spans = repeated_strings(marked, 1 + size // SEGMENT_BYTES, parts)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, removed, kept = [], [], []
-            for text, parts in zip(batch["text"], batch["spans"]):
+            for text, spans in zip(batch["text"], batch["found"]):
                 text = (text.as_py() or "").encode()
                 runs: list[list[int]] = []
-                for a, b in sorted(np.frombuffer(b"".join(parts.as_py() or []), np.int32).reshape(-1, 2).tolist()):
+                for a, b in sorted(np.frombuffer(spans.as_py() or b"", np.int32).reshape(-1, 2).tolist()):
                     if runs and a <= runs[-1][1]:
                         runs[-1][1] = max(b, runs[-1][1])
                     else:
@@ -289,8 +306,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                                    pa.array(removed, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
                                    pa.array(kept, pa.binary())], names=["doc_id", "n_bytes", "removed", "kept"])
 
-    spans = spans.groupBy("row").agg(F.collect_list("spans").alias("spans"))
-    return rows.join(spans, "row", "left").select("doc_id", "text", "spans").mapInArrow(
+    return rows.join(spans, "row", "left").select("doc_id", "text", "found").mapInArrow(
         cut, "doc_id long, n_bytes long, removed array<struct<start int, end int>>, kept binary")
 
 
