@@ -1,10 +1,12 @@
 """Radius search between points and grid cells as a bucketed equi-join.
 
-Cells are keyed by the bucket of their centroid (buckets are ``radius``-wide
-squares of plain degrees). Each probe lists the buckets its bounding box
-touches, clipped to the buckets that hold cells, and joins on the bucket key;
-the exact distance test then runs on the few candidate pairs. Each cell sits
-in one bucket and each probe lists a bucket once, so every pair appears once.
+Cells are keyed by the bucket of their centroid (a square of plain degrees) at
+several bucket sizes, each four times the one before. A probe uses the smallest
+size that is at least its radius, so its bounding box touches three buckets or
+so each way whatever the radius is; above the largest size one bucket holds
+all cells. The exact distance test then runs on the candidate pairs. Each cell
+sits in one bucket of a size and each probe lists a bucket once, so every pair
+appears once.
 The plan is an equi-join (broadcast when the cell table is small), never a
 nested loop over probes and cells.
 """
@@ -15,21 +17,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from georisk.functions.geo import KM_PER_DEGREE, degree_distance, usable
-from georisk.operators.grid import RiskGrid
+from georisk.operators.grid import BROADCAST_MAX_CELLS, RiskGrid
 
 DEFAULT_RADIUS_KM = 2.0
-BUCKET_DEGREES = DEFAULT_RADIUS_KM / KM_PER_DEGREE
+BUCKET_DEGREES = DEFAULT_RADIUS_KM / KM_PER_DEGREE  # the smallest buckets
+GROWTH = 4
+LEVELS = 6  # bucket sizes, up to 2,048 km
 _EDGE = 1e-9  # widen bounding boxes so float rounding never loses an on-edge cell
 
 
-def _bucket(c: Column) -> Column:
-    return F.floor(c / F.lit(BUCKET_DEGREES)).cast("long")
+def _bucket(c: Column, level: Column) -> Column:
+    size = F.lit(BUCKET_DEGREES) * F.pow(F.lit(float(GROWTH)), level)
+    return F.when(level < LEVELS, F.floor(c / size)).otherwise(F.lit(0)).cast("long")
 
 
-def _range(lo: Column, hi: Column, b_min: int, b_max: int) -> Column:
-    lo_c = F.greatest(lo, F.lit(b_min))
-    hi_c = F.least(hi, F.lit(b_max))
-    return F.when(lo_c <= hi_c, F.sequence(lo_c, hi_c)).otherwise(F.array().cast("array<long>"))
+def _level(rdeg: Column) -> Column:
+    """The smallest bucket size for a radius; ``LEVELS`` means one bucket for all cells."""
+    level = F.lit(LEVELS)
+    for k in reversed(range(LEVELS)):
+        level = F.when(rdeg <= BUCKET_DEGREES * GROWTH ** k, F.lit(k)).otherwise(level)
+    return level
 
 
 def radius_pairs(probes: DataFrame, grid: RiskGrid, radius_col: str = "radius_km",
@@ -43,30 +50,30 @@ def radius_pairs(probes: DataFrame, grid: RiskGrid, radius_col: str = "radius_km
     """
     cells = grid.cells().select("grid_lat", "grid_lon", "center_lat", "center_lon",
                                 "risk_zone", "risk_score", "crime_count")
-    ext = cells.agg(F.min(_bucket(F.col("center_lat"))).alias("a0"), F.max(_bucket(F.col("center_lat"))).alias("a1"),
-                    F.min(_bucket(F.col("center_lon"))).alias("b0"), F.max(_bucket(F.col("center_lon"))).alias("b1")
-                    ).first()
-    if ext is None or ext["a0"] is None:
-        ext = {"a0": 0, "a1": -1, "b0": 0, "b1": -1}
     rdeg = F.col(radius_col) / F.lit(KM_PER_DEGREE)
-    lat, lon = F.col("latitude"), F.col("longitude")
     ok = usable("latitude") & usable("longitude") & usable(radius_col) & (rdeg >= 0)
-    lat_range = _range(_bucket(lat - rdeg - _EDGE), _bucket(lat + rdeg + _EDGE), ext["a0"], ext["a1"])
-    lon_range = _range(_bucket(lon - rdeg - _EDGE), _bucket(lon + rdeg + _EDGE), ext["b0"], ext["b1"])
-    empty = F.array().cast("array<long>")
-    exploded = (probes
-                .withColumn("_blat", F.explode_outer(F.when(ok, lat_range).otherwise(empty)))
-                .withColumn("_blon", F.explode_outer(F.when(ok, lon_range).otherwise(empty))))
-    keyed = cells.withColumn("_blat", _bucket(F.col("center_lat"))).withColumn("_blon", _bucket(F.col("center_lon")))
-    if grid.n_cells <= 1_000_000:
+
+    def touched(c: str) -> Column:
+        return F.explode(F.when(F.col("_level") >= 0, F.sequence(
+            _bucket(F.col(c) - rdeg - _EDGE, F.col("_level")), _bucket(F.col(c) + rdeg + _EDGE, F.col("_level"))))
+            .otherwise(F.array(F.xxhash64(*probes.columns))))
+
+    # Unusable probes match nothing; keys of their own keep them from meeting in one task.
+    exploded = (probes.withColumn("_level", F.when(ok, _level(rdeg)).otherwise(F.lit(-1)))
+                .withColumn("_blat", touched("latitude")).withColumn("_blon", touched("longitude")))
+    keyed = (cells.withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(LEVELS))))
+             .withColumn("_blat", _bucket(F.col("center_lat"), F.col("_level")))
+             .withColumn("_blon", _bucket(F.col("center_lon"), F.col("_level"))))
+    if grid.n_cells * (LEVELS + 1) <= BROADCAST_MAX_CELLS:
         keyed = F.broadcast(keyed)
-    cond = ((exploded["_blat"] == keyed["_blat"]) & (exploded["_blon"] == keyed["_blon"])
+    cond = ((exploded["_level"] == keyed["_level"]) & (exploded["_blat"] == keyed["_blat"])
+            & (exploded["_blon"] == keyed["_blon"])
             & (degree_distance(keyed["center_lat"], keyed["center_lon"], exploded["latitude"], exploded["longitude"])
                <= exploded[radius_col] / F.lit(KM_PER_DEGREE)))
     joined = exploded.join(keyed, cond, "left" if keep_unmatched else "inner")
     dist = degree_distance(keyed["center_lat"], keyed["center_lon"], exploded["latitude"], exploded["longitude"])
     return (joined.withColumn("distance_km", dist * F.lit(KM_PER_DEGREE))
-            .drop("_blat", "_blon"))
+            .drop("_level", "_blat", "_blon"))
 
 
 def nearby_summary(probes: DataFrame, grid: RiskGrid, key: str = "lookup_id",

@@ -133,3 +133,22 @@ def test_export_rejects_unknown_format_and_round_trips(spark, tmp_tables):
         back = {(r["grid_lat"], r["grid_lon"]): r for r in grid.export_grid(spark, d, fmt).collect()}
         assert back[(0, 0)]["crime_types"] == '["Theft","Theft","Theft"]'
         assert len(back) == 3
+
+
+@pytest.mark.parametrize("limit", [0, 1_000_000])
+def test_any_radius_equals_cross_join(spark, sf001, monkeypatch, limit):
+    """From 0 to 20,000 km, with the cells broadcast or shuffled."""
+    from georisk.operators import spatial
+    from georisk.plans.common import grid_for
+    monkeypatch.setattr(spatial, "BROADCAST_MAX_CELLS", limit)
+    grid = grid_for(spark, sf001)
+    center = grid.cells().orderBy("grid_lat", "grid_lon").first()
+    radii = [0.0, 2.0, 2.1, 8.0, 50.0, 700.0, 2048.0, 2049.0, 20_000.0, -1.0, None, float("nan")]
+    probes = spark.createDataFrame([(i, center["center_lat"], center["center_lon"], r) for i, r in enumerate(radii)],
+                                   "lookup_id long, latitude double, longitude double, radius_km double")
+    got = {r["lookup_id"]: r["cells_found"] for r in spatial.nearby_summary(probes, grid).collect()}
+    cells = [(r["center_lat"], r["center_lon"]) for r in grid.cells().collect()]
+    for i, r in enumerate(radii):
+        near = [1 for a, b in cells if r is not None and r >= 0 and
+                ((a - center["center_lat"]) ** 2 + (b - center["center_lon"]) ** 2) ** 0.5 <= r / 111.0]
+        assert got[i] == len(near), r
