@@ -35,8 +35,14 @@ UNITS = FREQUENT + ENDINGS
 CLASSES = 48
 SWEEPS = 12
 SAMPLE = 5_000  # documents in which frequent words are looked for
-BUCKET_TOKENS = 6_000_000
-REMEMBERED = 400_000  # words whose key a worker remembers
+BUCKET_TOKENS = 3_000_000
+REMEMBERED = 200_000  # words whose key a worker remembers
+ROWS = 2_000  # documents that a worker reads at once
+
+
+def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``ROWS``, as numbers of all tokens take several times a text's memory."""
+    return (batch.slice(at, ROWS) for batch in batches for at in range(0, batch.num_rows, ROWS))
 
 
 class Keys(dict):
@@ -134,7 +140,7 @@ def pair_counts(training: DataFrame, frequent: list[bytes]) -> np.ndarray:
     """How often each unit follows each other in the training texts; UNITS x UNITS, whatever the corpus."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, table = Keys(frequent), np.zeros(UNITS * UNITS, np.int64)
-        for batch in batches:
+        for batch in in_parts(batches):
             of = np.concatenate([[0], units(keys.read(batch["text"])[0])])
             table += np.bincount(of[:-1] * UNITS + of[1:], minlength=UNITS * UNITS)
         rows = [(u, r.tobytes()) for u, r in enumerate(table.reshape(UNITS, UNITS)) if r.any()]
@@ -161,9 +167,7 @@ def rare_words(docs: DataFrame, frequent: list[bytes], buckets: int) -> DataFram
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per batch and bucket: (word, document, times) of its rare words, packed."""
         keys = Keys(frequent)
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in in_parts(batches):
             key, starts = keys.read(batch["text"])
             doc = np.repeat(np.arange(batch.num_rows), np.diff(np.append(starts, len(key))))
             rare = key >= FREQUENT
@@ -256,16 +260,15 @@ def score_texts(docs: DataFrame, trains: Column, classes: int = CLASSES) -> Data
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = Keys(frequent)
-        for batch in batches:
-            if batch.num_rows:
-                key, starts = keys.read(batch["text"])
-                unit = units(key)
-                group = of[unit]
-                steps = follows[np.append(0, group[:-1]), group] - within[group]
-                yield pa.record_batch(
-                    [batch["doc_id"], batch["row"], batch["trains"], pa.array(np.diff(np.append(starts, len(key)))),
-                     *(pa.array(np.add.reduceat(x, starts)) for x in (frequent_seen[unit], frequent_logs[unit], steps))],
-                    names=["doc_id", "row", "trains", "n_tokens", "seen", "own_logs", "steps"])
+        for batch in in_parts(batches):
+            key, starts = keys.read(batch["text"])
+            unit = units(key)
+            group = of[unit]
+            steps = follows[np.append(0, group[:-1]), group] - within[group]
+            yield pa.record_batch(
+                [batch["doc_id"], batch["row"], batch["trains"], pa.array(np.diff(np.append(starts, len(key)))),
+                 *(pa.array(np.add.reduceat(x, starts)) for x in (frequent_seen[unit], frequent_logs[unit], steps))],
+                names=["doc_id", "row", "trains", "n_tokens", "seen", "own_logs", "steps"])
 
     walked = rows.select("doc_id", "row", "trains", "text").mapInArrow(
         walk, "doc_id long, row long, trains boolean, n_tokens long, seen long, own_logs double, steps double")
