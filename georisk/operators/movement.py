@@ -2,22 +2,18 @@
 
 The rule is sequential (a ping is compared with the last *kept* ping, so a
 plain ``lag`` is wrong), yet no task may hold all pings of one very active
-device. The plan:
+device. The plan takes two passes, however many partitions a device spans:
 
 1. Range-partition the pings by (user, order columns) and sort within
    partitions; a busy user spans several partitions. The result is
-   checkpointed so every pass sees the same partitions.
+   checkpointed so both passes see the same partitions.
 2. Each task streams its sorted partition in Arrow batches through the
-   filter, with O(1) state. The first user of a partition may continue from
-   the previous partition, so the task takes that user's incoming state (the
-   last kept point) as a parameter.
-3. A first pass runs every partition from an empty incoming state and writes
-   kept rows and each partition's final state together. A partition's final
-   state becomes the next partition's incoming state when the same user
-   continues there; later passes re-run only partitions whose incoming state
-   changed (selected by the stamped partition column before any Python
-   runs), until no state changes. Only partitions with a non-empty incoming
-   state are then recomputed; all other rows come from the first pass.
+   filter. It does not know yet which point was kept last before it, so it
+   writes its rows as if there were none, and a short list that tells where
+   it would end for any such point (see ``Continuations``).
+3. Following these lists from partition to partition gives each one's true
+   incoming point. Partitions that have one are filtered again with it; all
+   other rows come from the first pass.
 """
 
 from __future__ import annotations
@@ -36,8 +32,13 @@ from georisk.session import new_run_dir, ship_package, work_root
 
 METERS_PER_DEGREE = 111_000.0
 MIN_METERS = 10.0
+# Degrees inside a hull that count as inside: far above rounding errors, far below a GPS fix's last digit.
+MARGIN = 1e-12
 
-SUMMARY_SCHEMA = "pid int, first_user string, last_user string, last_lat double, last_lon double"
+SUMMARY_SCHEMA = "first_user string, last_user string, last_lat double, last_lon double, starts array<double>"
+NOBODY = object()  # differs from every user, null included
+
+Point = tuple[float, float]
 
 
 def step_meters(lat1: float, lon1: float, lat2: float, lon2: float) -> float:
@@ -45,7 +46,70 @@ def step_meters(lat1: float, lon1: float, lat2: float, lon2: float) -> float:
     return math.sqrt((lat1 - lat2) ** 2 + (lon1 - lon2) ** 2) * METERS_PER_DEGREE
 
 
-ROWS, SUMMARY, BOTH = "rows", "summary", "both"
+def _turn(a: Point, b: Point, p: Point) -> float:
+    return (b[0] - a[0]) * (p[1] - a[1]) - (b[1] - a[1]) * (p[0] - a[0])
+
+
+def _hull(points: list[Point]) -> list[Point]:
+    """Corners of the convex hull, counter-clockwise."""
+    def half(ordered: list[Point]) -> list[Point]:
+        out: list[Point] = []
+        for p in ordered:
+            while len(out) > 1 and _turn(out[-2], out[-1], p) <= 0:
+                out.pop()
+            out.append(p)
+        return out[:-1]
+
+    points = sorted(set(points))
+    return points if len(points) < 3 else half(points) + half(points[::-1])
+
+
+class Continuations:
+    """Where a run of one user's pings ends, for any point kept before it.
+
+    The first ping kept after a point is the first one outside a circle around
+    it. A circle that holds some pings holds their convex hull, so only pings
+    outside the hull of those before can be that ping, and none after two pings
+    lie two radii apart. These few starts are each followed to the end.
+    """
+
+    def __init__(self, min_meters: float):
+        self.min_meters, self.open = min_meters, True
+        self.starts: dict[Point, None] = {}
+        self.hull: list[Point] = []
+        self.ends: dict[Point, list[Point]] = {}  # last kept ping -> starts that lead to it
+
+    def add(self, p: Point) -> None:
+        for end in [e for e in self.ends if step_meters(*p, *e) >= self.min_meters]:
+            self.ends.setdefault(p, []).extend(self.ends.pop(end))
+        if self.open and p not in self.starts and not self._inside(p):
+            self.starts[p] = None
+            self.ends.setdefault(p, []).append(p)
+            self.open = all(step_meters(*p, *c) < 2.001 * self.min_meters for c in self.hull)
+            self.hull = _hull([*self.hull, p])
+
+    def _inside(self, p: Point) -> bool:
+        return len(self.hull) > 2 and all(_turn(a, b, p) > MARGIN * math.dist(a, b)
+                                          for a, b in zip(self.hull, self.hull[1:] + self.hull[:1]))
+
+    def packed(self) -> list[float]:
+        """Latitude and longitude of each start and of its end, in ping order."""
+        end = {start: e for e, starts in self.ends.items() for start in starts}
+        return [x for start in self.starts for x in (*start, *end[start])]
+
+
+def incoming_points(summaries: list[dict], min_meters: float) -> dict[int, Point]:
+    """Per partition whose first user goes on from the one before: the point kept last until then."""
+    incoming, user, last = {}, NOBODY, None
+    for s in sorted(summaries, key=lambda r: r["_pid"]):
+        end = (s["last_lat"], s["last_lon"])
+        if s["first_user"] == user:
+            incoming[s["_pid"]] = last
+            if s["starts"] is not None:
+                at = iter(s["starts"])
+                end = next(((c, d) for a, b, c, d in zip(at, at, at, at) if step_meters(a, b, *last) >= min_meters), last)
+        user, last = s["last_user"], end
+    return incoming
 
 
 def _filled(frame: pd.DataFrame, columns: list[str]) -> pd.DataFrame:
@@ -56,75 +120,50 @@ def _filled(frame: pd.DataFrame, columns: list[str]) -> pd.DataFrame:
     return frame[columns]
 
 
-def _run(batches: Iterator[pd.DataFrame], carry: dict, min_meters: float, mode: str,
-         columns: list[str] | None = None):
-    """Stream sorted rows; yields kept rows, one summary row per partition, or both.
+def _run(batches: Iterator[pd.DataFrame], incoming: dict[int, Point], min_meters: float,
+         columns: list[str], summarize: bool) -> Iterator[pd.DataFrame]:
+    """Stream sorted rows; yields kept rows and, if asked, one last row that sums the partition up.
 
     The partition index is read from the ``_pid`` column stamped before the
     checkpoint: a task's own index differs from it once the plan is composed
-    with other inputs (a union renumbers partitions). In ``both`` mode kept
-    rows and the summary share one schema, told apart by ``_kind``.
+    with other inputs (a union renumbers partitions).
     """
     pid = None
-    incoming = None
-    user = None
-    last = None  # (lat, lon) of the user's last kept ping
-    first_user = None
+    user = first_user = NOBODY
+    last = None  # the user's last kept ping
+    ahead = Continuations(min_meters) if summarize else None
     for pdf in batches:
         if pdf.empty:
             continue
-        if pid is None:
-            pid = int(pdf["_pid"].iloc[0])
-            incoming = carry.get(pid)
         users = pdf["user_id"].to_numpy()
-        lats = pdf["latitude"].to_numpy(dtype=float)
-        lons = pdf["longitude"].to_numpy(dtype=float)
+        lats = pdf["latitude"].to_numpy(dtype=float).tolist()
+        lons = pdf["longitude"].to_numpy(dtype=float).tolist()
+        if pid is None:
+            pid, first_user = int(pdf["_pid"].iloc[0]), users[0]
         keep = np.zeros(len(pdf), dtype=bool)
         dist = np.full(len(pdf), np.nan)
-        for i in range(len(pdf)):
-            u = users[i]
-            if u != user:
-                if first_user is None:
-                    first_user = u
-                    last = (incoming[1], incoming[2]) if incoming and incoming[0] == u else None
+        for i, p in enumerate(zip(lats, lons)):
+            if users[i] != user:
+                if user is NOBODY:
+                    last = incoming.get(pid)
                 else:
-                    last = None
-                user = u
+                    last = ahead = None
+                user = users[i]
+            if ahead:
+                ahead.add(p)
             if last is None:
-                keep[i] = True
-                last = (lats[i], lons[i])
+                keep[i], last = True, p
                 continue
-            d = step_meters(lats[i], lons[i], last[0], last[1])
+            d = step_meters(*p, *last)
             if d >= min_meters:
-                keep[i] = True
-                dist[i] = d
-                last = (lats[i], lons[i])
-        if mode == ROWS:
-            out = pdf[keep].drop(columns=["_pid"])
-            out["meters_from_last_kept"] = dist[keep]
-            yield out
-        elif mode == BOTH:
-            out = pdf[keep].copy()
-            out["meters_from_last_kept"] = dist[keep]
-            out["_kind"] = "row"
-            yield _filled(out, columns)
-    if mode != ROWS and first_user is not None:
-        summary = {"pid": [pid], "first_user": [first_user], "last_user": [user],
-                   "last_lat": [last[0]], "last_lon": [last[1]]}
-        if mode == SUMMARY:
-            yield pd.DataFrame(summary)
-        else:
-            yield _filled(pd.DataFrame({"_pid": [pid], "_kind": ["summary"], **summary}), columns)
-
-
-def _next_carry(summaries: list) -> dict:
-    """Incoming state per partition from the previous non-empty partition's final state."""
-    carry, prev = {}, None
-    for s in sorted(summaries, key=lambda r: r["pid"]):
-        if prev is not None and prev["last_user"] == s["first_user"]:
-            carry[s["pid"]] = (prev["last_user"], prev["last_lat"], prev["last_lon"])
-        prev = s
-    return carry
+                keep[i], dist[i], last = True, d, p
+        out = pdf[keep].copy()
+        out["meters_from_last_kept"] = dist[keep]
+        yield _filled(out, columns)
+    if summarize and pid is not None:
+        yield _filled(pd.DataFrame({
+            "_pid": [pid], "_summary": [True], "first_user": [first_user], "last_user": [user],
+            "last_lat": [last[0]], "last_lon": [last[1]], "starts": [ahead.packed() if ahead else None]}), columns)
 
 
 def movement_filter(pings: DataFrame, order: list[str], min_meters: float = MIN_METERS,
@@ -132,7 +171,8 @@ def movement_filter(pings: DataFrame, order: list[str], min_meters: float = MIN_
     """Kept pings with ``meters_from_last_kept`` (null for a user's first ping).
 
     ``pings`` must hold one row per ping with user_id, latitude, longitude and
-    the ``order`` columns; rows with unusable coordinates are left out.
+    the ``order`` columns; rows with unusable coordinates are left out, and
+    pings without a user count as one user's.
     """
     spark = pings.sparkSession
     work_root(spark)  # the checkpoint below needs the shared checkpoint folder
@@ -145,41 +185,19 @@ def movement_filter(pings: DataFrame, order: list[str], min_meters: float = MIN_
                .checkpoint(eager=True))
     # Summary rows leave the ping's columns null.
     own = [T.StructField(f.name, f.dataType) for f in ordered.schema.fields]
-    fields = [f for f in own if f.name != "_pid"]
-    meters = T.StructField("meters_from_last_kept", T.DoubleType())
-    out_schema = T.StructType(fields + [meters])
-    both_schema = T.StructType(
-        own + [meters, T.StructField("_kind", T.StringType())]
-        + [f for f in T._parse_datatype_string(SUMMARY_SCHEMA).fields])
-
-    # Pass 1: every partition from an empty incoming state; kept rows and
-    # partition summaries are written together, once.
+    kept_schema = T.StructType([*(f for f in own if f.name != "_pid"), T.StructField("meters_from_last_kept", T.DoubleType())])
+    first_schema = T.StructType([*kept_schema.fields, T.StructField("_pid", T.IntegerType()),
+                                 T.StructField("_summary", T.BooleanType()), *T._parse_datatype_string(SUMMARY_SCHEMA).fields])
+    kept_names, first_names = kept_schema.names, first_schema.names
+
     first = new_run_dir(spark, "movement-first-pass")
-    both_cols = [f.name for f in both_schema.fields]
-    ordered.mapInPandas(lambda it: _run(it, {}, min_meters, BOTH, both_cols), both_schema).write.parquet(first)
+    ordered.mapInPandas(lambda it: _run(it, {}, min_meters, first_names, True), first_schema).write.parquet(first)
     written = spark.read.parquet(first)
-    summaries = {r["pid"]: r.asDict() for r in written.where(F.col("_kind") == "summary")
-                 .select("pid", "first_user", "last_user", "last_lat", "last_lon").collect()}
-    carry = _next_carry(list(summaries.values()))
-    todo = set(carry)
-    # Boundary passes: only partitions whose incoming state changed are re-run.
-    # Each pass settles at least one more partition of a user's chain.
-    while todo:
-        state = dict(carry)
-        part = ordered.where(F.col("_pid").isin(sorted(todo)))
-        rows = part.mapInPandas(lambda it, c=state: _run(it, c, min_meters, SUMMARY), SUMMARY_SCHEMA).collect()
-        summaries.update({r["pid"]: r.asDict() for r in rows})
-        new_carry = _next_carry(list(summaries.values()))
-        todo = {p for p in set(new_carry) | set(carry) if new_carry.get(p) != carry.get(p)}
-        carry = new_carry
-    # Rows of partitions that start from an empty state are final after pass 1;
-    # the others are recomputed with their incoming state.
-    affected = sorted(carry)
-    cols = [f.name for f in out_schema.fields]
-    kept = written.where((F.col("_kind") == "row") & ~F.col("_pid").isin(affected)).select(*cols)
-    if not affected:
+    summaries = written.where("_summary").select("_pid", *T._parse_datatype_string(SUMMARY_SCHEMA).names).collect()
+    incoming = incoming_points([r.asDict() for r in summaries], min_meters)
+    again = F.col("_pid").isin(list(incoming))
+    kept = written.where(F.col("_summary").isNull() & ~again).select(*kept_names)
+    if not incoming:
         return kept
-    final = dict(carry)
-    fixed = ordered.where(F.col("_pid").isin(affected)).mapInPandas(
-        lambda it, c=final: _run(it, c, min_meters, ROWS), out_schema)
-    return kept.unionByName(fixed)
+    return kept.unionByName(ordered.where(again).mapInPandas(
+        lambda it: _run(it, incoming, min_meters, kept_names, False), kept_schema))

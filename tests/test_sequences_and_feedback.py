@@ -4,11 +4,13 @@ import datetime
 import math
 import os
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from georisk.operators.movement import movement_filter
+from georisk.operators.movement import (METERS_PER_DEGREE, MIN_METERS, Continuations, incoming_points, movement_filter,
+                                        step_meters)
 from georisk.plans import feedback
 from tests.tables import write
 
@@ -49,6 +51,39 @@ def test_movement_filter_matches_one_pass_per_user(spark, sf001, partitions):
     assert got == _brute(pings.toPandas())
 
 
+def test_steady_walk_over_two_hundred_partitions(spark):
+    # A made-up walk in 4 m steps, and pings without a user that stay within a few meters.
+    start = datetime.datetime(2024, 1, 1, tzinfo=UTC)
+    rows = [(i, "u1" if i < 1800 else None, start + datetime.timedelta(seconds=i),
+             21.0 + 4 * i / 111000 if i < 1800 else 21.0 + i % 7 / 111000, 79.0) for i in range(2000)]
+    df = spark.createDataFrame(rows, "ping_id long, user_id string, ts timestamp, latitude double, longitude double")
+    kept = {r["ping_id"] for r in movement_filter(df, ["ts", "ping_id"], partitions=200).select("ping_id").collect()}
+    assert kept == _brute(df.toPandas().fillna({"user_id": ""}))
+
+
+@pytest.mark.parametrize("meters", [0.5, 3, 6, 15])
+def test_partition_ends_follow_from_any_incoming_point(meters):
+    # Made-up tracks: one stays around a place, the other drifts away from it.
+    rng = np.random.default_rng(int(meters * 2))
+    for drift in (False, True):
+        steps = rng.normal(0, meters, (600, 2)) / METERS_PER_DEGREE
+        track = [tuple(p) for p in (np.round([21, 79] + (steps.cumsum(axis=0) if drift else steps), 7)).tolist()]
+        want, last, summaries = {}, None, []
+        for pid in range(20):
+            ahead, alone = Continuations(MIN_METERS), None
+            if pid:
+                want[pid] = last
+            for p in track[pid * 30:pid * 30 + 30]:
+                ahead.add(p)
+                if last is None or step_meters(*p, *last) >= MIN_METERS:
+                    last = p
+                if alone is None or step_meters(*p, *alone) >= MIN_METERS:
+                    alone = p
+            summaries.append({"_pid": pid, "first_user": "u", "last_user": "u", "last_lat": alone[0], "last_lon": alone[1],
+                              "starts": ahead.packed()})
+        assert incoming_points(summaries, MIN_METERS) == want
+
+
 def _feedback_rows():
     # made-up feedback documents for the test
     return [
