@@ -28,6 +28,8 @@ FIVE_TIER_ZONES = ["safe", "low_risk", "medium_risk", "high_risk", "critical"]
 # Cells up to this count are broadcast to lookups; beyond it lookups shuffle.
 BROADCAST_MAX_CELLS = 1_000_000
 
+CELL_TABLE_SCHEMA = ("grid_lat bigint, grid_lon bigint, crime_count bigint, avg_severity double, max_severity int, "
+                     "center_lat double, center_lon double, raw_score double, risk_score double, risk_zone string")
 CELL_COLUMNS = ["grid_lat", "grid_lon", "crime_count", "avg_severity", "max_severity",
                 "crime_types", "center_lat", "center_lon", "risk_score", "risk_zone"]
 
@@ -86,12 +88,18 @@ def assign_cells(incidents: DataFrame, spec: GridSpec, compat: bool = False) ->
     return df
 
 
-def aggregate_cells(assigned: DataFrame, with_types: bool = True) -> DataFrame:
-    """Per occupied cell: count, mean and max severity, centroid and (optionally) the type list.
+def type_lists(assigned: DataFrame) -> DataFrame:
+    """Per occupied cell: the types of all its incidents, by incident id. Only the grid's own listing needs it."""
+    types = F.array_sort(F.collect_list(F.when(F.col("crime_type").isNotNull(), F.struct("crime_id", "crime_type"))))
+    return assigned.groupBy("grid_lat", "grid_lon").agg(types.alias("_types")) \
+        .select("grid_lat", "grid_lon", F.transform("_types", lambda s: s["crime_type"]).alias("crime_types"))
+
+
+def aggregate_cells(assigned: DataFrame) -> DataFrame:
+    """Per occupied cell: count, mean and max severity and centroid.
 
     Centroids are exact: integer 1e-7-degree units are summed as decimals, so
-    the result does not depend on partitioning. The type list holds one entry
-    per incident and is opt-in; lookups never carry it.
+    the result does not depend on partitioning.
     """
     lat_u = to_units("latitude").cast("decimal(20,0)")
     lon_u = to_units("longitude").cast("decimal(20,0)")
@@ -102,19 +110,13 @@ def aggregate_cells(assigned: DataFrame, with_types: bool = True) -> DataFrame:
         F.sum(lat_u).alias("_lat_sum"),
         F.sum(lon_u).alias("_lon_sum"),
     ]
-    if with_types:
-        aggs.append(F.array_sort(F.collect_list(
-            F.when(F.col("crime_type").isNotNull(), F.struct("crime_id", "crime_type")))).alias("_types"))
     cells = assigned.groupBy("grid_lat", "grid_lon").agg(*aggs)
-    cells = (cells
+    return (cells
              .withColumn("center_lat", (F.col("_lat_sum") / F.col("crime_count")).cast("double")
                          / F.lit(float(UNITS_PER_DEGREE)))
              .withColumn("center_lon", (F.col("_lon_sum") / F.col("crime_count")).cast("double")
                          / F.lit(float(UNITS_PER_DEGREE)))
              .drop("_lat_sum", "_lon_sum"))
-    if with_types:
-        cells = cells.withColumn("crime_types", F.transform("_types", lambda s: s["crime_type"])).drop("_types")
-    return cells
 
 
 SUMS_SCHEMA = ("grid_lat bigint, grid_lon bigint, n bigint, sev_sum bigint, sev_n bigint, sev_max int, "
@@ -219,17 +221,20 @@ class RiskGrid:
               compat: bool = False, with_types: bool = True,
               cell_degrees: float = DEFAULT_CELL_DEGREES) -> "RiskGrid":
         spec = fit_spec(incidents, cell_degrees)
-        stats = None if spec is None else aggregate_cells(assign_cells(incidents, spec, compat), with_types)
-        return cls.from_cell_stats(spark, stats, spec, path, tiers, compat, with_types)
+        assigned = None if spec is None else assign_cells(incidents, spec, compat)
+        if with_types and spec is not None:
+            type_lists(assigned).write.parquet(f"{path.rstrip('/')}/types")
+        stats = None if spec is None else aggregate_cells(assigned)
+        return cls.from_cell_stats(spark, stats, spec, path, tiers, compat)
 
     @classmethod
     def from_cell_stats(cls, spark: SparkSession, stats: DataFrame | None, spec: GridSpec | None, path: str,
-                        tiers: str = THREE_TIER, compat: bool = False, with_types: bool = False) -> "RiskGrid":
+                        tiers: str = THREE_TIER, compat: bool = False) -> "RiskGrid":
         """Score, classify and write unscored cell statistics (None for an empty grid)."""
         cells_path = f"{path.rstrip('/')}/cells"
         stats_path = f"{path.rstrip('/')}/cell_stats"
         if spec is None or stats is None:
-            spark.createDataFrame([], cell_table_schema(with_types)).write.parquet(cells_path)
+            spark.createDataFrame([], CELL_TABLE_SCHEMA).write.parquet(cells_path)
         else:
             stats.write.parquet(stats_path)
             written = spark.read.parquet(stats_path)
@@ -246,10 +251,10 @@ class RiskGrid:
         """The same scored cells classified with another tier scheme (no re-aggregation).
 
         Scores do not depend on the tier scheme, so only the zone column is
-        recomputed; the per-incident type list is not carried over.
+        recomputed; type lists are not carried over.
         """
         spark = base.spark
-        cells = base.cells().drop("crime_types").withColumn("risk_zone", zone_of("risk_score", tiers))
+        cells = base.cells().withColumn("risk_zone", zone_of("risk_score", tiers))
         cells.write.parquet(f"{path.rstrip('/')}/cells")
         grid = cls(spark, path, base.spec, base.n_cells, tiers, base.compat)
         grid._write_spec()
@@ -271,6 +276,13 @@ class RiskGrid:
     def cells(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.path.rstrip('/')}/cells")
 
+    def typed_cells(self) -> DataFrame:
+        """Cells with their type lists, which only a grid built ``with_types`` has."""
+        if self.spec is None:
+            return self.cells().withColumn("crime_types", F.lit(None).cast("array<string>"))
+        return self.cells().join(self.spark.read.parquet(f"{self.path.rstrip('/')}/types"), ["grid_lat", "grid_lon"],
+                                 "left")
+
     def lookup_cells(self) -> DataFrame:
         """Lean cells for joins, broadcast when the cell count allows it."""
         lean = self.cells().select("grid_lat", "grid_lon", "center_lat", "center_lon",
@@ -313,10 +325,3 @@ class RiskGrid:
 
         return (points.withColumn("grid_lat", idx(lat, row["a"]))
                       .withColumn("grid_lon", idx(lon, row["b"])))
-
-
-def cell_table_schema(with_types: bool = True) -> str:
-    types = "crime_types array<string>, " if with_types else ""
-    return ("grid_lat bigint, grid_lon bigint, crime_count bigint, avg_severity double, max_severity int, "
-            f"{types}center_lat double, center_lon double, raw_score double, risk_score double, "
-            "risk_zone string")

@@ -17,7 +17,7 @@ GRID_COLUMNS = ["grid_lat", "grid_lon", "crime_count", "avg_severity", "max_seve
 def risk_grid_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored three-tier grid, written as a table; rows are the table read back."""
     grid = grid_for(spark, data_dir, G.THREE_TIER, with_types=True)
-    return grid.cells().select(*G.CELL_COLUMNS)
+    return grid.typed_cells().select(*G.CELL_COLUMNS)
 
 
 def risk_grid_five_tier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,8 +46,8 @@ def assign_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cell_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     grid = grid_for(spark, data_dir, G.THREE_TIER, with_types=True)
-    return grid.cells().select("grid_lat", "grid_lon", "crime_count", "avg_severity", "max_severity",
-                               "crime_types", "center_lat", "center_lon")
+    return grid.typed_cells().select("grid_lat", "grid_lon", "crime_count", "avg_severity", "max_severity",
+                                     "crime_types", "center_lat", "center_lon")
 
 
 def cell_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,7 +170,7 @@ def export_grid(spark: SparkSession, data_dir: str, fmt: str = "CSV") -> DataFra
         raise ValueError(f"unsupported export format: {fmt!r}; use CSV or JSON")
     grid = grid_for(spark, data_dir, G.THREE_TIER, with_types=True)
     out = new_run_dir(spark, "grid-export")
-    kind = write_grid(grid.cells(), out, fmt)
+    kind = write_grid(grid.typed_cells(), out, fmt)
     return read_exported_grid(spark, out, kind)
 
 
