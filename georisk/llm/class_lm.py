@@ -5,7 +5,7 @@ one class; classes are found by exchange: a word moves to the class where the
 likelihood of all class pairs is highest, until few words move.
 
 What is clustered has a fixed size whatever the corpus: the words most frequent
-in a bounded sample each on their own, all other words by their last two
+in all training texts each on their own, all other words by their last two
 letters. Their pair counts cover all training texts. Counts of single words
 cover every word: rare words are dealt out by hash together with the documents
 that hold them, and each bucket returns what its words add to a document's
@@ -34,7 +34,6 @@ ENDINGS = 512
 UNITS = FREQUENT + ENDINGS
 CLASSES = 48
 SWEEPS = 12
-SAMPLE = 5_000  # documents in which frequent words are looked for
 BUCKET_TOKENS = 3_000_000
 REMEMBERED = 200_000  # words whose key a worker remembers
 ROWS = 2_000  # documents that a worker reads at once
@@ -126,11 +125,9 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS) ->
     return of
 
 
-def frequent_words(training: DataFrame, sample: int = SAMPLE) -> list[bytes]:
-    """The words most frequent in at most ``sample`` training texts, taken by hash."""
-    chosen = training.select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(sample)
-    words = training.join(F.broadcast(chosen), "doc_id", "left_semi") \
-        .select(F.explode(F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), 0)).alias("word"))
+def frequent_words(training: DataFrame) -> list[bytes]:
+    """The words most frequent in all training texts."""
+    words = training.select(F.explode(F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), 0)).alias("word"))
     top = words.groupBy(F.translate("word", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz").alias("word")) \
         .count().orderBy(F.desc("count"), "word").limit(FREQUENT - 1)
     return [r["word"].encode() for r in top.collect()]
