@@ -4,16 +4,19 @@ P(word | word before) = P(class | class before) * P(word | class). Each word has
 one class; classes are found by exchange: a word moves to the class where the
 likelihood of all class pairs is highest, until few words move.
 
-What is clustered has a fixed size whatever the corpus: the words most frequent
-in all training texts each on their own, all other words by their last two
-letters. Their pair counts cover all training texts. Counts of single words
-cover every word: rare words are dealt out by hash together with the documents
-that hold them, and each bucket returns what its words add to a document's
-score, so no task or executor ever holds the whole vocabulary.
+Every training word is clustered. The most frequent words, each on its own, and
+all others by their last two letters give the classes to start from. Then each
+sweep sums per word how often every class comes before and after it, and moves
+words by the table of class pairs, as long as the likelihood rises.
+
+Texts are kept as parts of some documents with numbered words. Words are dealt
+out by hash to buckets, which decide their classes and tell them to the parts
+that hold the words, so no task or executor ever holds the whole vocabulary.
 
 Defined cases: a null text is empty; every text ends in an end token; a word
-never seen in training has count 0 and is one unknown word of its class; rows
-repeated with one identifier and text are scored and counted one by one.
+never seen in training has count 0 and is one unknown word of the class that
+its ending started in; rows repeated with one identifier and text are scored
+and counted one by one.
 """
 
 from __future__ import annotations
@@ -22,11 +25,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark import StorageLevel, TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from georisk.llm.common import count_words, read_table, saved
+from georisk.llm.common import read_table, saved
 from georisk.session import ship_package
 
 FREQUENT = 512  # the end token, at 0, and the most frequent words
@@ -35,8 +40,10 @@ UNITS = FREQUENT + ENDINGS
 CLASSES = 48
 SWEEPS = 12
 BUCKET_TOKENS = 3_000_000
-REMEMBERED = 200_000  # words whose key a worker remembers
-ROWS = 2_000  # documents that a worker reads at once
+ROWS = 2_000  # documents in one part
+
+PART = "part long, tokens long, doc_id array<long>, trains binary, sizes binary, keys binary, places binary"
+TOLD = "part long, bucket long, classes binary, seen binary"
 
 
 def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,37 +51,129 @@ def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch.slice(at, ROWS) for batch in batches for at in range(0, batch.num_rows, ROWS))
 
 
-class Keys(dict):
-    """Words to numbers: a frequent word's place, or a hash whose lowest bits are the ending's."""
+def word_key(word: str) -> int:
+    """A hash whose lowest bits are those of the word's ending."""
+    return xxhash.xxh64_intdigest(word) // ENDINGS * ENDINGS + xxhash.xxh64_intdigest(word[-2:]) % ENDINGS
+
+
+def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parts: the sorted keys of their words, and each token's place among them from 1 on; 0 ends a text."""
+    for at, batch in enumerate(in_parts(batches)):
+        # These functions know ASCII letters and ASCII white space only.
+        split = pc.ascii_split_whitespace(pc.ascii_lower(batch["text"].fill_null("")))
+        words, doc = split.flatten(), pc.list_parent_indices(split)
+        some = pc.not_equal(words, "")
+        coded, doc = words.filter(some).dictionary_encode(), doc.filter(some).to_numpy()
+        hashes = np.fromiter(map(word_key, coded.dictionary.to_pylist()), np.uint64, len(coded.dictionary))
+        keys, place = np.unique(hashes, return_inverse=True)
+        places = np.zeros(len(doc) + batch.num_rows, np.int32)
+        places[np.arange(len(doc)) + doc] = place[coded.indices.to_numpy()] + 1
+        sizes = np.bincount(doc, minlength=batch.num_rows) + 1
+        trains = batch["trains"].to_numpy(zero_copy_only=False)
+        yield pa.record_batch(
+            [pa.array([TaskContext.get().partitionId() << 32 | at]), pa.array([len(places)]),
+             pa.array([batch["doc_id"].to_pylist()], pa.list_(pa.int64())),
+             *(pa.array([x.tobytes()], pa.binary()) for x in (trains, sizes.astype(np.int64), keys, places))],
+            names=["part", "tokens", "doc_id", "trains", "sizes", "keys", "places"])
+
+
+def arrays(part: dict) -> tuple[np.ndarray, ...]:
+    """Which texts of a part train, their sizes, and the part's keys and places."""
+    return tuple(np.frombuffer(part[name], kind) for name, kind in
+                 (("trains", np.bool_), ("sizes", np.int64), ("keys", np.uint64), ("places", np.int32)))
+
+
+def training_places(part: dict) -> np.ndarray:
+    trains, sizes, _, places = arrays(part)
+    return places[np.repeat(trains, sizes)]
+
+
+def cuts(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """Where each bucket's words start among sorted keys, and the end."""
+    bounds = np.array([(b << 64) // buckets for b in range(buckets)], np.uint64)
+    return np.append(np.searchsorted(keys, bounds), len(keys))
+
+
+def joined(rows: pa.Table, name: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(rows[name].to_pylist()), kind)
+
+
+def told(rows: pa.Table, words: np.ndarray, **values: np.ndarray) -> pa.Table:
+    """Each part's share of some values, one value for each of its words in this bucket."""
+    at = np.cumsum([0, *(len(k.as_py()) // 8 for k in rows["keys"])])
+    columns = {name: [x[words[a:b]].tobytes() for a, b in zip(at, at[1:])] for name, x in values.items()}
+    return pa.table([rows["part"], rows["bucket"], *(pa.array(columns.get(n, [None] * len(rows)), pa.binary()) for n in ("classes", "seen"))],
+                    names=["part", "bucket", "classes", "seen"])
 
-    def __init__(self, frequent: list[bytes]):
-        super().__init__()
-        self.frequent = {w: i for i, w in enumerate(frequent, 1)}
-        self.update(self.frequent)
 
-    def __missing__(self, word: bytes) -> int:
-        ending = xxhash.xxh64_intdigest(word.decode()[-2:].encode()) % ENDINGS
-        key = xxhash.xxh64_intdigest(word) // ENDINGS * ENDINGS + ending | 1 << 63
-        if len(self) >= REMEMBERED:
-            self.clear()
-            self.update(self.frequent)
-        self[word] = key
-        return key
+def about(rows: pa.Table, classes: np.ndarray, seen: np.ndarray) -> pa.Table:
+    """What a bucket says of itself; it stands under no part."""
+    return pa.table([pa.array([None], pa.int64()), rows["bucket"][:1], pa.array([classes.tobytes()], pa.binary()),
+                     pa.array([seen.tobytes()], pa.binary())], names=["part", "bucket", "classes", "seen"])
 
-    def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The keys of all tokens of some texts, and where each text starts."""
-        parts = []
-        for text in texts:
-            # On bytes, lower() and split() know ASCII letters and ASCII white space only.
-            words = (text.as_py() or "").encode().lower().split()
-            parts.append(np.fromiter(map(self.__getitem__, words), np.uint64, len(words)))
-            parts.append(np.zeros(1, np.uint64))
-        sizes = np.array([len(p) for p in parts]).reshape(-1, 2).sum(axis=1)
-        return np.concatenate(parts), np.cumsum(sizes) - sizes
 
+def count_training_words(parts: DataFrame, buckets: int) -> DataFrame:
+    """How often each word occurs in all training texts, told to the parts; and per bucket its most frequent words."""
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in batch.to_pylist():
+                keys = arrays(part)[2]
+                times = np.bincount(training_places(part), minlength=len(keys) + 1)[1:]
+                at = cuts(keys, buckets)
+                rows = [(part["part"], b, keys[i:j].tobytes(), times[i:j].tobytes()) for b, (i, j) in enumerate(zip(at, at[1:])) if i < j]
+                yield pa.RecordBatch.from_pylist([dict(zip(("part", "bucket", "keys", "times"), r)) for r in rows],
+                                                 pa.schema([("part", pa.int64()), ("bucket", pa.int64()), ("keys", pa.binary()), ("times", pa.binary())]))
+
+    def count(rows: pa.Table) -> pa.Table:
+        keys, words = np.unique(joined(rows, "keys", np.uint64), return_inverse=True)
+        seen = np.bincount(words, joined(rows, "times", np.int64), len(keys)).astype(np.int64)
+        top = np.lexsort((keys, -seen))[:FREQUENT - 1]
+        endings = np.bincount((keys[seen > 0] % ENDINGS).astype(np.int64), minlength=ENDINGS)
+        return pa.concat_tables([told(rows, words, seen=seen), about(rows, keys[top], np.append(endings, seen[top]))])
+
+    return parts.mapInArrow(deal, "part long, bucket long, keys binary, times binary").groupBy("bucket").applyInArrow(count, TOLD)
+
+
+def frequent_words(counted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys of the words most frequent in all training texts, and how many distinct words each unit has."""
+    endings, top = np.zeros(ENDINGS, np.int64), []
+    for r in counted.where("part is null").toLocalIterator():
+        seen, keys = np.frombuffer(r["seen"], np.int64), np.frombuffer(r["classes"], np.uint64)
+        endings += seen[:ENDINGS]
+        top = sorted([*top, *((-n, k) for n, k in zip(seen[ENDINGS:].tolist(), keys.tolist()) if n)])[:FREQUENT - 1]
+    frequent = np.array(sorted(k for _, k in top), np.uint64)
+    endings -= np.bincount((frequent % ENDINGS).astype(np.int64), minlength=ENDINGS)
+    return frequent, np.concatenate([np.arange(FREQUENT) <= len(frequent), endings])
+
+
+def units(keys: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """The unit of the end token and of each word: a frequent word's own, or its ending's."""
+    place = np.searchsorted(frequent, keys)
+    own = np.append(frequent, 0).astype(np.uint64)[place] == keys
+    return np.append(0, np.where(own, place + 1, FREQUENT + (keys % ENDINGS).astype(np.int64)))
+
+
+def pair_counts(parts: DataFrame, frequent: np.ndarray) -> np.ndarray:
+    """How often each unit follows each other in the training texts; UNITS x UNITS, whatever the corpus."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(UNITS * UNITS, np.int64)
+        for batch in batches:
+            for part in batch.to_pylist():
+                of = units(arrays(part)[2], frequent)[training_places(part)]
+                table += np.bincount(np.roll(of, 1) * UNITS + of, minlength=UNITS * UNITS)
+        rows = [(u, r.tobytes()) for u, r in enumerate(table.reshape(UNITS, UNITS)) if r.any()]
+        yield pa.record_batch([pa.array([u for u, _ in rows], pa.int64()), pa.array([r for _, r in rows], pa.binary())],
+                              names=["unit", "counts"])
+
+    def add(rows: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(r.as_py(), np.int64) for r in rows["counts"])
+        return pa.table([rows["unit"][:1], pa.array([total.tobytes()], pa.binary())], names=["unit", "counts"])
 
-def units(keys: np.ndarray) -> np.ndarray:
-    return np.where(keys < FREQUENT, keys, FREQUENT + keys % ENDINGS).astype(np.int64)
+    schema = "unit long, counts binary"
+    table = np.zeros((UNITS, UNITS), np.int64)
+    for r in parts.mapInArrow(count, schema).groupBy("unit").applyInArrow(add, schema).collect():
+        table[r["unit"]] = np.frombuffer(r["counts"], np.int64)
+    return table
 
 
 def exchange(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS) -> np.ndarray:
@@ -100,7 +199,8 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS) ->
             table[old] -= right
             table[:, old] -= left
             table[old, old] -= own
-            rows, columns = table.sum(axis=1), table.sum(axis=0)
+            # Wherever the unit goes, it still follows and precedes the same classes.
+            rows, columns = table.sum(axis=1) + left, table.sum(axis=0) + right
             # What joining each class adds; the cell of a class with itself changes by both sides.
             gain = (value(table + right) - value(table)).sum(axis=1) + (value(table + left[:, None]) - value(table)).sum(axis=0)
             cell = table[every, every]
@@ -125,105 +225,93 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS) ->
     return of
 
 
-def frequent_words(training: DataFrame) -> list[bytes]:
-    """The words most frequent in all training texts."""
-    words = training.select(F.explode(F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), 0)).alias("word"))
-    top = words.groupBy(F.translate("word", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz").alias("word")) \
-        .count().orderBy(F.desc("count"), "word").limit(FREQUENT - 1)
-    return [r["word"].encode() for r in top.collect()]
-
-
-def pair_counts(training: DataFrame, frequent: list[bytes]) -> np.ndarray:
-    """How often each unit follows each other in the training texts; UNITS x UNITS, whatever the corpus."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, table = Keys(frequent), np.zeros(UNITS * UNITS, np.int64)
-        for batch in in_parts(batches):
-            of = np.concatenate([[0], units(keys.read(batch["text"])[0])])
-            table += np.bincount(of[:-1] * UNITS + of[1:], minlength=UNITS * UNITS)
-        rows = [(u, r.tobytes()) for u, r in enumerate(table.reshape(UNITS, UNITS)) if r.any()]
-        yield pa.record_batch([pa.array([u for u, _ in rows], pa.int64()), pa.array([r for _, r in rows], pa.binary())],
-                              names=["unit", "counts"])
-
-    def add(rows: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(r.as_py(), np.int64) for r in rows["counts"])
-        return pa.table([rows["unit"][:1], pa.array([total.tobytes()], pa.binary())], names=["unit", "counts"])
-
-    schema = "unit long, counts binary"
-    table = np.zeros((UNITS, UNITS), np.int64)
-    for r in training.select("text").mapInArrow(count, schema).groupBy("unit").applyInArrow(add, schema).collect():
-        table[r["unit"]] = np.frombuffer(r["counts"], np.int64)
-    return table
-
-
-def rare_words(docs: DataFrame, frequent: list[bytes], buckets: int) -> DataFrame:
-    """What words outside ``frequent`` add, from rows of (row, trains, text).
-
-    Rows with ``row``: the document's sum of log10(count + 1) and its tokens seen
-    in training. Rows with ``ending``: the distinct training words of that ending.
-    """
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per batch and bucket: (word, document, times) of its rare words, packed."""
-        keys = Keys(frequent)
-        for batch in in_parts(batches):
-            key, starts = keys.read(batch["text"])
-            doc = np.repeat(np.arange(batch.num_rows), np.diff(np.append(starts, len(key))))
-            rare = key >= FREQUENT
-            key, doc = key[rare], doc[rare]
-            order = np.argsort(key, kind="stable")
-            key, doc = key[order], doc[order]
-            first = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (doc[1:] != doc[:-1])])[:len(key)])
-            times = np.diff(np.append(first, len(key))).astype(np.int32)
-            key, doc = key[first], doc[first]
-            bucket = (key // ENDINGS % buckets).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            row, trains = batch["row"].to_numpy(), batch["trains"].to_numpy(zero_copy_only=False)
-            out = []
-            for b in range(buckets):
-                at = order[cuts[b]:cuts[b + 1]]
-                if len(at):
-                    held, place = np.unique(doc[at], return_inverse=True)
-                    out.append((b, key[at].tobytes(), place.astype(np.int32).tobytes(), times[at].tobytes(),
-                                row[held].tobytes(), trains[held].tobytes()))
-            names = ["bucket", "key", "place", "times", "row", "trains"]
-            yield pa.record_batch([pa.array(c, pa.int64() if i == 0 else pa.binary())
-                                   for i, c in enumerate(zip(*out) if out else [[]] * 6)], names=names)
-
-    def weigh(rows: pa.Table) -> pa.Table:
-        def joined(name: str, kind: type) -> list[np.ndarray]:
-            return [np.frombuffer(r.as_py(), kind) for r in rows[name]]
-
-        of, trains = joined("row", np.int64), np.concatenate(joined("trains", np.bool_))
-        shift = np.cumsum([0, *map(len, of)])
-        place = np.concatenate([p + s for p, s in zip(joined("place", np.int32), shift)])
-        times = np.concatenate(joined("times", np.int32))
-        words, word = np.unique(np.concatenate(joined("key", np.uint64)), return_inverse=True)
-        seen = np.bincount(word, times * trains[place], len(words))
-        known = np.bincount(place, times * (seen[word] > 0), shift[-1]).astype(np.int64)
-        logs = np.bincount(place, times * np.log10(seen[word] + 1), shift[-1])
-        # The sums go on packed, dealt by document; endings stand in a part of their own.
-        endings = np.bincount((words[seen > 0] % ENDINGS).astype(np.int64), minlength=ENDINGS)
-        row = np.concatenate(of)
-        part = row % buckets
-        order = np.argsort(part, kind="stable")
-        cuts = np.searchsorted(part[order], np.arange(buckets + 1))
-        out = [(b, *(x[order[cuts[b]:cuts[b + 1]]].tobytes() for x in (row, logs, known))) for b in range(buckets)]
-        out.append((-1, np.arange(ENDINGS).tobytes(), np.zeros(ENDINGS).tobytes(), endings.tobytes()))
-        return pa.table([pa.array(c, pa.binary() if i else pa.int64()) for i, c in enumerate(zip(*out))],
-                        names=["part", "row", "logs", "known"])
-
-    def add(rows: pa.Table) -> pa.Table:
-        row, logs, known = (np.concatenate([np.frombuffer(r.as_py(), kind) for r in rows[name]])
-                            for name, kind in (("row", np.int64), ("logs", np.float64), ("known", np.int64)))
-        row, of = np.unique(row, return_inverse=True)
-        is_ending = np.full(len(row), rows["part"][0].as_py() < 0)
-        return pa.table([pa.array(row, mask=is_ending), pa.array(np.bincount(of, logs, len(row))),
-                         pa.array(np.bincount(of, known, len(row)).astype(np.int64)), pa.array(row, mask=~is_ending)],
-                        names=["row", "logs", "known", "ending"])
-
-    dealt = docs.mapInArrow(deal, "bucket long, key binary, place binary, times binary, row binary, trains binary")
-    return dealt.groupBy("bucket").applyInArrow(weigh, "part long, row binary, logs binary, known binary") \
-        .groupBy("part").applyInArrow(add, "row long, logs double, known long, ending long")
+def likelihood(table: np.ndarray) -> float:
+    """The log likelihood of all class pairs, but for a share that no class changes."""
+    return float(sum(sign * (n * np.log(np.maximum(n, 1))).sum() for sign, n in ((1, table), (-1, table.sum(axis=0)), (-1, table.sum(axis=1)))))
+
+
+class Clustering:
+    """Classes of all words: those that parts were told, else those that units started in."""
+
+    def __init__(self, parts: DataFrame, buckets: int, frequent: np.ndarray, start: np.ndarray, classes: int):
+        self.parts, self.buckets, self.frequent, self.start, self.classes = parts, buckets, frequent, start, classes
+
+    def reader(self):
+        """Gives the class of the end token and of each word of a part."""
+        frequent, start, buckets = self.frequent, self.start, self.buckets
+
+        def read(part: dict, rows: pa.Table) -> np.ndarray:
+            keys = arrays(part)[2]
+            of, at = start[units(keys, frequent)], cuts(keys, buckets) + 1
+            for bucket, found in zip(rows["bucket"].to_pylist(), rows["classes"].to_pylist()):
+                if found:
+                    of[at[bucket]:at[bucket + 1]] = np.frombuffer(found, np.uint8)
+            return of
+        return read
+
+    def with_told(self, rows: DataFrame):
+        return self.parts.groupBy("part").cogroup(rows.where("part is not null").groupBy("part"))
+
+    def table(self, rows: DataFrame) -> np.ndarray:
+        """How often each class follows each other in the training texts."""
+        read, n = self.reader(), self.classes
+
+        def count(part: pa.Table, rows: pa.Table) -> pa.Table:
+            part = part.to_pylist()[0]
+            of = read(part, rows)[training_places(part)]
+            found = np.bincount(np.roll(of, 1) * n + of, minlength=n * n)
+            return pa.table([pa.array(np.arange(n * n)), pa.array(found)], names=["cell", "n"])
+
+        total = self.with_told(rows).applyInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).collect()
+        table = np.zeros(n * n, np.int64)
+        for r in total:
+            table[r["cell"]] = r["n"]
+        return table.reshape(n, n)
+
+    def sweep(self, rows: DataFrame, table: np.ndarray, turn: int) -> DataFrame:
+        """New classes of every second bucket's words, told to the parts; and per bucket how many words each class wins and how many moved.
+
+        If all words moved at once, neighbours would follow each other's old classes.
+        """
+        read, n, buckets, names = self.reader(), self.classes, self.buckets, ["part", "bucket", "keys", "of", "sizes", "codes", "times"]
+        # One word more in each class, with average neighbours, so that an empty class is no better than chance.
+        common = (table.sum(axis=0) + 1) / (table.sum() + n)
+        table = table + common + common[:, None]
+        weights = np.log(np.concatenate([table, table.T]))  # by the class before, then by the class after
+        total = np.log(table.sum(axis=0)) + np.log(table.sum(axis=1))
+
+        def deal(part: pa.Table, rows: pa.Table) -> pa.Table:
+            part = part.to_pylist()[0]
+            keys, of, place = arrays(part)[2], read(part, rows), training_places(part).astype(np.int64)
+            group = of[place]
+            near = np.bincount(place * 2 * n + np.roll(group, 1), minlength=(len(keys) + 1) * 2 * n)
+            near += np.bincount(place * 2 * n + n + np.roll(group, -1), minlength=len(near))
+            near = near[2 * n:]
+            some = np.flatnonzero(near)
+            word, times = some // (2 * n), near[some].astype(np.int32)
+            codes, sizes = (some % (2 * n)).astype(np.uint8), np.bincount(word, minlength=len(keys)).astype(np.uint8)
+            at = cuts(keys, buckets)
+            to = np.searchsorted(word, at)
+            out = [(part["part"], b, *(x.tobytes() for x in (keys[i:j], of[i + 1:j + 1].astype(np.uint8), sizes[i:j], codes[k:m], times[k:m])))
+                   for b, (i, j, k, m) in enumerate(zip(at, at[1:], to, to[1:])) if i < j and b % 2 == turn % 2]
+            return pa.table([pa.array([r[c] for r in out], pa.binary() if c > 1 else pa.int64()) for c in range(7)], names=names)
+
+        def move(rows: pa.Table) -> pa.Table:
+            keys, first, words = np.unique(joined(rows, "keys", np.uint64), return_index=True, return_inverse=True)
+            old = joined(rows, "of", np.uint8)[first].astype(np.int64)
+            entry = np.repeat(words, joined(rows, "sizes", np.uint8)) * 2 * n + joined(rows, "codes", np.uint8)
+            near = np.bincount(entry, joined(rows, "times", np.int32), len(keys) * 2 * n).reshape(-1, 2 * n)
+            seen = near[:, :n].sum(axis=1)
+            gain = near @ weights - seen[:, None] * total
+            gain[:, 0] = -np.inf
+            new, every = gain.argmax(axis=1), np.arange(len(keys))
+            stays = (seen == 0) | (gain[every, new] <= gain[every, old] + 1e-9)
+            new = np.where(stays, old, new)
+            return pa.concat_tables([told(rows, words, classes=new.astype(np.uint8)),
+                                     about(rows, np.bincount(new, minlength=n) - np.bincount(old, minlength=n), np.array([(new != old).sum()]))])
+
+        return self.with_told(rows).applyInArrow(deal, "part long, bucket long, keys binary, of binary, sizes binary, codes binary, times binary") \
+            .groupBy("bucket").applyInArrow(move, TOLD)
 
 
 def score_texts(docs: DataFrame, trains: Column, classes: int = CLASSES) -> DataFrame:
@@ -234,51 +322,56 @@ def score_texts(docs: DataFrame, trains: Column, classes: int = CLASSES) -> Data
     that of the class model.
     """
     ship_package(docs.sparkSession)
-    rows = docs.select("doc_id", "text", F.coalesce(trains, F.lit(False)).alias("trains"), F.xxhash64("doc_id", "text").alias("row"))
-    training = rows.where("trains")
-    frequent = frequent_words(training)
-    pairs = pair_counts(training, frequent)
-    all_tokens = rows.agg(F.sum(count_words(F.col("text")))).first()[0] or 0
-    rare = saved(rare_words(rows.select("row", "trains", "text"), frequent, 1 + all_tokens // BUCKET_TOKENS))
-
-    counts = pairs.sum(axis=0)  # every token follows one, the first an end
-    distinct = np.append(counts[:FREQUENT] > 0, np.zeros(ENDINGS)).astype(np.int64)
-    for r in rare.where("ending is not null").collect():
-        distinct[FREQUENT + r["ending"]] = r["known"]
-    tokens, words = int(counts.sum()), int(distinct.sum())
-    of = exchange(pairs, classes)
-    member = np.eye(classes)[of]
-    table, own = member.T @ pairs @ member, member.T @ counts
+    numbered = docs.select("doc_id", "text", F.coalesce(trains, F.lit(False)).alias("trains")).mapInArrow(number_words, PART)
+    # Kept by part, so that sweeps move classes to the parts and never the parts themselves.
+    parts = numbered.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "part").persist(StorageLevel.DISK_ONLY)
+    buckets = 2 + (parts.agg(F.sum("tokens")).first()[0] or 0) // BUCKET_TOKENS // 2 * 2
+    counted = saved(count_training_words(parts, buckets))
+
+    frequent, distinct = frequent_words(counted)
+    start = exchange(pair_counts(parts, frequent), classes)
+    clustering = Clustering(parts, buckets, frequent, start, classes)
+
+    halves = [counted.where("false")] * 2
+    table, held = clustering.table(halves[0]), np.bincount(start, distinct, classes).astype(np.int64)
+    words, before = int(distinct.sum()), 0
+    for turn in range(2 * SWEEPS):  # each moves half of the words
+        tried = [saved(clustering.sweep(halves[0].unionByName(halves[1]), table, turn)), halves[0]]
+        found = clustering.table(tried[0].unionByName(tried[1]))
+        if likelihood(found) <= likelihood(table):
+            break
+        changes = tried[0].where("part is null").select("classes", "seen").collect()
+        halves, table = tried, found
+        held = held + sum(np.frombuffer(r["classes"], np.int64) for r in changes)
+        moved = sum(int(np.frombuffer(r["seen"], np.int64)[0]) for r in changes)
+        if turn and moved + before <= words // 200:
+            break
+        before = moved
+
+    tokens, own = int(table.sum()), table.sum(axis=0)
     common = (own + 1) / (tokens + classes)
     follows = np.log10((table + classes * common) / (table.sum(axis=1) + classes)[:, None])
-    within = np.log10(own + member.T @ distinct + 1)
-    frequent_logs = np.append(np.log10(counts[:FREQUENT] + 1), np.zeros(ENDINGS))
-    frequent_seen = np.append(counts[:FREQUENT] > 0, np.zeros(ENDINGS)).astype(np.int64)
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys = Keys(frequent)
-        for batch in in_parts(batches):
-            key, starts = keys.read(batch["text"])
-            unit = units(key)
-            group = of[unit]
-            steps = follows[np.append(0, group[:-1]), group] - within[group]
-            yield pa.record_batch(
-                [batch["doc_id"], batch["row"], batch["trains"], pa.array(np.diff(np.append(starts, len(key)))),
-                 *(pa.array(np.add.reduceat(x, starts)) for x in (frequent_seen[unit], frequent_logs[unit], steps))],
-                names=["doc_id", "row", "trains", "n_tokens", "seen", "own_logs", "steps"])
-
-    walked = rows.select("doc_id", "row", "trains", "text").mapInArrow(
-        walk, "doc_id long, row long, trains boolean, n_tokens long, seen long, own_logs double, steps double")
-    added = rare.where("row is not null").drop("ending")
-    copies = F.count("*").over(Window.partitionBy("row"))
-    logs = F.col("own_logs") + F.coalesce(F.col("logs") / F.col("copies"), F.lit(0.0))
-    score = F.col("logs") + F.col("steps")
-    return walked.withColumn("copies", copies).join(added, "row", "left").withColumn("logs", logs).select(
-        "doc_id", "trains", "n_tokens",
-        (F.col("seen") + F.coalesce(F.col("known") / F.col("copies"), F.lit(0))).cast("long").alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
+    within = np.log10(own + held + 1)
+    ends, read = int(own[0]), clustering.reader()
+
+    def score(part: pa.Table, rows: pa.Table) -> pa.Table:
+        part = part.to_pylist()[0]
+        trains, sizes, _, places = arrays(part)
+        seen = np.append(ends, joined(rows.filter(pc.is_valid(rows["seen"])).sort_by("bucket"), "seen", np.int64))[places]
+        group = read(part, rows)[places]
+        starts = np.cumsum(sizes) - sizes
+        sums = (np.add.reduceat(x, starts) for x in ((seen > 0).astype(np.int64), np.log10(seen + 1), follows[np.roll(group, 1), group] - within[group]))
+        return pa.table([pa.array(part["doc_id"], pa.int64()), pa.array(trains), pa.array(sizes), *map(pa.array, sums)],
+                        names=["doc_id", "trains", "n_tokens", "n_known", "logs", "steps"])
+
+    scored = saved(clustering.with_told(halves[0].unionByName(halves[1]).unionByName(counted)).applyInArrow(
+        score, "doc_id long, trains boolean, n_tokens long, n_known long, logs double, steps double"))
+    parts.unpersist()
+    total = F.col("logs") + F.col("steps")
+    return scored.select(
+        "doc_id", "trains", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("logs") - F.col("n_tokens") * F.log10(F.lit(float(tokens + words + 1)))).alias("base_score"),
-        score.alias("score"), F.pow(F.lit(10.0), -score / F.col("n_tokens")).alias("perplexity"))
+        total.alias("score"), F.pow(F.lit(10.0), -total / F.col("n_tokens")).alias("perplexity"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
