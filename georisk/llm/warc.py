@@ -39,7 +39,7 @@ from georisk.session import new_run_dir, ship_package
 
 MIN_REVISIT_BYTES = 100
 MAX_FILE_BYTES = 1_000_000_000  # an archive file is closed beyond this size, as is usual
-READ_BLOCK = 64_000_000  # records that start in the same block of a file are read by one task
+READ_BLOCK = 16_000_000  # records that start in the same block of a file are read by one task
 MAX_GAP = 65_536  # unselected bytes between two records that are read rather than skipped
 MAX_READ = 8_000_000  # one read ends after the record that reaches this size
 
@@ -181,9 +181,13 @@ def _read_ranges(frames: Iterator[pd.DataFrame], folder: str) -> Iterator[pd.Dat
 
 def read_records(selected: DataFrame, folder: str) -> DataFrame:
     """The records that the given index rows name, with their payloads (null for revisits)."""
-    ship_package(selected.sparkSession)
+    spark = selected.sparkSession
+    ship_package(spark)
     block = F.floor(F.col("offset") / READ_BLOCK)
-    return selected.select("file", "offset", "length").repartition("file", block).sortWithinPartitions("file", "offset") \
+    # Index rows are tiny next to their records, so the number of tasks follows from the records' size.
+    size = selected.agg(F.sum("length")).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, -(-size // READ_BLOCK))
+    return selected.select("file", "offset", "length").repartition(tasks, "file", block).sortWithinPartitions("file", "offset") \
         .mapInPandas(lambda frames: _read_ranges(frames, f"{folder}/files"), RECORD_SCHEMA)
 
 
