@@ -4,19 +4,19 @@ A phrase has two to four words and lies within one piece of a text; pieces end a
 ``. , ; : ! ?`` and line breaks. Its score compares how often it occurs with how
 often its two parts do, for the cut where they hold together least.
 
-All phrases are counted in four passes over the texts:
+Phrases are counted level by level, as no phrase is more frequent than its parts:
 
-1. Every word is counted in a bucket of its hash. Words of buckets with fewer than
-   ``min_count`` words are rare for certain, and so is any phrase that holds one.
-2. The phrases left are counted in buckets of a 64-bit hash.
-3. Phrases of frequent buckets are the candidates; their distinct texts are listed.
-4. The candidates form double-array tries, which are broadcast. NumPy follows all
+1. Words are counted in buckets of their hash, then pairs of frequent words, then
+   longer phrases whose pairs are all frequent. A bucket counts at least what each of
+   its phrases does, so a bucket below ``min_count`` rules its phrases out for certain.
+2. Phrases of frequent buckets are the candidates; their distinct texts are listed.
+3. The candidates form double-array tries, which are broadcast. NumPy follows all
    word starts of a chunk of text through a trie at once, byte by byte, and counts
    the states in which phrases end. The counts of all chunks are summed.
 
-Buckets only leave out what is rare for certain; what they let through is counted
-exactly in the last pass. A trie has at most ``TRIE_PHRASES`` phrases, so what is broadcast
-stays small however large the corpus; more candidates take more tries and passes.
+What buckets let through is counted exactly in the last step. Which buckets are
+frequent is a bitmap of fixed size, and a trie has at most ``TRIE_PHRASES`` phrases, so
+what is broadcast stays small however large the corpus; more candidates take more tries.
 
 Defined cases: A-Z and a-z are the same; a null text is empty; a null language is
 ``und``; repeated rows count again; other columns are ignored; an empty table or one
@@ -42,10 +42,11 @@ MAX_WORDS = 4
 TOP = 2000
 ABSORBED_PERCENT = 80  # a phrase goes if a longer one around it occurs this often in comparison
 
-WORD_BUCKET_BITS = 26  # the table of word buckets is a bitmap of 8 MB
+LEVELS = [(1,), (2,), (3, 4)]  # phrase lengths that one pass counts in buckets
+BUCKET_BITS = 28  # a bitmap of 32 MB
 TRIE_PHRASES = 250_000
-CHUNK_BYTES = 1_000_000
-HELD_HASHES = 4_000_000  # hashes that a task gathers before it passes on their counts
+CHUNK_BYTES = 250_000
+HELD_HASHES = 2_000_000  # hashes that a task gathers before it passes on their counts
 
 SPACE, BREAK = 0x20, 0x0A
 BREAKS = b".,;:!?\x0a\x0b\x0c\x0d"
@@ -65,29 +66,28 @@ class Chunk:
         in_word = (raw != SPACE) & (raw != BREAK)
         ends = np.flatnonzero(in_word[:-1] & ~in_word[1:]) + 1
         starts = np.flatnonzero(~in_word[:-1] & in_word[1:]) + 1
-        breaks = np.cumsum(raw == BREAK)
+        breaks = np.cumsum(raw == BREAK, dtype=np.int32)
         next_start = np.append(starts[1:], len(raw) - 1)
         # A word is last in its piece if a break lies before the next word.
         self.last = breaks[next_start - 1] > breaks[ends - 1]
         self.last[-1:] = True
         keep = in_word.copy()
         keep[ends] = True
-        place = np.cumsum(keep) - 1
+        place = np.cumsum(keep, dtype=np.int32) - 1
         self.starts, self.ends = place[starts], place[ends]
         self.text = raw[keep].copy()
         self.text[self.ends] = np.where(self.last, BREAK, SPACE)
 
-    def hashes(self, words: int, allowed: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """First words of all phrases of this many words (all of them ``allowed``), and the phrases' hashes."""
+    def hashes(self, words: int, frequent: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+        """First words and hashes of the phrases of this many words whose parts of ``level`` words are all frequent."""
         n = len(self.starts) - words + 1
         if n <= 0:
             return np.zeros(0, np.int64), np.zeros(0, np.uint64)
         fits = np.ones(n, bool)
-        for i in range(words):
-            if i < words - 1:
-                fits &= ~self.last[i:n + i]
-            if allowed is not None:
-                fits &= allowed[i:n + i]
+        for i in range(words - 1):
+            fits &= ~self.last[i:n + i]
+        for i in range(words - level + 1 if level else 0):
+            fits &= frequent[i:n + i]
         first = np.flatnonzero(fits)
         start, end = self.starts[first], self.ends[first + words - 1]
         # The sum of a phrase's bytes, each times a power of FACTOR that counts from the phrase's start.
@@ -133,61 +133,78 @@ def _chunks(frames: Iterator[pd.DataFrame]) -> Iterator[Chunk]:
 
 
 def _summed(parts: Iterator[np.ndarray]) -> Iterator[pd.DataFrame]:
-    """Counts of equal hashes, passed on whenever many are held."""
+    """Counts of equal buckets, passed on whenever many are held."""
     held, size = [], 0
 
-    def counted() -> pd.DataFrame:
+    def counted() -> Iterator[pd.DataFrame]:
         keys, n = np.unique(np.concatenate(held), return_counts=True)
-        return pd.DataFrame({"h": keys.view(np.int64), "n": n})
+        for i in range(0, len(keys), 200_000):
+            yield pd.DataFrame({"bucket": keys[i:i + 200_000].astype(np.int32), "n": n[i:i + 200_000].astype(np.int32)})
 
     for part in parts:
         held.append(part)
         size += len(part)
         if size > HELD_HASHES:
-            yield counted()
+            yield from counted()
             held, size = [], 0
     if held:
-        yield counted()
-
-
-def _bucket(h: np.ndarray) -> np.ndarray:
-    return h >> np.uint64(64 - WORD_BUCKET_BITS)
-
-
-def _frequent(counts: DataFrame, min_count: int) -> DataFrame:
-    return counts.groupBy("h").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).select("h")
-
-
-def frequent_word_buckets(texts: DataFrame, min_count: int) -> np.ndarray:
-    """Bitmap of the buckets that hold at least ``min_count`` words."""
-    counts = texts.mapInPandas(lambda frames: _summed(_bucket(c.hashes(1)[1]) for c in _chunks(frames)), "h long, n long")
-    # Bits are set on the executors; the driver gets one short bitmap per range of buckets.
-    number = F.col("h") + 1
-    ranges = _frequent(counts, min_count).groupBy(F.bitmap_bucket_number(number).alias("range")) \
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bits")).collect()
-    bitmap = np.zeros((1 << WORD_BUCKET_BITS) // 8, np.uint8)
-    for r in ranges:
-        start = (r["range"] - 1) * len(r["bits"])
-        bitmap[start:start + len(r["bits"])] = np.frombuffer(r["bits"], np.uint8)
+        yield from counted()
+
+
+def _phrases(chunk: Chunk, bitmap: np.ndarray, levels: list[tuple]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each phrase length of ``levels``: length, first words, buckets and whether the bitmap has the buckets."""
+    frequent, level = np.ones(len(chunk.starts), bool), 0
+    for lengths in levels:
+        for words in lengths:
+            first, h = chunk.hashes(words, frequent, level)
+            bucket = (h >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
+            hit = (bitmap[bucket >> 3] >> (bucket & 7) & 1).astype(bool)
+            yield words, first, bucket, hit
+        if len(lengths) == 1:
+            frequent, level = np.zeros(len(chunk.starts), bool), words
+            frequent[first[hit]] = True
+
+
+def frequent_buckets(texts: DataFrame, min_count: int) -> np.ndarray:
+    """Bitmap of the buckets that hold at least ``min_count`` phrases of one of the levels."""
+    bitmap = np.zeros((1 << BUCKET_BITS) // 8, np.uint8)
+    for done in range(len(LEVELS)):
+        known = texts.sparkSession.sparkContext.broadcast(bitmap)
+
+        def counted(frames: Iterator[pd.DataFrame], known=known, levels=LEVELS[:done + 1]) -> Iterator[pd.DataFrame]:
+            return _summed(bucket for chunk in _chunks(frames) for words, _, bucket, _ in _phrases(chunk, known.value, levels)
+                           if words in levels[-1])
+
+        # Bits are set on the executors; the driver gets one short bitmap per range of buckets.
+        number = F.col("bucket").cast("long") + 1
+        ranges = texts.mapInPandas(counted, "bucket int, n int").groupBy("bucket").agg(F.sum("n").alias("n")) \
+            .where(F.col("n") >= min_count).groupBy(F.bitmap_bucket_number(number).alias("range")) \
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bits")).collect()
+        bitmap = bitmap.copy()
+        for r in ranges:
+            start = (r["range"] - 1) * len(r["bits"])
+            bitmap[start:start + len(r["bits"])] |= np.frombuffer(r["bits"], np.uint8)
+        known.unpersist()
     return bitmap
 
 
-def _allowed(chunk: Chunk, bitmap: np.ndarray) -> np.ndarray:
-    at = _bucket(chunk.hashes(1)[1]).astype(np.int64)
-    return (bitmap[at >> 3] >> (at & 7) & 1).astype(bool)
+def candidates(texts: DataFrame, bitmap: np.ndarray) -> DataFrame:
+    """The distinct phrases (lang, phrase) of frequent buckets."""
+    known = texts.sparkSession.sparkContext.broadcast(bitmap)
 
+    def listed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: dict[str, set[bytes]] = {}
+        for chunk in _chunks(frames):
+            data, found = chunk.text.tobytes(), set()
+            for words, first, _, hit in _phrases(chunk, known.value, LEVELS):
+                first = first[hit]
+                found.update([data[a:b] for a, b in zip(chunk.starts[first].tolist(), chunk.ends[first + words - 1].tolist())])
+            old = seen.setdefault(chunk.lang, set())
+            new = found - old
+            old |= new
+            yield pd.DataFrame({"lang": chunk.lang, "phrase": [p.decode() for p in new]}, dtype=object)
 
-def _phrases_in(chunk: Chunk, bitmap: np.ndarray, wanted: np.ndarray) -> set[str]:
-    """Texts of the chunk's phrases whose hash is among the sorted ``wanted``."""
-    allowed, found = _allowed(chunk, bitmap), set()
-    data = chunk.text.tobytes()
-    for words in range(1, MAX_WORDS + 1):
-        first, h = chunk.hashes(words, allowed)
-        at = np.minimum(np.searchsorted(wanted, h), len(wanted) - 1)
-        first = first[wanted[at] == h]
-        spans = zip(chunk.starts[first].tolist(), chunk.ends[first + words - 1].tolist())
-        found.update([data[a:b] for a, b in spans])
-    return {p.decode() for p in found}
+    return texts.mapInPandas(listed, "lang string, phrase string").distinct()
 
 
 class Trie:
@@ -292,10 +309,9 @@ def _key(lang: str, phrase: str) -> bytes:
     return f"{lang}\n{phrase}".encode()
 
 
-def _count_phrases(texts: DataFrame, candidates: DataFrame) -> DataFrame:
-    """(lang, phrase, n) of at most TRIE_PHRASES candidates."""
+def _count_phrases(texts: DataFrame, phrases: pd.DataFrame) -> DataFrame:
+    """(lang, phrase, n) of the phrases that one trie holds."""
     spark = texts.sparkSession
-    phrases = candidates.toPandas()
     keys = sorted(_key(lang, phrase) for lang, phrase in zip(phrases["lang"], phrases["phrase"]))
     shared = spark.sparkContext.broadcast(Trie(keys))
 
@@ -318,37 +334,15 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     spark = docs.sparkSession
     ship_package(spark)
     texts = docs.select(F.coalesce(F.col("lang"), F.lit(NO_LANGUAGE)).alias("lang"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
-    words = spark.sparkContext.broadcast(frequent_word_buckets(texts, min_count))
-
-    def phrase_hashes(chunk: Chunk) -> np.ndarray:
-        allowed = _allowed(chunk, words.value)
-        return np.concatenate([chunk.hashes(k, allowed)[1] for k in range(1, MAX_WORDS + 1)])
-
-    frequent = saved(_frequent(texts.mapInPandas(lambda frames: _summed(map(phrase_hashes, _chunks(frames))), "h long, n long"), min_count))
-    blocks = -(-frequent.count() // (TRIE_PHRASES * 3 // 4)) or 1
-    counts = []
+    found = saved(candidates(texts, frequent_buckets(texts, min_count)))
+    # Phrases are dealt evenly by their hash, so a trie gets about three quarters of TRIE_PHRASES.
+    blocks = -(-found.count() * 4 // (3 * TRIE_PHRASES))
+    counts = spark.createDataFrame([], "lang string, phrase string, n long")
     for block in range(blocks):
-        # Hashes are spread evenly, so a block has about three quarters of TRIE_PHRASES.
-        own = frequent.where(F.pmod("h", F.lit(blocks)) == block).toPandas()["h"].to_numpy(np.int64)
-        if len(own):
-            wanted = spark.sparkContext.broadcast(np.sort(own.view(np.uint64)))
-            counts.append(saved(_count_phrases(texts, saved(_listed(texts, words, wanted)))))
-    found = spark.createDataFrame([], "lang string, phrase string, n long")
-    for part in counts:
-        found = found.unionByName(part)
-    return found.where(F.col("n") >= min_count)
-
-
-def _listed(texts: DataFrame, words, wanted) -> DataFrame:
-    """The distinct phrases whose hashes are wanted."""
-    def listed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: dict[str, set[str]] = {}
-        for chunk in _chunks(frames):
-            old = seen.setdefault(chunk.lang, set())
-            new = _phrases_in(chunk, words.value, wanted.value) - old
-            old |= new
-            yield pd.DataFrame({"lang": chunk.lang, "phrase": list(new)}, dtype=object)
-    return texts.mapInPandas(listed, "lang string, phrase string").distinct()
+        phrases = found.where(F.pmod(F.xxhash64("lang", "phrase"), F.lit(blocks)) == block).toPandas()
+        if len(phrases):
+            counts = counts.unionByName(saved(_count_phrases(texts, phrases)))
+    return counts.where(F.col("n") >= min_count)
 
 
 def _words(text: str = "phrase"):
