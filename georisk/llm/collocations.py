@@ -15,8 +15,9 @@ Phrases are counted level by level, as no phrase is more frequent than its parts
    the states in which phrases end. The counts of all chunks are summed.
 
 What buckets let through is counted exactly in the last step. Which buckets are
-frequent is a bitmap of fixed size, and a trie has at most ``TRIE_PHRASES`` phrases, so
-what is broadcast stays small however large the corpus; more candidates take more tries.
+frequent is a bitmap of fixed size, and a trie has about ``TRIE_PHRASES`` phrases. Phrases with
+the same first word share a trie, so a word start has one trie to go through. At most
+``TRIES_AT_ONCE`` are broadcast together; a corpus with more candidates takes more passes.
 
 Defined cases: A-Z and a-z are the same; a null text is empty; a null language is
 ``und``; repeated rows count again; other columns are ignored; an empty table or one
@@ -45,6 +46,7 @@ ABSORBED_PERCENT = 80  # a phrase goes if a longer one around it occurs this oft
 LEVELS = [(1,), (2,), (3, 4)]  # phrase lengths that one pass counts in buckets
 BUCKET_BITS = 28  # a bitmap of 32 MB
 TRIE_PHRASES = 250_000
+TRIES_AT_ONCE = 8
 CHUNK_BYTES = 250_000
 HELD_HASHES = 2_000_000  # hashes that a task gathers before it passes on their counts
 
@@ -89,14 +91,21 @@ class Chunk:
         for i in range(words - level + 1 if level else 0):
             fits &= frequent[i:n + i]
         first = np.flatnonzero(fits)
-        start, end = self.starts[first], self.ends[first + words - 1]
-        # The sum of a phrase's bytes, each times a power of FACTOR that counts from the phrase's start.
-        h = (self.sums[end] - self.sums[start]) * _powers(UNDO, len(self.text))[start]
+        h = self._plain_hashes(self.starts[first], self.ends[first + words - 1])
         h ^= np.uint64(zlib.crc32(self.lang.encode()) + (len(self.lang) << 32))
         for shift in (32, 29):
             h = (h ^ (h >> np.uint64(shift))) * np.uint64(FACTOR)
         return first, h ^ (h >> np.uint64(32))
 
+    def _plain_hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """The sum of each span's bytes, each byte times a power of FACTOR that counts from the span's start."""
+        return (self.sums[end] - self.sums[start]) * _powers(UNDO, len(self.text))[start]
+
+    def shares(self, n: int) -> np.ndarray:
+        """For each word a number below ``n`` that depends on the word alone."""
+        h = self._plain_hashes(self.starts, self.ends)
+        return ((h ^ (h >> np.uint64(32))) * np.uint64(FACTOR) >> np.uint64(32)) % np.uint64(n)
+
     @cached_property
     def sums(self) -> np.ndarray:
         terms = (self.text.astype(np.uint64) + np.uint64(1)) * _powers(FACTOR, len(self.text))[:len(self.text)]
@@ -289,12 +298,12 @@ class Trie:
             state = int(to)
         return state
 
-    def count(self, chunk: Chunk, counts: np.ndarray) -> None:
-        """Adds to ``counts``, by key, how often the keys of the chunk's language occur in it as phrases."""
+    def count(self, chunk: Chunk, at: np.ndarray, counts: np.ndarray) -> None:
+        """Adds to ``counts``, by key, how often phrases of the chunk's language start at the places ``at``."""
         root = self.after(_key(chunk.lang, ""))
         if root < 0:
             return
-        at, state = chunk.starts, np.full(len(chunk.starts), root, np.int32)
+        state = np.full(len(at), root, np.int32)
         while len(at):
             letter = chunk.text[at]
             ended = (letter == SPACE) | (letter == BREAK)
@@ -309,24 +318,39 @@ def _key(lang: str, phrase: str) -> bytes:
     return f"{lang}\n{phrase}".encode()
 
 
-def _count_phrases(texts: DataFrame, phrases: pd.DataFrame) -> DataFrame:
-    """(lang, phrase, n) of the phrases that one trie holds."""
+def _first_word_share(n: int):
+    """The same number as ``Chunk.shares``, for the first word of a phrase."""
+    def shares(phrases: pd.Series) -> pd.Series:
+        return pd.Series(Chunk("", [p.split(" ", 1)[0].encode() for p in phrases]).shares(n).astype(np.int32))
+    return F.pandas_udf(shares, "int")("phrase")
+
+
+def _count_phrases(texts: DataFrame, found: DataFrame, shares: range, n: int) -> DataFrame:
+    """(lang, phrase, n) of the candidates in these of ``n`` shares, counted in one pass with a trie for each."""
     spark = texts.sparkSession
-    keys = sorted(_key(lang, phrase) for lang, phrase in zip(phrases["lang"], phrases["phrase"]))
-    shared = spark.sparkContext.broadcast(Trie(keys))
+    tries, names = {}, spark.createDataFrame([], "share int, key long, lang string, phrase string")
+    for share in shares:
+        phrases = found.where(F.col("share") == share).toPandas()
+        if len(phrases):
+            keys = sorted(_key(lang, phrase) for lang, phrase in zip(phrases["lang"], phrases["phrase"]))
+            tries[share] = spark.sparkContext.broadcast(Trie(keys))
+            parts = [k.decode().rsplit("\n", 1) for k in keys]
+            names = names.unionByName(saved(spark.createDataFrame(pd.DataFrame({
+                "key": np.arange(len(keys)), "lang": [p[0] for p in parts], "phrase": [p[1] for p in parts]}))
+                .withColumn("share", F.lit(share))))
 
     def counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        trie = shared.value
-        counts = np.zeros(trie.key.max() + 1, np.int64)
+        counts = {share: np.zeros(shared.value.key.max() + 1, np.int64) for share, shared in tries.items()}
         for chunk in _chunks(frames):
-            trie.count(chunk, counts)
-        found = np.flatnonzero(counts)
-        yield pd.DataFrame({"key": found, "n": counts[found]})
+            own = chunk.shares(n)
+            for share, shared in tries.items():
+                shared.value.count(chunk, chunk.starts[own == share], counts[share])
+        for share, all_counts in counts.items():
+            key = np.flatnonzero(all_counts)
+            yield pd.DataFrame({"share": np.int32(share), "key": key, "n": all_counts[key]})
 
-    parts = [k.decode().rsplit("\n", 1) for k in keys]
-    names = spark.createDataFrame(pd.DataFrame({"key": np.arange(len(keys)), "lang": [p[0] for p in parts], "phrase": [p[1] for p in parts]}))
-    sums = texts.mapInPandas(counted, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    return names.join(sums, "key").select("lang", "phrase", "n")
+    sums = texts.mapInPandas(counted, "share int, key long, n long").groupBy("share", "key").agg(F.sum("n").alias("n"))
+    return names.join(sums, ["share", "key"]).select("lang", "phrase", "n")
 
 
 def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
@@ -335,13 +359,11 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     ship_package(spark)
     texts = docs.select(F.coalesce(F.col("lang"), F.lit(NO_LANGUAGE)).alias("lang"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
     found = saved(candidates(texts, frequent_buckets(texts, min_count)))
-    # Phrases are dealt evenly by their hash, so a trie gets about three quarters of TRIE_PHRASES.
-    blocks = -(-found.count() * 4 // (3 * TRIE_PHRASES))
+    n = -(-found.count() // TRIE_PHRASES)
+    found = saved(found.withColumn("share", _first_word_share(n))) if n else found
     counts = spark.createDataFrame([], "lang string, phrase string, n long")
-    for block in range(blocks):
-        phrases = found.where(F.pmod(F.xxhash64("lang", "phrase"), F.lit(blocks)) == block).toPandas()
-        if len(phrases):
-            counts = counts.unionByName(saved(_count_phrases(texts, phrases)))
+    for first in range(0, n, TRIES_AT_ONCE):
+        counts = counts.unionByName(saved(_count_phrases(texts, found, range(first, min(n, first + TRIES_AT_ONCE)), n)))
     return counts.where(F.col("n") >= min_count)
 
 
