@@ -149,7 +149,7 @@ def frequent_words(counted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 def units(keys: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     """The unit of the end token and of each word: a frequent word's own, or its ending's."""
     place = np.searchsorted(frequent, keys)
-    own = np.append(frequent, 0).astype(np.uint64)[place] == keys
+    own = np.append(frequent, np.uint64(0))[place] == keys
     return np.append(0, np.where(own, place + 1, FREQUENT + (keys % ENDINGS).astype(np.int64)))
 
 

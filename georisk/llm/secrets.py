@@ -34,7 +34,7 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 KEYWORDS = ("passw", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")  # a run's first match starts where the run does
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]+")
 LEARNED = "format"
 
 EXAMPLES = 300
@@ -74,6 +74,7 @@ class Automaton:
                 state = self.next[state][symbol]
             self.seen[state][""] = self.seen[state].get("", 0) + 1
         self._fold()
+        self.shortest = min(map(len, examples), default=0)
         scores = sorted(self.score(t) for t in examples)
         self.least = scores[len(scores) // 100] if scores else math.inf
 
@@ -143,10 +144,12 @@ def secret_spans(text: str, formats: list[Automaton]) -> list[tuple[int, str, in
     """(start, kind, end) of all secrets in a text, in code points."""
     known = known_spans(text)
     spans = [(start, kind, end) for start, kind, end, _ in known]
-    if any(len(w) >= 16 for w in text.split()):
+    shortest = min((a.shortest for a in formats), default=math.inf)
+    if any(len(w) >= shortest for w in text.split()):
         for m in CANDIDATE.finditer(text):
-            if not any(start < m.end() and m.start() < end for start, _, end, _ in known) \
-                    and any(a.score(m[0]) >= a.least for a in formats):
+            size = m.end() - m.start()
+            if size >= shortest and not any(start < m.end() and m.start() < end for start, _, end, _ in known) \
+                    and any(size >= a.shortest and a.score(m[0]) >= a.least for a in formats):
                 spans.append((m.start(), len(KINDS), m.end()))
     return [(start, (*KINDS, LEARNED)[kind], end) for start, kind, end in sorted(spans)]
 
