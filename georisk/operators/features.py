@@ -1,9 +1,10 @@
 """Model features: 15 columns per incident and a fitted, saveable transform.
 
-Fitting reads two small results: one aggregate row of means, population
-deviations and ranges, and the distinct category values (sorted by code
-point). Applying them is a projection of built-in expressions plus a
-JVM-side lookup of category codes, so featurizing never leaves the JVM.
+Fitting reads one aggregate row of means, population deviations and ranges, and
+numbers the distinct category values on Spark: a range sort gives each partition
+a stretch of the values, and the sizes of the stretches before it give its first
+code. The values stay in a table that is joined to encode rows, so neither the
+driver nor one task holds a vocabulary, and featurizing never leaves the JVM.
 """
 
 from __future__ import annotations
@@ -11,12 +12,12 @@ from __future__ import annotations
 import json
 from dataclasses import asdict, dataclass, field
 
-from pyspark.ml.feature import StringIndexerModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from georisk.functions.geo import usable
 from georisk.functions.incident import date_feature_columns, risk_label, time_feature_columns
+from georisk.session import new_run_dir
 
 FEATURE_NAMES = [
     "latitude", "longitude", "severity", "hour", "minute", "is_night", "is_evening", "is_morning",
@@ -25,6 +26,9 @@ FEATURE_NAMES = [
 ]
 SCALED = ["latitude", "longitude", "severity", "hour", "minute", "day_of_week", "month", "day"]
 CATEGORIES = {"crime_type": "encoded_crime_type", "police_station": "encoded_police_station"}
+VOCABULARY_SCHEMA = "feature string, value string, code int"
+# Vocabularies up to this size are broadcast to the rows; larger ones are joined by a shuffle.
+BROADCAST_MAX_VALUES = 500_000
 MATRIX_COLUMNS = [f"{c}_z" if c in SCALED else c for c in FEATURE_NAMES]
 
 
@@ -43,20 +47,39 @@ def with_raw_features(df: DataFrame) -> DataFrame:
     return df.drop(*cols).select("*", *[c.alias(n) for n, c in cols.items()])
 
 
+def number_values(rows: DataFrame, path: str) -> DataFrame:
+    """Writes every category's distinct values with codes 0..n-1 in code-point order: (feature, value, code)."""
+    spark = rows.sparkSession
+    pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in CATEGORIES])
+    values = rows.select(F.inline(pairs)).where(F.col("value").isNotNull()).distinct()
+    values.repartitionByRange("feature", "value").withColumn("stretch", F.spark_partition_id()) \
+        .write.parquet(f"{path}/sorted")
+    stretches = spark.read.parquet(f"{path}/sorted")
+    before = Window.partitionBy("feature").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    first = stretches.groupBy("feature", "stretch").agg(F.count(F.lit(1)).alias("n")) \
+        .select("feature", "stretch", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
+    place = F.row_number().over(Window.partitionBy("feature", "stretch").orderBy("value")) - 1
+    # One row per stretch and feature, so this side is always small.
+    stretches.withColumn("place", place).join(F.broadcast(first), ["feature", "stretch"]) \
+        .select("feature", "value", (F.col("first") + F.col("place")).cast("int").alias("code")) \
+        .write.parquet(f"{path}/values")
+    return spark.read.schema(VOCABULARY_SCHEMA).parquet(f"{path}/values")
+
+
 @dataclass
 class FeatureState:
     means: dict = field(default_factory=dict)
     stds: dict = field(default_factory=dict)
     constant: dict = field(default_factory=dict)
-    vocabularies: dict = field(default_factory=dict)
+    vocabulary_sizes: dict = field(default_factory=dict)
     rows: int = 0
 
 
 class FeatureTransform:
     """Standardize eight columns, encode two categories and assemble the feature row."""
 
-    def __init__(self, state: FeatureState | None = None):
-        self.state = state
+    def __init__(self, state: FeatureState | None = None, vocabulary: DataFrame | None = None):
+        self.state, self.vocabulary = state, vocabulary
 
     @property
     def fitted(self) -> bool:
@@ -69,16 +92,14 @@ class FeatureTransform:
             x = F.col(c).cast("double")
             aggs += [F.avg(x).alias(f"{c}_mean"), F.stddev_pop(x).alias(f"{c}_std"),
                      F.min(x).alias(f"{c}_min"), F.max(x).alias(f"{c}_max")]
-        aggs += [F.collect_set(c).alias(f"{c}_values") for c in CATEGORIES]
         row = rows.agg(*aggs).first().asDict()
-        # Vocabularies are bounded by the number of distinct values; Python's
-        # sort orders them by code point.
-        vocab = {c: sorted(row[f"{c}_values"] or []) for c in CATEGORIES}
+        self.vocabulary = number_values(rows, new_run_dir(rows.sparkSession, "vocabulary"))
+        sizes = {r["feature"]: r["count"] for r in self.vocabulary.groupBy("feature").count().collect()}
         self.state = FeatureState(
             means={c: row[f"{c}_mean"] for c in SCALED},
             stds={c: row[f"{c}_std"] for c in SCALED},
             constant={c: row[f"{c}_min"] == row[f"{c}_max"] for c in SCALED},
-            vocabularies=vocab, rows=int(row["_n"]))
+            vocabulary_sizes=sizes, rows=int(row["_n"]))
         return self
 
     def _require(self) -> FeatureState:
@@ -90,14 +111,14 @@ class FeatureTransform:
         """Category codes: position in the sorted vocabulary; null or unseen values get 0."""
         st = self._require()
         for c, out in CATEGORIES.items():
-            labels = st.vocabularies.get(c) or []
-            if not labels:
+            size = st.vocabulary_sizes.get(c, 0)
+            if not size:
                 df = df.withColumn(out, F.lit(0))
                 continue
-            idx = StringIndexerModel.from_labels(labels, inputCol=c, outputCol=f"_{out}", handleInvalid="keep")
-            df = idx.transform(df)
-            df = (df.withColumn(out, F.when(F.col(f"_{out}") < len(labels), F.col(f"_{out}")).otherwise(0)
-                                .cast("int")).drop(f"_{out}"))
+            codes = self.vocabulary.where(F.col("feature") == c).select(F.col("value").alias("_value"), F.col("code").alias("_code"))
+            codes = F.broadcast(codes) if size <= BROADCAST_MAX_VALUES else codes
+            df = df.join(codes, df[c] == F.col("_value"), "left") \
+                .withColumn(out, F.coalesce("_code", F.lit(0)).cast("int")).drop("_value", "_code")
         return df
 
     def transform(self, df: DataFrame) -> DataFrame:
@@ -113,14 +134,14 @@ class FeatureTransform:
             df = df.withColumn(f"{c}_z", z)
         return df
 
-    def vocabulary_table(self, spark: SparkSession) -> DataFrame:
+    def save(self, path: str) -> None:
+        """Write means, deviations and vocabularies under a new folder."""
         st = self._require()
-        rows = [(feat, value, i) for feat in CATEGORIES for i, value in enumerate(st.vocabularies.get(feat, []))]
-        return spark.createDataFrame(rows, "feature string, value string, code int")
-
-    def to_json(self) -> str:
-        return json.dumps(asdict(self._require()))
+        spark = self.vocabulary.sparkSession
+        self.vocabulary.write.parquet(f"{path}/vocabulary")
+        spark.createDataFrame([(json.dumps(asdict(st)),)], "state string").coalesce(1).write.text(f"{path}/state")
 
     @classmethod
-    def from_json(cls, text: str) -> "FeatureTransform":
-        return cls(FeatureState(**json.loads(text)))
+    def load(cls, spark: SparkSession, path: str) -> "FeatureTransform":
+        state = FeatureState(**json.loads(spark.read.text(f"{path}/state").first()[0]))
+        return cls(state, spark.read.schema(VOCABULARY_SCHEMA).parquet(f"{path}/vocabulary"))

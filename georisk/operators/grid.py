@@ -28,6 +28,8 @@ FIVE_TIER_ZONES = ["safe", "low_risk", "medium_risk", "high_risk", "critical"]
 # Cells up to this count are broadcast to lookups; beyond it lookups shuffle.
 BROADCAST_MAX_CELLS = 1_000_000
 
+LOOKUP_COPIES = 32  # of the cell table in such a shuffle
+
 CELL_TABLE_SCHEMA = ("grid_lat bigint, grid_lon bigint, crime_count bigint, avg_severity double, max_severity int, "
                      "center_lat double, center_lon double, raw_score double, risk_score double, risk_zone string")
 CELL_COLUMNS = ["grid_lat", "grid_lon", "crime_count", "avg_severity", "max_severity",
@@ -192,6 +194,33 @@ def score_cells(cells: DataFrame) -> DataFrame:
     return scored.withColumn("risk_score", score)
 
 
+def severity_from_sums(sums: DataFrame) -> DataFrame:
+    """crime_count, avg_severity and max_severity in place of their sums n, sev_sum, sev_n and sev_max."""
+    return sums.withColumnsRenamed({"n": "crime_count", "sev_max": "max_severity"}) \
+        .withColumn("avg_severity", F.try_divide(F.col("sev_sum").cast("double"), F.col("sev_n"))).drop("sev_sum", "sev_n")
+
+
+def score_groups(cells: DataFrame, group: list[str]) -> DataFrame:
+    """``score_cells`` within groups of cells, for groups that are few, such as months.
+
+    Every group's moments are one aggregated row, so a large group is never gathered in one task.
+    ``cells`` should be materialized: it is read three times.
+    """
+    measures = ["crime_count", "avg_severity", "max_severity"]
+    stats = cells.groupBy(*group).agg(*[F.struct(F.avg(m).alias("mean"), F.stddev_pop(m).alias("std"), F.min(m).alias("lo"),
+                                                 F.max(m).alias("hi")).alias(f"_{m}") for m in measures])
+
+    def z(m: str) -> Column:
+        s = F.col(f"_{m}")
+        return F.when((s["lo"] < s["hi"]) & F.col(m).isNotNull(), F.try_divide(F.col(m) - s["mean"], s["std"])).otherwise(0.0)
+
+    raw = sum((F.lit(w) * F.coalesce(z(m), F.lit(0.0)) for m, w in zip(measures, SCORE_WEIGHTS)), F.lit(0.0))
+    scored = cells.join(F.broadcast(stats), group).withColumn("_raw", raw).drop(*[f"_{m}" for m in measures])
+    spread = scored.groupBy(*group).agg(F.min("_raw").alias("_lo"), F.max("_raw").alias("_hi"))
+    score = F.when(F.col("_hi") > F.col("_lo"), (F.col("_raw") - F.col("_lo")) / (F.col("_hi") - F.col("_lo"))).otherwise(0.0)
+    return scored.join(F.broadcast(spread), group).withColumn("risk_score", score).drop("_raw", "_lo", "_hi")
+
+
 def zone_of(score="risk_score", tiers: str = THREE_TIER) -> Column:
     """Zone from the score rounded to 6 places; lower bounds are inclusive."""
     s = F.round(F.col(score) if isinstance(score, str) else score, 6)
@@ -203,6 +232,18 @@ def zone_of(score="risk_score", tiers: str = THREE_TIER) -> Column:
     raise ValueError(f"unknown tier scheme: {tiers}")
 
 
+def join_spread(rows: DataFrame, table: DataFrame, keys: list[str], copies: int = LOOKUP_COPIES) -> DataFrame:
+    """Left join to a table of unique keys, by a shuffle that spreads the rows of a frequent key.
+
+    The table is repeated ``copies`` times and each row meets one copy, chosen by a hash of the
+    row. Rows without a key match nothing and are dealt out by their hash alone.
+    """
+    own = F.xxhash64(*[f.name for f in rows.schema if "map" not in f.dataType.simpleString()])
+    left = rows.withColumn("_copy", F.when(F.greatest(*[F.isnull(k) for k in keys]), own).otherwise(F.pmod(own, F.lit(copies))))
+    right = table.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1)).cast("array<bigint>")))
+    return left.join(right, [*keys, "_copy"], "left").drop("_copy")
+
+
 def _spec_path(path: str) -> str:
     return f"{path.rstrip('/')}/spec"
 
@@ -218,13 +259,9 @@ class RiskGrid:
     # -- building -----------------------------------------------------------------
     @classmethod
     def build(cls, spark: SparkSession, incidents: DataFrame, path: str, tiers: str = THREE_TIER,
-              compat: bool = False, with_types: bool = True,
-              cell_degrees: float = DEFAULT_CELL_DEGREES) -> "RiskGrid":
+              compat: bool = False, cell_degrees: float = DEFAULT_CELL_DEGREES) -> "RiskGrid":
         spec = fit_spec(incidents, cell_degrees)
-        assigned = None if spec is None else assign_cells(incidents, spec, compat)
-        if with_types and spec is not None:
-            type_lists(assigned).write.parquet(f"{path.rstrip('/')}/types")
-        stats = None if spec is None else aggregate_cells(assigned)
+        stats = None if spec is None else aggregate_cells(assign_cells(incidents, spec, compat))
         return cls.from_cell_stats(spark, stats, spec, path, tiers, compat)
 
     @classmethod
@@ -251,7 +288,7 @@ class RiskGrid:
         """The same scored cells classified with another tier scheme (no re-aggregation).
 
         Scores do not depend on the tier scheme, so only the zone column is
-        recomputed; type lists are not carried over.
+        recomputed.
         """
         spark = base.spark
         cells = base.cells().withColumn("risk_zone", zone_of("risk_score", tiers))
@@ -276,12 +313,12 @@ class RiskGrid:
     def cells(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.path.rstrip('/')}/cells")
 
-    def typed_cells(self) -> DataFrame:
-        """Cells with their type lists, which only a grid built ``with_types`` has."""
+    def typed_cells(self, incidents: DataFrame) -> DataFrame:
+        """Cells with the type lists of the incidents the grid was built from."""
         if self.spec is None:
             return self.cells().withColumn("crime_types", F.lit(None).cast("array<string>"))
-        return self.cells().join(self.spark.read.parquet(f"{self.path.rstrip('/')}/types"), ["grid_lat", "grid_lon"],
-                                 "left")
+        types = type_lists(assign_cells(incidents, self.spec, self.compat))
+        return self.cells().join(types, ["grid_lat", "grid_lon"], "left")
 
     def lookup_cells(self) -> DataFrame:
         """Lean cells for joins, broadcast when the cell count allows it."""
@@ -307,7 +344,8 @@ class RiskGrid:
         cells = self.lookup_cells().select(
             "grid_lat", "grid_lon", F.col("risk_zone").alias("_zone"),
             F.col("risk_score").alias("_score"), F.col("crime_count").alias("_count"))
-        joined = pts.join(cells, ["grid_lat", "grid_lon"], "left")
+        joined = (pts.join(cells, ["grid_lat", "grid_lon"], "left") if self.n_cells <= BROADCAST_MAX_CELLS
+                  else join_spread(pts, cells, ["grid_lat", "grid_lon"]))
         return (joined
                 .withColumn("risk_zone", F.coalesce("_zone", F.lit("unknown")))
                 .withColumn("risk_score", F.coalesce("_score", F.lit(0.0)))

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from georisk.functions.geo import usable
 from georisk.functions.incident import utc_text
-from georisk.operators.grid import RiskGrid
+from georisk.operators.grid import BROADCAST_MAX_CELLS, RiskGrid, join_spread
 
 ALERT_TYPE = "high_risk_area"
 ALERT_STRUCT = "array<struct<point_index:int,message:string,latitude:double,longitude:double>>"
@@ -92,3 +93,32 @@ def journey_summary(journeys: DataFrame, grid: RiskGrid) -> DataFrame:
     tracked = track_journeys(journeys.where(F.col("locations").isNotNull()), grid)
     return tracked.select("journey_id", "user_id", "total_points", "high_risk_points", "medium_risk_points",
                           "safe_points", "unknown_points")
+
+
+ENDS = ["start_grid_lat", "start_grid_lon", "end_grid_lat", "end_grid_lon"]
+
+
+def journey_risks(journeys: DataFrame, grid: RiskGrid) -> DataFrame:
+    """Cells of the first and last usable point and the mean risk, for journeys that end in another cell."""
+    points = explode_points(journeys).select("journey_id", "point_index", F.col("p.latitude").alias("latitude"),
+                                             F.col("p.longitude").alias("longitude"))
+    located = grid.locate(points.where(usable("latitude") & usable("longitude")))
+    cell = F.struct("grid_lat", "grid_lon")
+    ends = located.groupBy("journey_id").agg(F.min_by(cell, "point_index").alias("a"), F.max_by(cell, "point_index").alias("b"),
+                                             F.round(F.avg("risk_score"), 6).alias("journey_risk"))
+    return ends.where(F.col("a") != F.col("b")).select(
+        "journey_id", *[F.col(f"{end}.{c}").alias(name) for name, (end, c) in zip(
+            ENDS, [("a", "grid_lat"), ("a", "grid_lon"), ("b", "grid_lat"), ("b", "grid_lon")])], "journey_risk")
+
+
+def safer_journeys(risks: DataFrame) -> DataFrame:
+    """Adds to each journey the least risky one between the same cells. ``risks`` should be materialized: it is read twice.
+
+    The choice is one pre-aggregated row per pair of cells, so the journeys of a busy pair never meet.
+    """
+    best = risks.groupBy(*ENDS).agg((F.count(F.lit(1)) - 1).alias("alternatives"),
+                                    F.min(F.struct("journey_risk", "journey_id")).alias("best"))
+    best = best.select(*ENDS, "alternatives", F.col("best.journey_id").alias("safest_journey_id"),
+                       F.col("best.journey_risk").alias("safest_risk"))
+    few = best.count() <= BROADCAST_MAX_CELLS
+    return risks.join(F.broadcast(best), ENDS) if few else join_spread(risks, best, ENDS)

@@ -1,7 +1,7 @@
 """Random-forest risk classifier: fit, score, cross-validate, save and load by version.
 
 A saved version is a folder holding the forest (MLlib format) and the fitted
-feature state (one JSON record), so a loaded model featurizes new rows
+feature state (one JSON record and the vocabularies), so a loaded model featurizes new rows
 exactly as at training time. Versions are numbered through an append-only
 registry table, which is also how the latest version is found.
 """
@@ -90,8 +90,7 @@ class RiskModel:
         # registered leaves its files behind instead of blocking the version.
         path = f"{root.rstrip('/')}/v{version}-{uuid.uuid4().hex[:8]}"
         self.forest.write().save(f"{path}/forest")
-        spark.createDataFrame([(self.features.to_json(),)], "state string").coalesce(1) \
-            .write.text(f"{path}/feature_state")
+        self.features.save(f"{path}/features")
         spark.createDataFrame([(version, path, note)], "version long, path string, note string") \
             .withColumn("created_at", F.current_timestamp()) \
             .write.mode("append").parquet(f"{root.rstrip('/')}/registry")
@@ -99,8 +98,7 @@ class RiskModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "RiskModel":
-        state = spark.read.text(f"{path.rstrip('/')}/feature_state").first()[0]
-        return cls(FeatureTransform.from_json(state),
+        return cls(FeatureTransform.load(spark, f"{path.rstrip('/')}/features"),
                    RandomForestClassificationModel.load(f"{path.rstrip('/')}/forest"))
 
 
@@ -116,14 +114,6 @@ def next_version(spark: SparkSession, root: str) -> int:
     return int(top or 0) + 1
 
 
-def latest_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
-    reg = _registry(spark, root)
-    if reg is None:
-        return None
-    row = reg.orderBy(F.desc("version")).select("version", "path").first()
-    return (int(row["version"]), row["path"]) if row else None
-
-
 def cross_validate(matrix: DataFrame, label: str = "risk_label", fold_col: str = "fold", folds: int = 5,
                    parallel: int = 5) -> list[dict]:
     """Fit a fresh forest on all folds but one and score the held-out fold, for each fold.

@@ -1,7 +1,7 @@
 """Shared inputs of the jobs: the incident table and the built grids.
 
-A grid is built once per session, input folder and variant, written under
-the shared working folder, and reloaded from there by every later lookup.
+The three-tier grid is a saved version that every process loads while the
+incident records stay the same. Its variants are derived once per session.
 """
 
 from __future__ import annotations
@@ -9,12 +9,14 @@ from __future__ import annotations
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from georisk.operators.grid import THREE_TIER, RiskGrid
 from georisk.session import new_run_dir
-from georisk.sources.tables import read_table, table_state
+from georisk.sources.saved import SavedVersions
+from georisk.sources.tables import read_table, table_files
 
-_LOCK = threading.Lock()
+_LOCK = threading.RLock()
 _GRIDS: dict[tuple, RiskGrid] = {}
 
 
@@ -22,24 +24,25 @@ def incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "crime_records")
 
 
-def grid_for(spark: SparkSession, data_dir: str, tiers: str = THREE_TIER, compat: bool = False,
-             with_types: bool = False) -> RiskGrid:
-    """The grid over ``data_dir``'s incident records, built once in this session for the same input files."""
-    app = spark.sparkContext.applicationId
-    folder = (data_dir.rstrip("/"), table_state(spark, data_dir, "crime_records"))
-    key = (app, folder, tiers, compat, with_types)
+def save_grid(spark: SparkSession, data_dir: str, state: dict) -> tuple[RiskGrid, int]:
+    """Build the three-tier grid and put it into use as a new version."""
+    grid = RiskGrid.build(spark, incidents(spark, data_dir), new_run_dir(spark, "grid"))
+    rows = grid.cells().agg(F.sum("crime_count")).first()[0] or 0
+    return grid, SavedVersions(spark, data_dir).add("grid", grid.path, state, rows)
+
+
+def grid_for(spark: SparkSession, data_dir: str, tiers: str = THREE_TIER, compat: bool = False) -> RiskGrid:
+    """The grid over ``data_dir``'s incident records: the saved version if it is current, else a new one."""
+    files = table_files(spark, data_dir, "crime_records")
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), files, tiers, compat)
     with _LOCK:
-        grid = _GRIDS.get(key)
-        if grid is None and not with_types:
-            # A grid with type lists serves lookups too; they never read the lists.
-            grid = _GRIDS.get((app, folder, tiers, compat, True))
-        if grid is None:
-            path = new_run_dir(spark, f"grid-{tiers}{'-compat' if compat else ''}")
-            same_scores = [g for (a, f, t, c, w), g in _GRIDS.items() if a == app and f == folder and c == compat]
-            if same_scores and not with_types:
-                grid = RiskGrid.rezoned(same_scores[0], path, tiers)
+        if key not in _GRIDS:
+            if compat:
+                _GRIDS[key] = RiskGrid.build(spark, incidents(spark, data_dir), new_run_dir(spark, "grid-compat"), tiers, compat)
+            elif tiers != THREE_TIER:
+                _GRIDS[key] = RiskGrid.rezoned(grid_for(spark, data_dir), new_run_dir(spark, f"grid-{tiers}"), tiers)
             else:
-                grid = RiskGrid.build(spark, incidents(spark, data_dir), path, tiers=tiers,
-                                      compat=compat, with_types=with_types)
-        _GRIDS[key] = grid
-        return grid
+                versions = SavedVersions(spark, data_dir)
+                found = versions.current("grid", files)
+                _GRIDS[key] = RiskGrid.load(spark, found["path"]) if found else save_grid(spark, data_dir, versions.state())[0]
+        return _GRIDS[key]

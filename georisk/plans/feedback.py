@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from georisk.functions.geo import usable
 from georisk.operators import feedback as FB
 from georisk.operators.features import model_rows, with_raw_features
 from georisk.operators.model import RiskModel
-from georisk.plans.common import incidents
+from georisk.plans.common import grid_for, incidents
 from georisk.session import new_run_dir
+from georisk.sources.saved import service_dir
 from georisk.sources.tables import read_table
 
 
@@ -66,13 +68,28 @@ def retrain(spark: SparkSession, store: FB.FeedbackStore, history: DataFrame, pe
 
 
 def mark_processed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retrain over the current pending feedback and return the ledger rows it recorded."""
-    store = _ingested_store(spark, data_dir, "feedback")
-    frozen = f"{store.root}/pending_snapshot"
+    """Retrain over the pending feedback, if there is any, and return the ledger's rows of all handled documents.
+
+    The ledger lasts from run to run, so a second run finds nothing pending and adds no row.
+    """
+    store = FB.FeedbackStore(spark, f"{service_dir(spark, data_dir)}/feedback")
+    store.ingest(_feedback(spark, data_dir))
+    frozen = new_run_dir(spark, "pending")
     store.pending().write.parquet(frozen)
-    _, marked = retrain(spark, store, incidents(spark, data_dir), spark.read.parquet(frozen),
-                        f"{store.root}/models")
-    return marked.select("feedback_id", "outcome", F.to_timestamp("processed_at").alias("processed_at"))
+    pending = spark.read.parquet(frozen)
+    if pending.limit(1).count():
+        retrain(spark, store, incidents(spark, data_dir), pending, f"{store.root}/models")
+    return store.ledger().where(F.col("outcome") != "seeded") \
+        .select("feedback_id", "outcome", F.to_timestamp("processed_at").alias("processed_at"))
+
+
+def feedback_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells outside the high-risk zone that users report as unsafe, with how many reports say so and how many do not."""
+    reports = _feedback(spark, data_dir).where(usable("lat") & usable("lon"))
+    located = grid_for(spark, data_dir).locate(reports.select("feedback", "lat", "lon"), "lat", "lon")
+    return located.where(F.col("risk_zone") != "high_risk").groupBy("grid_lat", "grid_lon", "risk_zone", "risk_score", "crime_count").agg(
+        F.count_if(F.col("feedback") == "Bad").alias("bad_reports"), F.count_if(F.col("feedback") == "Good").alias("good_reports")) \
+        .where("bad_reports > 0")
 
 
 # Reference SQL (DuckDB dialect, tables as views under their names) stating the same results.
@@ -123,3 +140,17 @@ SELECT crime_id, crime_type, location, latitude, longitude, date_str, time_str,
 FROM crime_records
 UNION ALL
 SELECT * FROM ({FEEDBACK_TO_INCIDENTS_SQL})"""
+
+
+def _feedback_blind_spots_sql() -> str:
+    from georisk.plans.spatial import _located_sql
+    reports = """
+SELECT id AS lookup_id, feedback, lat AS latitude, lon AS longitude FROM safety_feedback
+WHERE lat IS NOT NULL AND NOT isnan(lat) AND lon IS NOT NULL AND NOT isnan(lon)"""
+    return f"""
+SELECT grid_lat, grid_lon, risk_zone, risk_score, crime_count, count(*) FILTER (WHERE feedback = 'Bad') AS bad_reports,
+       count(*) FILTER (WHERE feedback = 'Good') AS good_reports
+FROM ({_located_sql(reports)}) WHERE risk_zone <> 'high_risk' GROUP BY ALL HAVING bad_reports > 0"""
+
+
+FEEDBACK_BLIND_SPOTS_SQL = _feedback_blind_spots_sql()

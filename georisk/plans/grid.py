@@ -16,8 +16,8 @@ GRID_COLUMNS = ["grid_lat", "grid_lon", "crime_count", "avg_severity", "max_seve
 
 def risk_grid_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored three-tier grid, written as a table; rows are the table read back."""
-    grid = grid_for(spark, data_dir, G.THREE_TIER, with_types=True)
-    return grid.typed_cells().select(*G.CELL_COLUMNS)
+    grid = grid_for(spark, data_dir, G.THREE_TIER)
+    return grid.typed_cells(incidents(spark, data_dir)).select(*G.CELL_COLUMNS)
 
 
 def risk_grid_five_tier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,8 +45,8 @@ def assign_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cell_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    grid = grid_for(spark, data_dir, G.THREE_TIER, with_types=True)
-    return grid.typed_cells().select("grid_lat", "grid_lon", "crime_count", "avg_severity", "max_severity",
+    grid = grid_for(spark, data_dir, G.THREE_TIER)
+    return grid.typed_cells(incidents(spark, data_dir)).select("grid_lat", "grid_lon", "crime_count", "avg_severity", "max_severity",
                                      "crime_types", "center_lat", "center_lon")
 
 
@@ -168,9 +168,9 @@ def export_grid(spark: SparkSession, data_dir: str, fmt: str = "CSV") -> DataFra
     """Export the three-tier grid to a new folder and return the files read back."""
     if fmt.lower() not in EXPORT_FORMATS:
         raise ValueError(f"unsupported export format: {fmt!r}; use CSV or JSON")
-    grid = grid_for(spark, data_dir, G.THREE_TIER, with_types=True)
+    grid = grid_for(spark, data_dir, G.THREE_TIER)
     out = new_run_dir(spark, "grid-export")
-    kind = write_grid(grid.typed_cells(), out, fmt)
+    kind = write_grid(grid.typed_cells(incidents(spark, data_dir)), out, fmt)
     return read_exported_grid(spark, out, kind)
 
 

@@ -41,6 +41,14 @@ def journey_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     return track_and_write(spark, _journeys(spark, data_dir), grid, new_run_dir(spark, "journeys"))
 
 
+def safer_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every journey the least risky recorded one between the same start and end cells."""
+    path = new_run_dir(spark, "journey-risks")
+    J.journey_risks(_journeys(spark, data_dir), grid_for(spark, data_dir)).write.parquet(path)
+    return J.safer_journeys(spark.read.parquet(path)).select(
+        "journey_id", *J.ENDS, "journey_risk", "alternatives", "safest_journey_id", "safest_risk")
+
+
 # Reference SQL (DuckDB dialect, tables as views under their names) stating the same results.
 
 def _journey_summary_sql() -> str:
@@ -106,3 +114,25 @@ SELECT j.journey_id, coalesce(j.user_id, 'anonymous') AS user_id,
        CASE WHEN j.locations IS NOT NULL THEN coalesce(agg.unknown_points, 0) END AS unknown_points,
        CASE WHEN j.locations IS NOT NULL THEN coalesce(agg.alerts, []) END AS alerts
 FROM journeys j LEFT JOIN agg ON j.journey_id = agg.journey_id"""
+
+
+def _safer_journeys_sql() -> str:
+    from georisk.plans.spatial import _located_sql
+    points = """
+SELECT journey_id AS lookup_id, i, locations[i].latitude AS latitude, locations[i].longitude AS longitude
+FROM (SELECT journey_id, locations, unnest(range(1, len(locations) + 1)) AS i FROM journeys)
+WHERE locations[i].latitude IS NOT NULL AND NOT isnan(locations[i].latitude)
+  AND locations[i].longitude IS NOT NULL AND NOT isnan(locations[i].longitude)"""
+    return f"""
+WITH j AS (
+  SELECT lookup_id AS journey_id, arg_min(grid_lat, i) AS start_grid_lat, arg_min(grid_lon, i) AS start_grid_lon,
+         arg_max(grid_lat, i) AS end_grid_lat, arg_max(grid_lon, i) AS end_grid_lon, round(avg(risk_score), 6) AS journey_risk
+  FROM ({_located_sql(points)}) GROUP BY 1)
+SELECT *, count(*) OVER pair - 1 AS alternatives, first_value(journey_id) OVER best AS safest_journey_id,
+       first_value(journey_risk) OVER best AS safest_risk
+FROM j WHERE (start_grid_lat, start_grid_lon) <> (end_grid_lat, end_grid_lon)
+WINDOW pair AS (PARTITION BY start_grid_lat, start_grid_lon, end_grid_lat, end_grid_lon),
+       best AS (PARTITION BY start_grid_lat, start_grid_lon, end_grid_lat, end_grid_lon ORDER BY journey_risk, journey_id)"""
+
+
+SAFER_JOURNEYS_SQL = _safer_journeys_sql()

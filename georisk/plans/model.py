@@ -1,10 +1,10 @@
 """Training jobs: features, split, forest, evaluation, cross-validation, scoring and persistence.
 
-``train_for`` runs the whole training once per session and input folder:
-profile, split, fit the features on the train split, fit the forest,
-evaluate on the test split, cross-validate on the test folds, save the model
-as a new version and write the evaluation record. The other jobs read what
-it wrote.
+``train_for`` gives the saved model of the incident records, whichever process
+trained it. If the records have changed, it trains anew: profile, split, fit the
+features on the train split, fit the forest, evaluate on the test split,
+cross-validate on the test folds, write the evaluation record and save all of it
+as a new version. The other jobs read what it wrote.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ from georisk.operators.split import stratified_split as _split
 from georisk.plans.common import incidents
 from georisk.plans.profile import incident_profile
 from georisk.session import new_run_dir
-from georisk.sources.tables import table_state
+from georisk.sources.saved import SavedVersions
+from georisk.sources.tables import table_files
 
 _LOCK = threading.Lock()
 _RUNS: dict[tuple, "TrainingRun"] = {}
@@ -34,7 +35,6 @@ _RUNS: dict[tuple, "TrainingRun"] = {}
 class TrainingRun:
     run_dir: str
     model: RiskModel
-    version: int
     model_path: str
     train_rows: int
     test_rows: int
@@ -64,7 +64,7 @@ def split_rows(inc: DataFrame) -> DataFrame:
     return _split(FT.with_raw_features(FT.model_rows(inc)))
 
 
-def train(spark: SparkSession, inc: DataFrame, run_dir: str, profile: bool = True) -> TrainingRun:
+def train(spark: SparkSession, inc: DataFrame, run_dir: str) -> TrainingRun:
     """Train, evaluate, cross-validate and save; every intermediate table is written under ``run_dir``."""
     split_rows(inc).write.parquet(f"{run_dir}/split")
     split = spark.read.parquet(f"{run_dir}/split")
@@ -81,23 +81,34 @@ def train(spark: SparkSession, inc: DataFrame, run_dir: str, profile: bool = Tru
         cv = folds.result()
     forest_scores(model.forest, test_matrix).write.parquet(f"{run_dir}/test_scores")
     counts = M.prediction_counts(spark.read.parquet(f"{run_dir}/test_scores")).first().asDict()
-    version, path = model.save(spark, f"{run_dir}/models", note="initial training")
+    _, path = model.save(spark, f"{run_dir}/models", note="initial training")
     n = split.groupBy("split").count().collect()
     sizes = {r["split"]: r["count"] for r in n}
-    run = TrainingRun(run_dir, model, version, path, sizes.get("train", 0), sizes.get("test", 0), counts, cv)
+    run = TrainingRun(run_dir, model, path, sizes.get("train", 0), sizes.get("test", 0), counts, cv)
     evaluation_record(spark, run).coalesce(1).write.json(f"{run_dir}/evaluation")
     return run
 
 
+def save_training(spark: SparkSession, data_dir: str, state: dict) -> tuple[TrainingRun, int]:
+    """Profile the incidents, train on them and put the model into use as a new version."""
+    run_dir = new_run_dir(spark, "training")
+    incident_profile(spark, data_dir).write.parquet(f"{run_dir}/profile")
+    run = train(spark, incidents(spark, data_dir), run_dir)
+    details = {k: v for k, v in run.__dict__.items() if k != "model"}
+    return run, SavedVersions(spark, data_dir).add("model", run.model_path, state, run.train_rows + run.test_rows, details)
+
+
 def train_for(spark: SparkSession, data_dir: str) -> TrainingRun:
-    """The training run over ``data_dir``, done once in this session for the same input files."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), table_state(spark, data_dir, "crime_records"))
+    """The training run over ``data_dir``'s incident records: the saved version if it is current, else a new one."""
+    files = table_files(spark, data_dir, "crime_records")
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), files)
     with _LOCK:
-        run = _RUNS.get(key)
-        if run is None:
-            run = train(spark, incidents(spark, data_dir), new_run_dir(spark, "training"))
-            _RUNS[key] = run
-        return run
+        if key not in _RUNS:
+            versions = SavedVersions(spark, data_dir)
+            found = versions.current("model", files)
+            _RUNS[key] = TrainingRun(model=RiskModel.load(spark, found["path"]), **found["details"]) if found \
+                else save_training(spark, data_dir, versions.state())[0]
+        return _RUNS[key]
 
 
 def evaluation_record(spark: SparkSession, run: TrainingRun) -> DataFrame:
@@ -125,13 +136,16 @@ EVALUATION_SCHEMA = ("accuracy double, report array<struct<class_name:string,pre
 
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = FT.with_raw_features(FT.model_rows(incidents(spark, data_dir)))
-    return FT.FeatureTransform().fit(rows).vocabulary_table(spark)
+    ft = FT.FeatureTransform().fit(rows)
+    ft.save(new_run_dir(spark, "features"))
+    return ft.vocabulary
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 features and label of every usable incident, with the transform fitted on all of them."""
     rows = FT.with_raw_features(FT.model_rows(incidents(spark, data_dir)))
     ft = FT.FeatureTransform().fit(rows)
+    ft.save(new_run_dir(spark, "features"))
     return ft.transform(rows).select("crime_id", *FT.MATRIX_COLUMNS, "risk_label")
 
 
@@ -142,7 +156,6 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train end to end; one row of split sizes, test counts, accuracy and fold statistics."""
     run = train_for(spark, data_dir)
-    incident_profile(spark, data_dir)
     c = run.counts
     return spark.createDataFrame(
         [(run.train_rows, run.test_rows, float(run.accuracy), c["tn"], c["fp"], c["fn"], c["tp"],

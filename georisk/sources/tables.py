@@ -130,11 +130,11 @@ def stream_files(spark: SparkSession, path: str, name: str, fmt: str = "parquet"
     raise ValueError(f"unsupported stream format: {fmt}")
 
 
-def table_state(spark: SparkSession, data_dir: str, name: str) -> int:
-    """A number that changes with the table's files: their paths, sizes and times of change."""
-    files = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)).select(
-        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
-    return files.agg(F.bit_xor(F.xxhash64("file_path", "file_size", "file_modification_time"))).first()[0] or 0
+def table_files(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A text that changes with the table's files: their paths, sizes and times of change. Reads the file list only."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table_path(data_dir, name))
+    row = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    return f"{row[0]}:{row[1]}"
 
 
 def read_incidents(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

@@ -53,3 +53,11 @@ def read_current(spark: SparkSession, table_dir: str, schema=None) -> DataFrame:
         raise FileNotFoundError(f"no published version under {table_dir}")
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(path)
+
+
+def append_new(rows: DataFrame, table_dir: str, keys: list[str]) -> None:
+    """Append the rows whose keys the table does not have yet, so that a rerun adds nothing."""
+    have = if_written(lambda: rows.sparkSession.read.schema(rows.schema).parquet(table_dir))
+    if have is not None:
+        rows = rows.join(have.select(*keys), keys, "left_anti")
+    rows.write.mode("append").parquet(table_dir)
