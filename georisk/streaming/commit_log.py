@@ -38,8 +38,8 @@ class CommitLog:
         # The letter keeps an id such as 12345678e1234567 from being read as a number.
         return f"{self.root}/{table}/batch_id={batch_id}/attempt=a-{attempt}"
 
-    def write(self, df: DataFrame, table: str, batch_id: int, attempt: str) -> None:
-        df.write.parquet(self.folder(table, batch_id, attempt))
+    def write(self, df: DataFrame, table: str, batch_id: int, attempt: str, *parts: str) -> None:
+        df.write.partitionBy(*parts).parquet(self.folder(table, batch_id, attempt))
 
     def commit(self, batch_id: int, attempt: str, note: str = "") -> None:
         self.spark.createDataFrame([(batch_id, attempt, note)], COMMIT_SCHEMA).coalesce(1) \
