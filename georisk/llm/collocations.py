@@ -26,6 +26,7 @@ without frequent phrases gives no row.
 
 from __future__ import annotations
 
+import pickle
 import zlib
 from collections.abc import Iterator
 from functools import cached_property
@@ -44,7 +45,7 @@ TOP = 2000
 ABSORBED_PERCENT = 80  # a phrase goes if a longer one around it occurs this often in comparison
 
 LEVELS = [(1,), (2,), (3, 4)]  # phrase lengths that one pass counts in buckets
-BUCKET_BITS = 28  # a bitmap of 32 MB
+BUCKET_BITS = 27  # a bitmap of 16 MB
 TRIE_PHRASES = 250_000
 TRIES_AT_ONCE = 8
 CHUNK_BYTES = 250_000
@@ -160,15 +161,19 @@ def _summed(parts: Iterator[np.ndarray]) -> Iterator[pd.DataFrame]:
         yield from counted()
 
 
+def _buckets(h: np.ndarray) -> np.ndarray:
+    return (h >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
+
+
 def _phrases(chunk: Chunk, bitmap: np.ndarray, levels: list[tuple]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each phrase length of ``levels``: length, first words, buckets and whether the bitmap has the buckets."""
+    """For each phrase length of ``levels``: length, first words, hashes and whether the bitmap has their buckets."""
     frequent, level = np.ones(len(chunk.starts), bool), 0
     for lengths in levels:
         for words in lengths:
             first, h = chunk.hashes(words, frequent, level)
-            bucket = (h >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
+            bucket = _buckets(h)
             hit = (bitmap[bucket >> 3] >> (bucket & 7) & 1).astype(bool)
-            yield words, first, bucket, hit
+            yield words, first, h, hit
         if len(lengths) == 1:
             frequent, level = np.zeros(len(chunk.starts), bool), words
             frequent[first[hit]] = True
@@ -181,7 +186,7 @@ def frequent_buckets(texts: DataFrame, min_count: int) -> np.ndarray:
         known = texts.sparkSession.sparkContext.broadcast(bitmap)
 
         def counted(frames: Iterator[pd.DataFrame], known=known, levels=LEVELS[:done + 1]) -> Iterator[pd.DataFrame]:
-            return _summed(bucket for chunk in _chunks(frames) for words, _, bucket, _ in _phrases(chunk, known.value, levels)
+            return _summed(_buckets(h) for chunk in _chunks(frames) for words, _, h, _ in _phrases(chunk, known.value, levels)
                            if words in levels[-1])
 
         # Bits are set on the executors; the driver gets one short bitmap per range of buckets.
@@ -205,8 +210,9 @@ def candidates(texts: DataFrame, bitmap: np.ndarray) -> DataFrame:
         seen: dict[str, set[bytes]] = {}
         for chunk in _chunks(frames):
             data, found = chunk.text.tobytes(), set()
-            for words, first, _, hit in _phrases(chunk, known.value, LEVELS):
-                first = first[hit]
+            for words, first, h, hit in _phrases(chunk, known.value, LEVELS):
+                # One place per hash: should two phrases of a chunk share all 64 bits, other chunks still have both.
+                first = first[hit][np.unique(h[hit], return_index=True)[1]]
                 found.update([data[a:b] for a, b in zip(chunk.starts[first].tolist(), chunk.ends[first + words - 1].tolist())])
             old = seen.setdefault(chunk.lang, set())
             new = found - old
@@ -325,32 +331,33 @@ def _first_word_share(n: int):
     return F.pandas_udf(shares, "int")("phrase")
 
 
-def _count_phrases(texts: DataFrame, found: DataFrame, shares: range, n: int) -> DataFrame:
-    """(lang, phrase, n) of the candidates in these of ``n`` shares, counted in one pass with a trie for each."""
-    spark = texts.sparkSession
-    tries, names = {}, spark.createDataFrame([], "share int, key long, lang string, phrase string")
-    for share in shares:
-        phrases = found.where(F.col("share") == share).toPandas()
-        if len(phrases):
-            keys = sorted(_key(lang, phrase) for lang, phrase in zip(phrases["lang"], phrases["phrase"]))
-            tries[share] = spark.sparkContext.broadcast(Trie(keys))
-            parts = [k.decode().rsplit("\n", 1) for k in keys]
-            names = names.unionByName(saved(spark.createDataFrame(pd.DataFrame({
-                "key": np.arange(len(keys)), "lang": [p[0] for p in parts], "phrase": [p[1] for p in parts]}))
-                .withColumn("share", F.lit(share))))
+def _build_trie(phrases: pd.DataFrame) -> pd.DataFrame:
+    """The phrases of a share with their number in its trie, and the trie in the first row."""
+    keys = sorted(_key(lang, phrase) for lang, phrase in zip(phrases["lang"], phrases["phrase"]))
+    parts = [k.decode().rsplit("\n", 1) for k in keys]
+    return pd.DataFrame({"share": phrases["share"].iloc[0], "key": np.arange(len(keys)), "lang": [p[0] for p in parts],
+                         "phrase": [p[1] for p in parts], "trie": [pickle.dumps(Trie(keys)), *[None] * (len(keys) - 1)]})
+
+
+def _count_phrases(texts: DataFrame, found: DataFrame, n: int) -> DataFrame:
+    """(lang, phrase, n) of candidates in some of ``n`` shares, counted in one pass with a trie for each share."""
+    built = saved(found.groupBy("share").applyInPandas(_build_trie, "share int, key long, lang string, phrase string, trie binary"))
+    tries = {r["share"]: texts.sparkSession.sparkContext.broadcast(r["trie"])
+             for r in built.where(F.col("trie").isNotNull()).select("share", "trie").toLocalIterator()}
 
     def counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = {share: np.zeros(shared.value.key.max() + 1, np.int64) for share, shared in tries.items()}
+        own = {share: pickle.loads(packed.value) for share, packed in tries.items()}
+        counts = {share: np.zeros(trie.key.max() + 1, np.int64) for share, trie in own.items()}
         for chunk in _chunks(frames):
-            own = chunk.shares(n)
-            for share, shared in tries.items():
-                shared.value.count(chunk, chunk.starts[own == share], counts[share])
+            shares = chunk.shares(n)
+            for share, trie in own.items():
+                trie.count(chunk, chunk.starts[shares == share], counts[share])
         for share, all_counts in counts.items():
             key = np.flatnonzero(all_counts)
             yield pd.DataFrame({"share": np.int32(share), "key": key, "n": all_counts[key]})
 
     sums = texts.mapInPandas(counted, "share int, key long, n long").groupBy("share", "key").agg(F.sum("n").alias("n"))
-    return names.join(sums, ["share", "key"]).select("lang", "phrase", "n")
+    return built.join(sums, ["share", "key"]).select("lang", "phrase", "n")
 
 
 def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
@@ -363,7 +370,7 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     found = saved(found.withColumn("share", _first_word_share(n))) if n else found
     counts = spark.createDataFrame([], "lang string, phrase string, n long")
     for first in range(0, n, TRIES_AT_ONCE):
-        counts = counts.unionByName(saved(_count_phrases(texts, found, range(first, min(n, first + TRIES_AT_ONCE)), n)))
+        counts = counts.unionByName(saved(_count_phrases(texts, found.where(F.col("share").between(first, first + TRIES_AT_ONCE - 1)), n)))
     return counts.where(F.col("n") >= min_count)
 
 
