@@ -68,7 +68,7 @@ def retrain(spark: SparkSession, store: FB.FeedbackStore, history: DataFrame, pe
 
 
 def mark_processed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retrain over the pending feedback, if there is any, and return the ledger's rows of all handled documents.
+    """Retrain over the pending feedback, if there is any, and return the ledger's rows of all handled ones.
 
     The ledger lasts from run to run, so a second run finds nothing pending and adds no row.
     """
@@ -79,7 +79,8 @@ def mark_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     pending = spark.read.parquet(frozen)
     if pending.limit(1).count():
         retrain(spark, store, incidents(spark, data_dir), pending, f"{store.root}/models")
-    return store.ledger().where(F.col("outcome") != "seeded") \
+    own = store.feedback().where(F.col("feedback") == "Bad").select(F.col("id").alias("feedback_id"))
+    return store.ledger().where(F.col("outcome") != "seeded").join(own, "feedback_id", "left_semi") \
         .select("feedback_id", "outcome", F.to_timestamp("processed_at").alias("processed_at"))
 
 

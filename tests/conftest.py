@@ -1,5 +1,6 @@
 import os
 import tempfile
+import uuid
 
 import pytest
 
@@ -31,5 +32,7 @@ def odd() -> str:
 
 @pytest.fixture()
 def tmp_tables(tmp_path):
-    """Folder for small Parquet tables a test builds."""
-    return str(tmp_path)
+    """Folder for small Parquet tables a test builds; its name never recurs, as saved versions go by it."""
+    folder = tmp_path / uuid.uuid4().hex
+    folder.mkdir()
+    return str(folder)

@@ -1,6 +1,7 @@
 """Lookups by a spread join equal broadcast ones; alerts keep their rules and reach the outbox once."""
 
 import datetime
+import os
 
 from pyspark.sql import functions as F
 
@@ -70,7 +71,10 @@ def test_later_incidents_never_change_a_month(spark, tmp_path):
     assert first.exceptAll(second).count() == 0
 
 
-def test_phone_alerts(spark, sf001):
+def test_phone_alerts(spark, sf001, tmp_tables):
+    for name in ("crime_records", "location_pings"):
+        os.symlink(f"{sf001}/{name}.parquet", f"{tmp_tables}/{name}.parquet")
+    sf001 = tmp_tables
     rows = pings.phone_alerts(spark, sf001)
     got = rows.orderBy("user_id", "ts", "ping_id").collect()
     assert len({r["ping_id"] for r in got}) == len(got)
