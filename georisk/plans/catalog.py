@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from georisk.plans import feedback, grid, ingest, journeys, model, pings, profile, requests, spatial, streams
+from georisk.plans import (feedback, grid, history, ingest, journeys, model, pings, profile, requests, service, spatial,
+                           streams)
 
 JOBS = {
     # incidents and profile
     "load_incidents": ingest.load_incidents,
+    "clean_incidents": ingest.clean_incidents,
     "risk_labels": profile.risk_labels,
     "time_features": profile.time_features,
     "date_features": profile.date_features,
@@ -80,6 +82,14 @@ JOBS = {
     "feedback_to_incidents": feedback.feedback_to_incidents,
     "augment_incidents": feedback.augment_incidents,
     "mark_processed": feedback.mark_processed,
+    "feedback_blind_spots": feedback.feedback_blind_spots,
+    # saved grid and model, history, alerts
+    "refresh_risk_service": service.refresh_risk_service,
+    "grid_backtest": history.grid_backtest,
+    "monthly_cell_scores": history.monthly_cell_scores,
+    "safer_journeys": journeys.safer_journeys,
+    "phone_alerts": pings.phone_alerts,
+    "user_notification_load": pings.user_notification_load,
     # streams, run until the current files are processed
     "live_assessment_stream": streams.live_assessment_stream,
     "notification_stream": streams.notification_stream,
