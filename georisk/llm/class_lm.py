@@ -38,7 +38,6 @@ FREQUENT = 512  # the end token, at 0, and the most frequent words
 ENDINGS = 512
 UNITS = FREQUENT + ENDINGS
 CLASSES = 48
-SWEEPS = 12
 BUCKET_TOKENS = 3_000_000
 ROWS = 2_000  # documents in one part
 
@@ -176,7 +175,7 @@ def pair_counts(parts: DataFrame, frequent: np.ndarray) -> np.ndarray:
     return table
 
 
-def exchange(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS) -> np.ndarray:
+def exchange(pairs: np.ndarray, classes: int = CLASSES) -> np.ndarray:
     """The class of each unit, from counts of neighbouring units; unit 0, the end, keeps class 0 to itself."""
     def value(n: np.ndarray) -> np.ndarray:
         return n * np.log(np.maximum(n, 1))
@@ -189,7 +188,7 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS) ->
     after, before = pairs @ member, pairs.T @ member  # per unit: next and previous classes
     table = member.T @ after
     every = np.arange(classes)
-    for _ in range(sweeps):
+    while True:
         moved = 0
         for u in order:
             old, own = of[u], pairs[u, u]
@@ -252,50 +251,53 @@ class Clustering:
     def with_told(self, rows: DataFrame):
         return self.parts.groupBy("part").cogroup(rows.where("part is not null").groupBy("part"))
 
-    def table(self, rows: DataFrame) -> np.ndarray:
-        """How often each class follows each other in the training texts."""
-        read, n = self.reader(), self.classes
+    def near(self, rows: DataFrame, turn: int) -> tuple[DataFrame, np.ndarray]:
+        """How often each class comes before and after the words of every second bucket, and how often each class follows each other.
+
+        Both come from one reading of the training texts. The counts per word are kept for ``sweep``.
+        """
+        read, n, buckets = self.reader(), self.classes, self.buckets
+        names = ["part", "bucket", "keys", "of", "sizes", "codes", "times", "pairs"]
 
         def count(part: pa.Table, rows: pa.Table) -> pa.Table:
             part = part.to_pylist()[0]
-            of = read(part, rows)[training_places(part)]
-            found = np.bincount(np.roll(of, 1) * n + of, minlength=n * n)
-            return pa.table([pa.array(np.arange(n * n)), pa.array(found)], names=["cell", "n"])
+            keys, of, place = arrays(part)[2], read(part, rows), training_places(part)
+            group, at = of[place], cuts(keys, buckets)
+            before = np.roll(group, 1)
+            pairs = np.bincount(before * n + group, minlength=n * n)
+            moves = np.append(False, np.repeat(np.arange(buckets) % 2 == turn % 2, np.diff(at)))
+            some = np.flatnonzero(moves[place])
+            word = (place[some].astype(np.int64) - 1) * 2 * n
+            near = np.sort(np.concatenate([word + before[some], word + n + np.roll(group, -1)[some]]))
+            first = np.flatnonzero(np.diff(near, prepend=-1))
+            times, near = np.diff(first, append=len(near)).astype(np.int32), near[first]
+            word, codes = near // (2 * n), (near % (2 * n)).astype(np.uint8)
+            sizes, to = np.bincount(word, minlength=len(keys)).astype(np.uint8), np.searchsorted(word, at)
+            out = [(part["part"], b, *(x.tobytes() for x in (keys[i:j], of[i + 1:j + 1].astype(np.uint8), sizes[i:j], codes[k:m], times[k:m])), None)
+                   for b, (i, j, k, m) in enumerate(zip(at, at[1:], to, to[1:])) if i < j and b % 2 == turn % 2]
+            out.append((part["part"], *[None] * 6, pairs))
+            kinds = [pa.int64()] * 2 + [pa.binary()] * 5 + [pa.list_(pa.int64())]
+            return pa.table([pa.array([r[c] for r in out], kind) for c, kind in enumerate(kinds)], names=names)
 
-        total = self.with_told(rows).applyInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).collect()
+        counts = self.with_told(rows).applyInArrow(
+            count, "part long, bucket long, keys binary, of binary, sizes binary, codes binary, times binary, pairs array<long>").persist(StorageLevel.DISK_ONLY)
         table = np.zeros(n * n, np.int64)
-        for r in total:
+        for r in counts.where("bucket is null").select(F.posexplode("pairs").alias("cell", "n")).groupBy("cell").agg(F.sum("n").alias("n")).collect():
             table[r["cell"]] = r["n"]
-        return table.reshape(n, n)
+        return counts, table.reshape(n, n)
 
-    def sweep(self, rows: DataFrame, table: np.ndarray, turn: int) -> DataFrame:
-        """New classes of every second bucket's words, told to the parts; and per bucket how many words each class wins and how many moved.
+    def sweep(self, counts: DataFrame, table: np.ndarray) -> DataFrame:
+        """New classes of the counted words, told to the parts; and per bucket how many words each class wins and how many moved.
 
         If all words moved at once, neighbours would follow each other's old classes.
         """
-        read, n, buckets, names = self.reader(), self.classes, self.buckets, ["part", "bucket", "keys", "of", "sizes", "codes", "times"]
+        n = self.classes
         # One word more in each class, with average neighbours, so that an empty class is no better than chance.
         common = (table.sum(axis=0) + 1) / (table.sum() + n)
         table = table + common + common[:, None]
         weights = np.log(np.concatenate([table, table.T]))  # by the class before, then by the class after
         total = np.log(table.sum(axis=0)) + np.log(table.sum(axis=1))
 
-        def deal(part: pa.Table, rows: pa.Table) -> pa.Table:
-            part = part.to_pylist()[0]
-            keys, of, place = arrays(part)[2], read(part, rows), training_places(part).astype(np.int64)
-            group = of[place]
-            near = np.bincount(place * 2 * n + np.roll(group, 1), minlength=(len(keys) + 1) * 2 * n)
-            near += np.bincount(place * 2 * n + n + np.roll(group, -1), minlength=len(near))
-            near = near[2 * n:]
-            some = np.flatnonzero(near)
-            word, times = some // (2 * n), near[some].astype(np.int32)
-            codes, sizes = (some % (2 * n)).astype(np.uint8), np.bincount(word, minlength=len(keys)).astype(np.uint8)
-            at = cuts(keys, buckets)
-            to = np.searchsorted(word, at)
-            out = [(part["part"], b, *(x.tobytes() for x in (keys[i:j], of[i + 1:j + 1].astype(np.uint8), sizes[i:j], codes[k:m], times[k:m])))
-                   for b, (i, j, k, m) in enumerate(zip(at, at[1:], to, to[1:])) if i < j and b % 2 == turn % 2]
-            return pa.table([pa.array([r[c] for r in out], pa.binary() if c > 1 else pa.int64()) for c in range(7)], names=names)
-
         def move(rows: pa.Table) -> pa.Table:
             keys, first, words = np.unique(joined(rows, "keys", np.uint64), return_index=True, return_inverse=True)
             old = joined(rows, "of", np.uint8)[first].astype(np.int64)
@@ -310,8 +312,7 @@ class Clustering:
             return pa.concat_tables([told(rows, words, classes=new.astype(np.uint8)),
                                      about(rows, np.bincount(new, minlength=n) - np.bincount(old, minlength=n), np.array([(new != old).sum()]))])
 
-        return self.with_told(rows).applyInArrow(deal, "part long, bucket long, keys binary, of binary, sizes binary, codes binary, times binary") \
-            .groupBy("bucket").applyInArrow(move, TOLD)
+        return counts.where("bucket is not null").drop("pairs").groupBy("bucket").applyInArrow(move, TOLD)
 
 
 def score_texts(docs: DataFrame, trains: Column, classes: int = CLASSES) -> DataFrame:
@@ -332,21 +333,24 @@ def score_texts(docs: DataFrame, trains: Column, classes: int = CLASSES) -> Data
     start = exchange(pair_counts(parts, frequent), classes)
     clustering = Clustering(parts, buckets, frequent, start, classes)
 
-    halves = [counted.where("false")] * 2
-    table, held = clustering.table(halves[0]), np.bincount(start, distinct, classes).astype(np.int64)
-    words, before = int(distinct.sum()), 0
-    for turn in range(2 * SWEEPS):  # each moves half of the words
-        tried = [saved(clustering.sweep(halves[0].unionByName(halves[1]), table, turn)), halves[0]]
-        found = clustering.table(tried[0].unionByName(tried[1]))
+    halves, turn = [counted.where("false")] * 2, 0
+    near, table = clustering.near(halves[0], turn)
+    held = np.bincount(start, distinct, classes).astype(np.int64)
+    words, before = int(distinct.sum()), int(distinct.sum())
+    while True:  # each turn moves half of the words; it ends, as the likelihood rises every time
+        tried, turn = [saved(clustering.sweep(near, table)), halves[0]], turn + 1
+        near.unpersist()
+        near, found = clustering.near(tried[0].unionByName(tried[1]), turn)
         if likelihood(found) <= likelihood(table):
             break
         changes = tried[0].where("part is null").select("classes", "seen").collect()
         halves, table = tried, found
         held = held + sum(np.frombuffer(r["classes"], np.int64) for r in changes)
         moved = sum(int(np.frombuffer(r["seen"], np.int64)[0]) for r in changes)
-        if turn and moved + before <= words // 200:
+        if moved + before <= words // 200:
             break
         before = moved
+    near.unpersist()
 
     tokens, own = int(table.sum()), table.sum(axis=0)
     common = (own + 1) / (tokens + classes)
