@@ -3,7 +3,9 @@
 Words are summed per source, each source gets a target, and target over size
 is the source's repetition rate. A document is then emitted floor(rate) times,
 plus once more with a probability equal to the fraction; that draw is a hash
-of the seed and the document, so reruns agree and no order is involved.
+of the seed and the document, so reruns agree and no order is involved. Of
+``SEEDS`` seeds, each source takes the one that brings it nearest to its target,
+as a source of few documents may land far from it by chance.
 
 Defined cases: a null text has no words; null is a source of its own and comes
 last in the order of sources; a source without words has target 0; repeated
@@ -23,11 +25,12 @@ WEIGHTS = (5.0, 2.0, 1.0)
 SHARE = 1.5
 MAX_RATE = 2.0
 SEED = 17
+SEEDS = 32
 
 
-def draw(seed: int = SEED) -> Column:
-    """A number in [0, 1) that only the seed and the document decide."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / F.lit(float(1 << 53))
+def draw(seed: Column, document: Column) -> Column:
+    """A number in [0, 1) that only the seed and the document's hash decide."""
+    return F.shiftrightunsigned(F.xxhash64(seed, document), 11) / F.lit(float(1 << 53))
 
 
 def source_rates(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE,
@@ -68,20 +71,32 @@ def copies(rate: Column, chance: Column) -> Column:
     return (whole + (chance < rate - whole).cast("long")).cast("long")
 
 
+def source_plans(sized: DataFrame, seed: int = SEED, **rules) -> DataFrame:
+    """The rates of all sources and the seed each draws with, from rows of (source, size, document)."""
+    rates = small_side(saved(source_rates(sized, **rules).withColumnRenamed("source", "of")))
+    takes = [F.sum(F.col("size") * copies(F.col("rate"), draw(F.lit(s), F.col("document")))) for s in range(seed, seed + SEEDS)]
+    nearest = F.array_min(F.array(*[F.struct(F.abs(t - F.col("target")).alias("miss"), F.lit(seed + i).alias("seed"))
+                                    for i, t in enumerate(takes)]))["seed"]
+    return sized.join(rates, F.col("source").eqNullSafe(F.col("of"))) \
+        .groupBy("of", "source_size", "target", "rate").agg(nearest.alias("seed"))
+
+
 def mix_documents(docs: DataFrame, seed: int = SEED, **rules) -> DataFrame:
     """The mixed corpus: the rows of ``docs``, each as often as its source's rate says."""
-    rates = saved(source_rates(docs.select("source", count_words(F.col("text")).alias("size")), **rules))
-    rates = small_side(rates.select(F.col("source").alias("__source"), F.col("rate").alias("__rate")))
-    times = F.explode(F.sequence(F.lit(1), copies(F.col("__rate"), draw(seed)))).alias("__copy")
-    return docs.join(rates, F.col("source").eqNullSafe(F.col("__source"))) \
-        .where(copies(F.col("__rate"), draw(seed)) > 0).select(*[docs[c] for c in docs.columns], times).drop("__copy")
+    document = F.xxhash64("doc_id", "text")
+    sized = saved(docs.select("source", count_words(F.col("text")).alias("size"), document.alias("document")))
+    plans = small_side(saved(source_plans(sized, seed, **rules).select(
+        F.col("of").alias("__source"), F.col("rate").alias("__rate"), F.col("seed").alias("__seed"))))
+    times = copies(F.col("__rate"), draw(F.col("__seed"), document))
+    return docs.join(plans, F.col("source").eqNullSafe(F.col("__source"))).where(times > 0) \
+        .select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), times)).alias("__copy")).drop("__copy")
 
 
 def mixing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its words, its source's size and target, and the words the mix takes from it."""
     docs = read_table(spark, data_dir, "documents")
-    sized = saved(docs.select("doc_id", "source", count_words(F.col("text")).alias("size"), draw().alias("chance")))
-    rates = small_side(saved(source_rates(sized)).withColumnRenamed("source", "of"))
-    return sized.join(rates, F.col("source").eqNullSafe(F.col("of"))).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * copies(F.col("rate"), F.col("chance"))).alias("taken"),
-        "source", "rate")
+    sized = saved(docs.select("doc_id", "source", count_words(F.col("text")).alias("size"), F.xxhash64("doc_id", "text").alias("document")))
+    plans = small_side(saved(source_plans(sized)))
+    return sized.join(plans, F.col("source").eqNullSafe(F.col("of"))).select(
+        "doc_id", "size", "source_size", "target",
+        (F.col("size") * copies(F.col("rate"), draw(F.col("seed"), F.col("document")))).alias("taken"), "source", "rate")
