@@ -36,8 +36,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Adds each text's token ids."""
-    return bpe.encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE))
+    """Adds each text's token ids, which are decoded again and compared with the text."""
+    return bpe.encode_checked(docs, os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE))
 
 
 STAGES = [

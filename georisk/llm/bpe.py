@@ -247,6 +247,14 @@ def round_trip(docs: DataFrame, rank_file: str, column: str = "text", into: str
     return docs.withColumn(into, F.arrow_udf(both, "ids array<int>, decoded binary")(column))
 
 
+def encode_checked(docs: DataFrame, rank_file: str, column: str = "text", into: str = "ids") -> DataFrame:
+    """As ``encode_documents``, but the ids are decoded again; the job fails if a text does not come back."""
+    same = F.col("__trip.decoded") == F.coalesce(F.col(column), F.lit("")).cast("binary")
+    fault = F.raise_error(F.lit("the decoded ids differ from the text")).cast("array<int>")
+    return round_trip(docs, rank_file, column, "__trip") \
+        .withColumn(into, F.when(same, F.col("__trip.ids")).otherwise(fault)).drop("__trip")
+
+
 def decode_documents(docs: DataFrame, rank_file: str, column: str = "ids", into: str = "decoded") -> DataFrame:
     """``docs`` with the bytes that a column of token ids stands for."""
     ship_package(docs.sparkSession)
