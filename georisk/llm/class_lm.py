@@ -72,18 +72,24 @@ def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(
             [pa.array([TaskContext.get().partitionId() << 32 | at]), pa.array([len(places)]),
              pa.array([batch["doc_id"].to_pylist()], pa.list_(pa.int64())),
-             *(pa.array([x.tobytes()], pa.binary()) for x in (trains, sizes.astype(np.int64), keys, places))],
+             *(pa.array([x.tobytes()], pa.binary()) for x in (trains, sizes.astype(np.int64), keys)),
+             pa.array([pa.compress(places.tobytes(), "zstd", asbytes=True)], pa.binary())],
             names=["part", "tokens", "doc_id", "trains", "sizes", "keys", "places"])
 
 
 def arrays(part: dict) -> tuple[np.ndarray, ...]:
-    """Which texts of a part train, their sizes, and the part's keys and places."""
-    return tuple(np.frombuffer(part[name], kind) for name, kind in
-                 (("trains", np.bool_), ("sizes", np.int64), ("keys", np.uint64), ("places", np.int32)))
+    """Which texts of a part train, their sizes, and the place of each token."""
+    places = pa.decompress(part["places"], part["tokens"] * 4, "zstd", asbytes=True)
+    return np.frombuffer(part["trains"], np.bool_), np.frombuffer(part["sizes"], np.int64), np.frombuffer(places, np.int32)
+
+
+def words_of(part: dict) -> np.ndarray:
+    """The sorted keys of a part's words."""
+    return np.frombuffer(part["keys"], np.uint64)
 
 
 def training_places(part: dict) -> np.ndarray:
-    trains, sizes, _, places = arrays(part)
+    trains, sizes, places = arrays(part)
     return places[np.repeat(trains, sizes)]
 
 
@@ -116,7 +122,7 @@ def count_training_words(parts: DataFrame, buckets: int) -> DataFrame:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in batch.to_pylist():
-                keys = arrays(part)[2]
+                keys = words_of(part)
                 times = np.bincount(training_places(part), minlength=len(keys) + 1)[1:]
                 at = cuts(keys, buckets)
                 rows = [(part["part"], b, keys[i:j].tobytes(), times[i:j].tobytes()) for b, (i, j) in enumerate(zip(at, at[1:])) if i < j]
@@ -158,7 +164,7 @@ def pair_counts(parts: DataFrame, frequent: np.ndarray) -> np.ndarray:
         table = np.zeros(UNITS * UNITS, np.int64)
         for batch in batches:
             for part in batch.to_pylist():
-                of = units(arrays(part)[2], frequent)[training_places(part)]
+                of = units(words_of(part), frequent)[training_places(part)]
                 table += np.bincount(np.roll(of, 1) * UNITS + of, minlength=UNITS * UNITS)
         rows = [(u, r.tobytes()) for u, r in enumerate(table.reshape(UNITS, UNITS)) if r.any()]
         yield pa.record_batch([pa.array([u for u, _ in rows], pa.int64()), pa.array([r for _, r in rows], pa.binary())],
@@ -240,7 +246,7 @@ class Clustering:
         frequent, start, buckets = self.frequent, self.start, self.buckets
 
         def read(part: dict, rows: pa.Table) -> np.ndarray:
-            keys = arrays(part)[2]
+            keys = words_of(part)
             of, at = start[units(keys, frequent)], cuts(keys, buckets) + 1
             for bucket, found in zip(rows["bucket"].to_pylist(), rows["classes"].to_pylist()):
                 if found:
@@ -261,7 +267,7 @@ class Clustering:
 
         def count(part: pa.Table, rows: pa.Table) -> pa.Table:
             part = part.to_pylist()[0]
-            keys, of, place = arrays(part)[2], read(part, rows), training_places(part)
+            keys, of, place = words_of(part), read(part, rows), training_places(part)
             group, at = of[place], cuts(keys, buckets)
             before = np.roll(group, 1)
             pairs = np.bincount(before * n + group, minlength=n * n)
@@ -360,7 +366,7 @@ def score_texts(docs: DataFrame, trains: Column, classes: int = CLASSES) -> Data
 
     def score(part: pa.Table, rows: pa.Table) -> pa.Table:
         part = part.to_pylist()[0]
-        trains, sizes, _, places = arrays(part)
+        trains, sizes, places = arrays(part)
         seen = np.append(ends, joined(rows.filter(pc.is_valid(rows["seen"])).sort_by("bucket"), "seen", np.int64))[places]
         group = read(part, rows)[places]
         starts = np.cumsum(sizes) - sizes
