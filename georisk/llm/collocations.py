@@ -9,15 +9,18 @@ Phrases are counted level by level, as no phrase is more frequent than its parts
 1. Words are counted in buckets of their hash, then pairs of frequent words, then
    longer phrases whose pairs are all frequent. A bucket counts at least what each of
    its phrases does, so a bucket below ``min_count`` rules its phrases out for certain.
-2. Phrases of frequent buckets are the candidates; their distinct texts are listed.
-3. The candidates form double-array tries, which are broadcast. NumPy follows all
-   word starts of a chunk of text through a trie at once, byte by byte, and counts
-   the states in which phrases end. The counts of all chunks are summed.
-
-What buckets let through is counted exactly in the last step. Which buckets are
-frequent is a bitmap of fixed size, and a trie has about ``TRIE_PHRASES`` phrases. Phrases with
-the same first word share a trie, so a word start has one trie to go through. At most
-``TRIES_AT_ONCE`` are broadcast together; a corpus with more candidates takes more passes.
+   Tasks pass on the buckets they met as packed distances, about a byte each.
+2. Phrases of frequent buckets that are common in a part of the texts form double-array
+   tries, which are broadcast. NumPy follows all word starts of a chunk of text through
+   a trie at once, byte by byte, and counts the states in which phrases end.
+3. The same pass counts all other phrases of frequent buckets by their text. So every
+   phrase is counted exactly, whatever the tries hold; they only spare common phrases
+   from being passed on as text by every task.
+
+The number of buckets grows with the texts up to ``MOST_BUCKET_BITS``. A trie has about
+``TRIE_PHRASES`` phrases, and there are at most ``TRIES_AT_ONCE``, so the texts are counted
+in one pass however many phrases are frequent. Phrases with the same first word share a
+trie, so a word start has one trie to go through.
 
 Defined cases: A-Z and a-z are the same; a null text is empty; a null language is
 ``und``; repeated rows count again; other columns are ignored; an empty table or one
@@ -28,11 +31,13 @@ from __future__ import annotations
 
 import pickle
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -45,11 +50,16 @@ TOP = 2000
 ABSORBED_PERCENT = 80  # a phrase goes if a longer one around it occurs this often in comparison
 
 LEVELS = [(1,), (2,), (3, 4)]  # phrase lengths that one pass counts in buckets
-BUCKET_BITS = 27  # a bitmap of 16 MB
+BUCKET_BITS, MOST_BUCKET_BITS = 27, 30  # bitmaps of 16 to 128 MB
+BYTES_A_BUCKET = 16  # of text, at most, until there are MOST_BUCKET_BITS
+RANGE_BITS = 20  # buckets that are summed together
 TRIE_PHRASES = 250_000
 TRIES_AT_ONCE = 8
 CHUNK_BYTES = 250_000
-HELD_HASHES = 2_000_000  # hashes that a task gathers before it passes on their counts
+HELD_HASHES = 4_000_000  # hashes that a task gathers before it passes on their buckets
+HELD_PHRASES = 500_000  # phrases that a task counts by their text before it passes them on
+TRIED_PART = 8  # one in so many texts shows which phrases are common
+SLICE = 1 << 14  # phrases of a trie whose counts are summed together
 
 SPACE, BREAK = 0x20, 0x0A
 BREAKS = b".,;:!?\x0a\x0b\x0c\x0d"
@@ -142,27 +152,47 @@ def _chunks(frames: Iterator[pd.DataFrame]) -> Iterator[Chunk]:
         yield Chunk(lang, texts)
 
 
-def _summed(parts: Iterator[np.ndarray]) -> Iterator[pd.DataFrame]:
-    """Counts of equal buckets, passed on whenever many are held."""
+def _pack(places: np.ndarray) -> bytes:
+    """Sorted numbers as the distances between them; a byte of 255 adds to the next distance."""
+    steps = np.diff(places, prepend=0)
+    leaps = steps // 255
+    out = np.full(len(steps) + leaps.sum(), 255, np.uint8)
+    out[np.cumsum(leaps + 1) - 1] = steps % 255
+    return out.tobytes()
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    steps = np.frombuffer(data, np.uint8)
+    return np.cumsum(steps, dtype=np.int64)[steps < 255]
+
+
+def _packed(parts: Iterator[np.ndarray], min_count: int) -> Iterator[pd.DataFrame]:
+    """The buckets by range, each as often as it was met but no more than ``min_count`` times."""
     held, size = [], 0
 
-    def counted() -> Iterator[pd.DataFrame]:
-        keys, n = np.unique(np.concatenate(held), return_counts=True)
-        for i in range(0, len(keys), 200_000):
-            yield pd.DataFrame({"bucket": keys[i:i + 200_000].astype(np.int32), "n": n[i:i + 200_000].astype(np.int32)})
+    def ranges() -> pd.DataFrame:
+        buckets = np.sort(np.concatenate(held))
+        enough = np.zeros(len(buckets), bool)
+        enough[min_count:] = buckets[min_count:] == buckets[:-min_count]
+        buckets = buckets[~enough]
+        number = buckets >> RANGE_BITS
+        starts = np.flatnonzero(np.diff(number, prepend=-1))
+        rows = [_pack(part & ((1 << RANGE_BITS) - 1)) for part in np.split(buckets, starts[1:])] if len(starts) else []
+        return pd.DataFrame({"range": number[starts], "buckets": rows})
 
     for part in parts:
         held.append(part)
         size += len(part)
         if size > HELD_HASHES:
-            yield from counted()
+            yield ranges()
             held, size = [], 0
     if held:
-        yield from counted()
+        yield ranges()
 
 
-def _buckets(h: np.ndarray) -> np.ndarray:
-    return (h >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
+def _buckets(h: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
+    bits = len(bitmap).bit_length() + 2
+    return (h >> np.uint64(64 - bits)).astype(np.int32)
 
 
 def _phrases(chunk: Chunk, bitmap: np.ndarray, levels: list[tuple]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -171,7 +201,7 @@ def _phrases(chunk: Chunk, bitmap: np.ndarray, levels: list[tuple]) -> Iterator[
     for lengths in levels:
         for words in lengths:
             first, h = chunk.hashes(words, frequent, level)
-            bucket = _buckets(h)
+            bucket = _buckets(h, bitmap)
             hit = (bitmap[bucket >> 3] >> (bucket & 7) & 1).astype(bool)
             yield words, first, h, hit
         if len(lengths) == 1:
@@ -181,47 +211,33 @@ def _phrases(chunk: Chunk, bitmap: np.ndarray, levels: list[tuple]) -> Iterator[
 
 def frequent_buckets(texts: DataFrame, min_count: int) -> np.ndarray:
     """Bitmap of the buckets that hold at least ``min_count`` phrases of one of the levels."""
-    bitmap = np.zeros((1 << BUCKET_BITS) // 8, np.uint8)
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = min(max(BUCKET_BITS, (size // BYTES_A_BUCKET).bit_length()), MOST_BUCKET_BITS)
+    bitmap = np.zeros((1 << bits) // 8, np.uint8)
+
+    def frequent(rows: pd.DataFrame) -> pd.DataFrame:
+        counts = np.zeros(1 << RANGE_BITS, np.int32)
+        for data in rows["buckets"]:
+            np.add.at(counts, _unpack(data), 1)
+        return pd.DataFrame({"range": rows["range"].iloc[:1], "bits": [np.packbits(counts >= min_count, bitorder="little").tobytes()]})
+
     for done in range(len(LEVELS)):
         known = texts.sparkSession.sparkContext.broadcast(bitmap)
 
-        def counted(frames: Iterator[pd.DataFrame], known=known, levels=LEVELS[:done + 1]) -> Iterator[pd.DataFrame]:
-            return _summed(_buckets(h) for chunk in _chunks(frames) for words, _, h, _ in _phrases(chunk, known.value, levels)
-                           if words in levels[-1])
+        def met(frames: Iterator[pd.DataFrame], known=known, levels=LEVELS[:done + 1]) -> Iterator[pd.DataFrame]:
+            return _packed((_buckets(h, known.value) for chunk in _chunks(frames) for words, _, h, _ in _phrases(chunk, known.value, levels)
+                            if words in levels[-1]), min_count)
 
         # Bits are set on the executors; the driver gets one short bitmap per range of buckets.
-        number = F.col("bucket").cast("long") + 1
-        ranges = texts.mapInPandas(counted, "bucket int, n int").groupBy("bucket").agg(F.sum("n").alias("n")) \
-            .where(F.col("n") >= min_count).groupBy(F.bitmap_bucket_number(number).alias("range")) \
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bits")).collect()
+        ranges = texts.mapInPandas(met, "range int, buckets binary").groupBy("range").applyInPandas(frequent, "range int, bits binary").collect()
         bitmap = bitmap.copy()
         for r in ranges:
-            start = (r["range"] - 1) * len(r["bits"])
+            start = r["range"] * len(r["bits"])
             bitmap[start:start + len(r["bits"])] |= np.frombuffer(r["bits"], np.uint8)
         known.unpersist()
     return bitmap
 
 
-def candidates(texts: DataFrame, bitmap: np.ndarray) -> DataFrame:
-    """The distinct phrases (lang, phrase) of frequent buckets."""
-    known = texts.sparkSession.sparkContext.broadcast(bitmap)
-
-    def listed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: dict[str, set[bytes]] = {}
-        for chunk in _chunks(frames):
-            data, found = chunk.text.tobytes(), set()
-            for words, first, h, hit in _phrases(chunk, known.value, LEVELS):
-                # One place per hash: should two phrases of a chunk share all 64 bits, other chunks still have both.
-                first = first[hit][np.unique(h[hit], return_index=True)[1]]
-                found.update([data[a:b] for a, b in zip(chunk.starts[first].tolist(), chunk.ends[first + words - 1].tolist())])
-            old = seen.setdefault(chunk.lang, set())
-            new = found - old
-            old |= new
-            yield pd.DataFrame({"lang": chunk.lang, "phrase": [p.decode() for p in new]}, dtype=object)
-
-    return texts.mapInPandas(listed, "lang string, phrase string").distinct()
-
-
 class Trie:
     """A double-array trie of byte strings: the state after byte c is ``base[state] + c``, if ``check`` there is ``state``."""
 
@@ -304,20 +320,28 @@ class Trie:
             state = int(to)
         return state
 
-    def count(self, chunk: Chunk, at: np.ndarray, counts: np.ndarray) -> None:
-        """Adds to ``counts``, by key, how often phrases of the chunk's language start at the places ``at``."""
+    def count(self, chunk: Chunk, first: np.ndarray, counts: np.ndarray, counted: np.ndarray) -> None:
+        """Adds to ``counts``, by key, how often phrases of the chunk's language start with the words ``first``.
+
+        Sets ``counted`` at the number of words and the first word of each phrase found.
+        """
         root = self.after(_key(chunk.lang, ""))
         if root < 0:
             return
-        state = np.full(len(at), root, np.int32)
+        at, state, words = chunk.starts[first], np.full(len(first), root, np.int32), np.zeros(len(first), np.int8)
+        found = []
         while len(at):
             letter = chunk.text[at]
-            ended = (letter == SPACE) | (letter == BREAK)
+            ended = np.flatnonzero((letter == SPACE) | (letter == BREAK))
+            words[ended] += 1
             keys = self.key[state[ended]]
-            counts += np.bincount(keys[keys >= 0], minlength=len(counts))
+            hit = keys >= 0
+            found.append(keys[hit])
+            counted[words[ended[hit]], first[ended[hit]]] = True
             to = self.base[state] + letter
             on = (self.check[to] == state) & (letter != BREAK)
-            at, state = at[on] + 1, to[on]
+            at, state, words, first = at[on] + 1, to[on], words[on], first[on]
+        np.add.at(counts, np.concatenate([*found, np.zeros(0, np.int32)]), 1)
 
 
 def _key(lang: str, phrase: str) -> bytes:
@@ -339,25 +363,59 @@ def _build_trie(phrases: pd.DataFrame) -> pd.DataFrame:
                          "phrase": [p[1] for p in parts], "trie": [pickle.dumps(Trie(keys)), *[None] * (len(keys) - 1)]})
 
 
-def _count_phrases(texts: DataFrame, found: DataFrame, n: int) -> DataFrame:
-    """(lang, phrase, n) of candidates in some of ``n`` shares, counted in one pass with a trie for each share."""
-    built = saved(found.groupBy("share").applyInPandas(_build_trie, "share int, key long, lang string, phrase string, trie binary"))
-    tries = {r["share"]: texts.sparkSession.sparkContext.broadcast(r["trie"])
-             for r in built.where(F.col("trie").isNotNull()).select("share", "trie").toLocalIterator()}
+def _count_phrases(texts: DataFrame, bitmap: Broadcast, tries: dict[int, Broadcast], n: int) -> DataFrame:
+    """Each task's counts of phrases of frequent buckets.
+
+    A row has either the counts of a slice of a trie's phrases (share, slice, counts) or
+    those of a phrase that is in none of the ``n`` tries (lang, phrase, n).
+    """
+    def by_text(held: dict[str, Counter]) -> Iterator[pd.DataFrame]:
+        for lang, found in held.items():
+            yield pd.DataFrame({"share": None, "slice": None, "counts": None, "lang": lang, "phrase": [p.decode() for p in found],
+                                "n": list(found.values())}, dtype=object)
 
     def counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = {share: pickle.loads(packed.value) for share, packed in tries.items()}
         counts = {share: np.zeros(trie.key.max() + 1, np.int64) for share, trie in own.items()}
+        held: dict[str, Counter] = {}
         for chunk in _chunks(frames):
-            shares = chunk.shares(n)
+            known = np.zeros((MAX_WORDS + 1, len(chunk.starts)), bool)
+            shares = chunk.shares(n) if n else None
             for share, trie in own.items():
-                trie.count(chunk, chunk.starts[shares == share], counts[share])
-        for share, all_counts in counts.items():
-            key = np.flatnonzero(all_counts)
-            yield pd.DataFrame({"share": np.int32(share), "key": key, "n": all_counts[key]})
+                trie.count(chunk, np.flatnonzero(shares == share), counts[share], known)
+            data, found = chunk.text.tobytes(), held.setdefault(chunk.lang, Counter())
+            for words, first, _, hit in _phrases(chunk, bitmap.value, LEVELS):
+                first = first[hit & ~known[words, first]]
+                found.update([data[a:b] for a, b in zip(chunk.starts[first].tolist(), chunk.ends[first + words - 1].tolist())])
+            if sum(map(len, held.values())) > HELD_PHRASES:
+                yield from by_text(held)
+                held = {}
+        yield from by_text(held)
+        for share, sums in counts.items():
+            parts = [sums[i:i + SLICE].tobytes() for i in range(0, len(sums), SLICE)]
+            yield pd.DataFrame({"share": share, "slice": range(len(parts)), "counts": parts, "lang": None, "phrase": None, "n": None}, dtype=object)
+
+    return texts.mapInPandas(counted, "share int, slice int, counts binary, lang string, phrase string, n long")
 
-    sums = texts.mapInPandas(counted, "share int, key long, n long").groupBy("share", "key").agg(F.sum("n").alias("n"))
-    return built.join(sums, ["share", "key"]).select("lang", "phrase", "n")
+
+def _by_text(counts: DataFrame) -> DataFrame:
+    return counts.where(F.col("phrase").isNotNull()).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+
+
+def _slice_sums(rows: pd.DataFrame) -> pd.DataFrame:
+    sums = sum(np.frombuffer(c, np.int64) for c in rows["counts"])
+    return pd.DataFrame({"share": rows["share"].iloc[0], "key": rows["slice"].iloc[0] * SLICE + np.arange(len(sums)), "n": sums})
+
+
+def _common(found: DataFrame) -> tuple[DataFrame, int]:
+    """The most frequent phrases, as many as the tries can hold, and their number."""
+    sizes = found.groupBy(F.least("n", F.lit(1000)).alias("n")).agg(F.count(F.lit(1)).alias("phrases")).collect()
+    least, total = 1001, 0
+    for n, phrases in sorted(map(tuple, sizes), reverse=True):
+        if total + phrases > TRIE_PHRASES * TRIES_AT_ONCE:
+            break
+        least, total = n, total + phrases
+    return found.where(F.least("n", F.lit(1000)) >= least), total
 
 
 def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
@@ -365,13 +423,19 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     spark = docs.sparkSession
     ship_package(spark)
     texts = docs.select(F.coalesce(F.col("lang"), F.lit(NO_LANGUAGE)).alias("lang"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
-    found = saved(candidates(texts, frequent_buckets(texts, min_count)))
-    n = -(-found.count() // TRIE_PHRASES)
-    found = saved(found.withColumn("share", _first_word_share(n))) if n else found
-    counts = spark.createDataFrame([], "lang string, phrase string, n long")
-    for first in range(0, n, TRIES_AT_ONCE):
-        counts = counts.unionByName(saved(_count_phrases(texts, found.where(F.col("share").between(first, first + TRIES_AT_ONCE - 1)), n)))
-    return counts.where(F.col("n") >= min_count)
+    bitmap = spark.sparkContext.broadcast(frequent_buckets(texts, min_count))
+    part = texts.where(F.pmod(F.xxhash64("text"), F.lit(TRIED_PART)) == 0)
+    common, size = _common(saved(_by_text(_count_phrases(part, bitmap, {}, 0))))
+    n = -(-size // TRIE_PHRASES)
+    if not n:
+        return _by_text(_count_phrases(texts, bitmap, {}, 0)).where(F.col("n") >= min_count)
+    built = saved(common.select("lang", "phrase", _first_word_share(n).alias("share")).groupBy("share")
+                  .applyInPandas(_build_trie, "share int, key long, lang string, phrase string, trie binary"))
+    tries = {r["share"]: spark.sparkContext.broadcast(r["trie"])
+             for r in built.where(F.col("trie").isNotNull()).select("share", "trie").toLocalIterator()}
+    counts = saved(_count_phrases(texts, bitmap, tries, n))
+    sums = counts.where(F.col("share").isNotNull()).groupBy("share", "slice").applyInPandas(_slice_sums, "share int, key long, n long")
+    return built.join(sums, ["share", "key"]).select("lang", "phrase", "n").unionByName(_by_text(counts)).where(F.col("n") >= min_count)
 
 
 def _words(text: str = "phrase"):

@@ -68,3 +68,19 @@ def test_trie_finds_every_key():
     assert [trie.key[trie.after(k)] for k in keys] == list(range(len(keys)))
     assert trie.after(b"abcd" * 9) == -1
     assert (trie.check >= 0).sum() == len({k[:i] for k in keys for i in range(1, len(k) + 1)})
+
+
+def test_phrases_outside_the_tries_are_counted_in_the_same_pass(spark, monkeypatch):
+    monkeypatch.setattr(C, "TRIE_PHRASES", 5)
+    passes, count = [], C._count_phrases
+    monkeypatch.setattr(C, "_count_phrases", lambda *a: passes.append(len(a[2])) or count(*a))
+    rows = texts()
+    docs = spark.createDataFrame(rows, "lang string, text string").repartition(3)
+    assert sorted(tuple(r) for r in C.collocations(docs, min_count=4, top=50).collect()) == plain_collocations(rows, 4, 50)
+    assert len(passes) == 2 and passes[1] <= C.TRIES_AT_ONCE
+
+
+def test_packed_buckets_come_back():
+    rng = random.Random(3)
+    places = C.np.array(sorted([0, 0, 255, 510, *rng.choices(range(1 << 20), k=3000)]))
+    assert C._unpack(C._pack(places)).tolist() == places.tolist()
