@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from georisk.operators import metrics as M
+from georisk.operators import model as OM
 from georisk.operators.features import FeatureTransform, NotFittedError, model_rows, with_raw_features
 from georisk.operators.split import stratified_split
 from georisk.plans import model as PM
@@ -96,3 +97,11 @@ def test_split_does_not_depend_on_bucket_count(spark, sf001):
     a = stratified_split(rows, bucket_bits=1).select("crime_id", "split", "fold")
     b = stratified_split(rows, bucket_bits=16).select("crime_id", "split", "fold")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_forest_rows_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(OM, "FOREST_TASK_ROWS", 100)
+    matrix = spark.range(3000).coalesce(1).select(*[F.col("id").cast("double").alias(c) for c in OM.MATRIX_COLUMNS], (F.col("id") % 2).alias("y"))
+    sizes = OM.forest_rows(matrix, "y").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in sizes) == 3000
+    assert max(r["count"] for r in sizes) <= 150
