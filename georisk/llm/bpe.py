@@ -36,8 +36,8 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # Pre-tokens whose ids a worker remembers, and the longest it remembers.
 REMEMBERED = 250_000
 REMEMBERED_CHARS = 64
-# Texts are encoded together until they have this many characters.
-CHUNK_CHARS = 2_000_000
+# Texts are encoded together, and handed on, once they have this many characters.
+CHUNK_CHARS = 1_000_000
 
 
 def read_ranks(spark: SparkSession, path: str) -> bytes:
@@ -195,16 +195,18 @@ def _decoder(rank_file: bytes) -> Decoder:
     return Decoder(rank_file)
 
 
-def _encoded(encoder: Encoder, texts: pa.Array) -> Iterator[list[np.ndarray]]:
-    """The ids of the texts, some texts at a time."""
-    chunk, size = [], 0
-    for text in texts:
-        chunk.append(text.as_py() or "")
-        size += len(chunk[-1])
-        if size >= CHUNK_CHARS:
-            yield encoder.encode(chunk)
-            chunk, size = [], 0
-    yield encoder.encode(chunk)
+def _encoded(encoder: Encoder, batches: Iterator[pa.Array]) -> Iterator[tuple[list[str], list[np.ndarray]]]:
+    """Texts and their ids, some texts at a time, so that a worker never holds the ids of a whole batch."""
+    for texts in batches:
+        chunk, size = [], 0
+        for text in texts:
+            chunk.append(text.as_py() or "")
+            size += len(chunk[-1])
+            if size >= CHUNK_CHARS:
+                yield chunk, encoder.encode(chunk)
+                chunk, size = [], 0
+        if chunk:
+            yield chunk, encoder.encode(chunk)
 
 
 def _forget(rank_file: bytes) -> None:
@@ -224,8 +226,8 @@ def encode_documents(docs: DataFrame, rank_file: str, column: str = "text", into
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(docs.sparkSession, rank_file))
 
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield pa.concat_arrays([_lists(rows) for rows in _encoded(_encoder(ranks.value), texts)])
+        for _, rows in _encoded(_encoder(ranks.value), batches):
+            yield _lists(rows)
         _forget(ranks.value)
 
     return docs.withColumn(into, F.arrow_udf(encoded, "array<int>")(column))
@@ -238,21 +240,32 @@ def round_trip(docs: DataFrame, rank_file: str, column: str = "text", into: str
 
     def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decoder = _decoder(ranks.value)
-        for texts in batches:
-            parts = [pa.StructArray.from_arrays([_lists(rows), pa.array(map(decoder.decode, rows), pa.binary())], ["ids", "decoded"])
-                     for rows in _encoded(_encoder(ranks.value), texts)]
-            yield pa.concat_arrays(parts)
+        for _, rows in _encoded(_encoder(ranks.value), batches):
+            yield pa.StructArray.from_arrays([_lists(rows), pa.array(map(decoder.decode, rows), pa.binary())], ["ids", "decoded"])
         _forget(ranks.value)
 
     return docs.withColumn(into, F.arrow_udf(both, "ids array<int>, decoded binary")(column))
 
 
+def _checked(texts: list[str], rows: list[np.ndarray], decoder: Decoder) -> pa.Array:
+    """The ids as a column; fails if those of any text decode to something else."""
+    if any(decoder.decode(ids) != text.encode() for text, ids in zip(texts, rows)):
+        raise ValueError("the decoded ids differ from the text")
+    return _lists(rows)
+
+
 def encode_checked(docs: DataFrame, rank_file: str, column: str = "text", into: str = "ids") -> DataFrame:
     """As ``encode_documents``, but the ids are decoded again; the job fails if a text does not come back."""
-    same = F.col("__trip.decoded") == F.coalesce(F.col(column), F.lit("")).cast("binary")
-    fault = F.raise_error(F.lit("the decoded ids differ from the text")).cast("array<int>")
-    return round_trip(docs, rank_file, column, "__trip") \
-        .withColumn(into, F.when(same, F.col("__trip.ids")).otherwise(fault)).drop("__trip")
+    ship_package(docs.sparkSession)
+    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(docs.sparkSession, rank_file))
+
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decoder = _decoder(ranks.value)
+        for texts, rows in _encoded(_encoder(ranks.value), batches):
+            yield _checked(texts, rows, decoder)
+        _forget(ranks.value)
+
+    return docs.withColumn(into, F.arrow_udf(encoded, "array<int>")(column))
 
 
 def decode_documents(docs: DataFrame, rank_file: str, column: str = "ids", into: str = "decoded") -> DataFrame:
