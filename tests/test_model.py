@@ -105,3 +105,12 @@ def test_forest_rows_are_spread_over_tasks(spark, monkeypatch):
     sizes = OM.forest_rows(matrix, "y").groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in sizes) == 3000
     assert max(r["count"] for r in sizes) <= 150
+
+
+def test_rows_keep_no_node_ids_in_a_fit(spark):
+    matrix = spark.range(400).coalesce(1).select(*[((F.col("id") * (i + 3)) % 17).cast("double").alias(c) for i, c in enumerate(OM.MATRIX_COLUMNS)],
+                                                 (F.col("id") % 17 > 8).cast("int").alias("y"))
+    forest = OM.fit_forest(matrix, "y", numTrees=5)
+    assert not forest.getOrDefault("cacheNodeIds")
+    kept = OM.fit_forest(matrix, "y", numTrees=5, cacheNodeIds=True)
+    assert forest.toDebugString.split("\n")[1:] == kept.toDebugString.split("\n")[1:]
