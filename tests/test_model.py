@@ -114,3 +114,23 @@ def test_rows_keep_no_node_ids_in_a_fit(spark):
     assert not forest.getOrDefault("cacheNodeIds")
     kept = OM.fit_forest(matrix, "y", numTrees=5, cacheNodeIds=True)
     assert forest.toDebugString.split("\n")[1:] == kept.toDebugString.split("\n")[1:]
+
+
+def test_large_forests_are_fitted_one_after_another(spark, monkeypatch):
+    matrix = spark.range(200).select(*[F.col("id").cast("double").alias(c) for c in OM.MATRIX_COLUMNS],
+                                     (F.col("id") > 99).cast("int").alias("risk_label"), (F.col("id") % 5).cast("int").alias("fold"))
+    fit, running, most = OM.fit_forest, [], []
+
+    def counted(*args):
+        running.append(1)
+        most.append(len(running))
+        try:
+            return fit(*args, numTrees=2)
+        finally:
+            running.pop()
+
+    monkeypatch.setattr(OM, "fit_forest", counted)
+    monkeypatch.setattr(OM, "SIDE_BY_SIDE_ROWS", 100)
+    found = OM.cross_validate(matrix)
+    assert max(most) == 1
+    assert [(f["train_rows"], f["test_rows"]) for f in found] == [(160, 40)] * 5
