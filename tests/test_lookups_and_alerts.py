@@ -95,3 +95,12 @@ def test_phone_alerts(spark, sf001, tmp_tables):
     assert sent == sum(r["notify"] for r in got)
     pings.phone_alerts(spark, sf001)
     assert spark.read.parquet(outbox).count() == sent
+
+
+def test_phone_alerts_assess_each_ping_once(spark, sf001, tmp_tables, monkeypatch):
+    for name in ("crime_records", "location_pings"):
+        os.symlink(f"{sf001}/{name}.parquet", f"{tmp_tables}/{name}.parquet")
+    read, alerts = [], pings.P.alerts
+    monkeypatch.setattr(pings.P, "alerts", lambda assessed: read.extend(assessed.inputFiles()) or alerts(assessed))
+    assert pings.phone_alerts(spark, tmp_tables).count() > 0
+    assert read and all("/assessed/" in path for path in read)
