@@ -107,6 +107,18 @@ def test_forest_rows_are_spread_over_tasks(spark, monkeypatch):
     assert max(r["count"] for r in sizes) <= 150
 
 
+def test_like_rows_of_a_large_forest_lie_together(spark, monkeypatch):
+    monkeypatch.setattr(OM, "FOREST_TASK_ROWS", 100)
+    matrix = spark.range(1000).select(*[((F.col("id") * 7919) % (i + 3)).cast("double").alias(c) for i, c in enumerate(OM.MATRIX_COLUMNS)],
+                                      (F.col("id") % 2).alias("y"))
+    places = [OM.MATRIX_COLUMNS.index(c) for c in OM.TREE_ORDER]
+    parts = OM.forest_rows(matrix, "y").rdd.map(lambda r: [float(x) for x in r["features"].toArray()]).glom().collect()
+    assert sum(len(part) for part in parts) == 1000
+    for part in parts:
+        keys = [[row[i] for i in places] for row in part]
+        assert keys == sorted(keys)
+
+
 def test_rows_keep_no_node_ids_in_a_fit(spark):
     matrix = spark.range(400).coalesce(1).select(*[((F.col("id") * (i + 3)) % 17).cast("double").alias(c) for i, c in enumerate(OM.MATRIX_COLUMNS)],
                                                  (F.col("id") % 17 > 8).cast("int").alias("y"))
