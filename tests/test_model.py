@@ -119,6 +119,21 @@ def test_like_rows_of_a_large_forest_lie_together(spark, monkeypatch):
         assert keys == sorted(keys)
 
 
+def test_rows_go_through_the_forest_together_and_score_as_in_its_own_transform(spark):
+    matrix = spark.range(500).select("id", *[((F.col("id") * (i + 3)) % 17).cast("double").alias(c) for i, c in enumerate(OM.MATRIX_COLUMNS)],
+                                     (F.xxhash64("id") % 3 == 0).cast("int").alias("y"))
+    forest = OM.fit_forest(matrix, "y", numTrees=7)
+    scored = OM.forest_scores(forest, matrix)
+    assert "ArrowEvalPython" in scored._jdf.queryExecution().executedPlan().toString()
+    want = {r["id"]: r["probability"] for r in forest.transform(OM._assembler().transform(matrix)).collect()}
+    rows = scored.collect()
+    assert len(rows) == 500 and len({r["risk_score"] for r in rows}) > 5
+    for r in rows:
+        safe, risky = want[r["id"]]
+        assert (r["safe_score"], r["risk_score"], r["confidence"]) == (round(safe, 3), round(risky, 3), round(max(safe, risky), 3))
+        assert (r["predicted"], r["prediction"]) == ((1, "risky") if risky > safe else (0, "safe"))
+
+
 def test_rows_keep_no_node_ids_in_a_fit(spark):
     matrix = spark.range(400).coalesce(1).select(*[((F.col("id") * (i + 3)) % 17).cast("double").alias(c) for i, c in enumerate(OM.MATRIX_COLUMNS)],
                                                  (F.col("id") % 17 > 8).cast("int").alias("y"))
