@@ -114,6 +114,7 @@ def test_like_rows_of_a_large_forest_lie_together(spark, monkeypatch):
     places = [OM.MATRIX_COLUMNS.index(c) for c in OM.TREE_ORDER]
     parts = OM.forest_rows(matrix, "y").rdd.map(lambda r: [float(x) for x in r["features"].toArray()]).glom().collect()
     assert sum(len(part) for part in parts) == 1000
+    assert len(parts) % spark.sparkContext.defaultParallelism == 0
     for part in parts:
         keys = [[row[i] for i in places] for row in part]
         assert keys == sorted(keys)
